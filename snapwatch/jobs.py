@@ -18,6 +18,7 @@ from snapwatch.sources import feeds, html
 from snapwatch.sources.captures import active_polls as _active_polls
 from snapwatch.sources.captures import classified as _classified
 from snapwatch.sources.captures import classify_captures
+from snapwatch.sources.state import stage, work_dir
 from snapwatch.sources.tables import Lake
 
 # Local date used when a job is run without one.
@@ -50,14 +51,14 @@ def page_frontier_job(spark, root):
 
 
 def board_rows_job(spark, root):
-    return history.board_rows(classify_captures(_lake(spark, root).captures))
+    return history.board_rows(classify_captures(_lake(spark, root).captures)).drop("scope")
 
 
 def csrf_tokens_job(spark, root):
     c = classify_captures(_lake(spark, root).captures).where(
         (F.col("source") == "slots") & (F.col("seq") == 0))
     token = F.when(F.col("status") == 200, html.meta_content(F.col("body"), "_csrf"))
-    return c.select("watch_id", "poll_ts", "scope", token.alias("token"))
+    return c.select("watch_id", "poll_ts", "scope", token.alias("token")).dropDuplicates(POLL)
 
 
 def jsonld_blocks_job(spark, root):
@@ -179,22 +180,30 @@ def due_requests_job(spark, root, as_of=DEFAULT_AS_OF):
 
 # ---------------------------------------------------------------- polls and policies
 
-def poll_outcomes_job(spark, root):
+def _history(spark, root):
+    """The polls and items tables of every watch, written once and read back."""
     lake = _lake(spark, root)
-    polls, _ = history.all_history(lake.captures, lake.watches, lake.courses)
-    return polls
+    polls, items = history.all_history(lake.captures, lake.watches, lake.courses, keep=stage)
+    return lake, stage(polls, "polls"), stage(items, "items")
 
 
-def poll_snapshots_job(spark, root):
-    lake = _lake(spark, root)
-    polls, items = history.all_history(lake.captures, lake.watches, lake.courses)
-    return history.poll_snapshots(polls, items)
+def poll_outcomes_job(spark, root):
+    """The polls table, written to the checkpoint folder and read back."""
+    _, polls, _ = _history(spark, root)
+    return polls
 
 
-def _history(spark, root):
-    lake = _lake(spark, root)
-    polls, items = history.all_history(lake.captures, lake.watches, lake.courses)
-    return lake, polls, items
+def poll_snapshots_job(spark, root):
+    """The snapshots table, written partitioned by poll date and read back."""
+    _, polls, items = _history(spark, root)
+    snaps = history.poll_snapshots(polls, items)
+    path = work_dir(spark, "snapshots")
+    # Range partitioning on (date, watch, time) keeps each task to a few date
+    # folders while a busy day still splits across tasks.
+    (snaps.withColumn("poll_date", F.to_date("poll_ts"))
+     .repartitionByRange("poll_date", "watch_id", "poll_ts")
+     .write.mode("overwrite").partitionBy("poll_date").parquet(path))
+    return spark.read.parquet(path).select(*snaps.columns)
 
 
 def appearances_job(spark, root):

@@ -101,7 +101,7 @@ def _sticky_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     base: set = set()
     for b in batches:
         out_w, out_ts, out_sc, out_items = [], [], [], []
-        for w, sc, seed, ts, its in zip(b.watch_id, b.scope, b.seed, b.poll_ts, b.items):
+        for w, sc, seed, ts, its in zip(b["watch_id"], b["scope"], b["seed"], b["poll_ts"], b["items"]):
             k = (w, sc)
             if k != key:
                 key, base = k, set()

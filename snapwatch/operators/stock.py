@@ -67,7 +67,7 @@ def stock_verdicts(classified: DataFrame, watches: DataFrame) -> DataFrame:
         F.min_by("selectable", F.struct((-F.col("attr_pos")).alias("a"), F.col("val_pos"))).alias("v_in_stock"))
 
     found = pages.unionByName(opt)
-    return (responses.select(*key).join(found, key, "left")
+    return (responses.select(*key).distinct().join(found, key, "left")
             .select(*key, F.col("v_in_stock").isNotNull().alias("matched"),
                     F.coalesce("v_in_stock", F.lit(False)).alias("in_stock")))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from snapwatch.operators import changes
 from snapwatch.plans import history
 from snapwatch.sources.captures import classify_captures
+from snapwatch.sources.state import stage
 
 
 def _owner(watches: DataFrame) -> DataFrame:
@@ -21,13 +22,14 @@ def _owner(watches: DataFrame) -> DataFrame:
 
 
 def _ok_gated(polls, items, watches, dated=True):
-    gated = history.gate(polls, watches, dated)
-    return gated, changes._semi(items, gated.where("ok").select(*changes.POLL))
+    """Gated polls and their items, each written once: both feed several policy branches."""
+    gated = stage(history.gate(polls, watches, dated), "gated_polls")
+    return gated, stage(changes._semi(items, gated.where("ok").select(*changes.POLL)), "gated_items")
 
 
 def board_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
     """New matching board posts under the replace policy; message is the item."""
-    polls, items = history.board_history(classify_captures(captures), watches)
+    polls, items = history.board_history(classify_captures(captures), watches, keep=stage)
     polls, items = _ok_gated(polls, items, history.of_kind(watches, "board"))
     new = changes.appearances(polls, items, baselines)
     return (new.join(_owner(watches), "watch_id")

@@ -79,10 +79,18 @@ def board_matches(rows: DataFrame, watches: DataFrame) -> DataFrame:
                     label.alias("label"), item.alias("item")))
 
 
-def board_history(classified: DataFrame, watches: DataFrame):
-    """Board polls fail on any non-200 page or any short or undated row."""
+def _same_frame(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
+def board_history(classified: DataFrame, watches: DataFrame, keep=_same_frame):
+    """Board polls fail on any non-200 page or any short or undated row.
+
+    ``keep(df, name)`` may materialise the parsed rows, which feed both the
+    poll outcomes and the items (see ``snapwatch.sources.state.stage``).
+    """
     board = classified.where(F.col("source") == "board")
-    rows = board_rows(board)
+    rows = keep(board_rows(board), "board_rows")
     bad = (rows.where((F.col("n_cells") < 7) | F.col("post_date").isNull())
            .select(*POLL_KEY).distinct().withColumn("bad_row", F.lit(True)))
     summary = capture_summary(board).join(bad, POLL_KEY, "left")
@@ -198,10 +206,10 @@ def stock_history(classified: DataFrame, watches: DataFrame):
 
 # ---------------------------------------------------------------- all kinds
 
-def all_history(captures: DataFrame, watches: DataFrame, courses: DataFrame):
+def all_history(captures: DataFrame, watches: DataFrame, courses: DataFrame, keep=_same_frame):
     """Polls and items of every watch kind (``poll_outcomes`` and the snapshot items)."""
     c = classify_captures(captures)
-    parts = [board_history(c, watches), slot_history(c, watches, courses),
+    parts = [board_history(c, watches, keep), slot_history(c, watches, courses),
              screen_history(c, watches), title_history(c, watches), stock_history(c, watches)]
     polls = parts[0][0]
     items = parts[0][1]

@@ -1,9 +1,12 @@
-"""Landed HTTP responses: de-duplication and classification.
+"""Landed HTTP responses: classification and de-duplication.
 
 A collector outside this library lands every fetched response as one row of
-``captures``.  About 1% of rows land twice; copies agree on the poll key
-(watch, poll time, scope, source, seq), so de-duplication groups on that key
-only and never compares the (possibly very long) bodies.
+``captures``.  About 1% of rows land twice as identical copies that agree on
+the capture key (watch, poll time, scope, source, seq).  Bodies can be very
+long, so they never cross a shuffle: classification is a map-side projection
+over every landed row, and copies are removed afterwards from the small rows
+each extractor produces (``once``), keyed by the capture key and the row's
+position in the body.  Identical copies yield identical rows, so this is exact.
 """
 
 from __future__ import annotations
@@ -16,8 +19,14 @@ POLL_KEY = ["watch_id", "poll_ts", "scope"]
 
 
 def distinct_captures(captures: DataFrame) -> DataFrame:
-    """One row per landed response; repeated landings of a response count once."""
-    return captures.dropDuplicates(CAPTURE_KEY)
+    """One row per landed response, bodies dropped before the shuffle."""
+    return captures.drop("body").dropDuplicates(CAPTURE_KEY)
+
+
+def once(rows: DataFrame, *key: str) -> DataFrame:
+    """Rows extracted from repeated landings counted once, by capture key and ``key``."""
+    cols = [c for c in CAPTURE_KEY if c in rows.columns] + list(key)
+    return rows.dropDuplicates(cols)
 
 
 def _json(body: Column) -> Column:
@@ -67,20 +76,21 @@ def failure_reason(source: Column, seq: Column, status: Column, body: Column) ->
 
 
 def classify_captures(captures: DataFrame) -> DataFrame:
-    """Label each distinct response ok or with the reason it failed.
+    """Label every landed response ok or with the reason it failed (map-side, copies kept).
 
     Non-ok rows stay in the output with their reason (a quarantine view);
-    callers keep ``ok`` rows for extraction.
+    callers keep ``ok`` rows for extraction and count copies once with
+    :func:`once` on what they extract.
     """
-    c = distinct_captures(captures)
-    reason = failure_reason(c.source, c.seq, c.status, c.body)
-    return c.withColumn("reason", reason).withColumn("ok", F.col("reason") == "ok")
+    reason = failure_reason(F.col("source"), F.col("seq"), F.col("status"), F.col("body"))
+    return captures.withColumn("reason", reason).withColumn("ok", F.col("reason") == "ok")
 
 
 def classified(captures: DataFrame) -> DataFrame:
-    """The contract projection of :func:`classify_captures`."""
-    return classify_captures(captures).select(
-        "watch_id", "poll_ts", "scope", "source", "seq", "status", "ok", "reason")
+    """One labelled row per distinct response, without its body."""
+    return (classify_captures(captures)
+            .select("watch_id", "poll_ts", "scope", "source", "seq", "status", "ok", "reason")
+            .dropDuplicates(CAPTURE_KEY))
 
 
 def in_active_hours(ts: Column, first: int = 7, last: int = 21) -> Column:

@@ -2,7 +2,8 @@
 
 Each extractor takes classified captures (see ``classify_captures``) and keeps
 the feed's source order in a ``pos`` column before any shuffle, so later
-aggregations can restore feed order.
+aggregations can restore feed order.  Repeated landings of a response are
+counted once on the extracted rows (``once``), so bodies are never shuffled.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from snapwatch import schemas
 from snapwatch.functions import hhmm_to_clock
+from snapwatch.sources.captures import once
 
 IN_STOCK = ["http://schema.org/InStock"]
 
@@ -34,16 +36,16 @@ def slot_rows(classified: DataFrame, courses: DataFrame) -> DataFrame:
         "watch_id", "poll_ts", "scope", "seq", "course",
         F.posexplode(F.from_json("body", schemas.SLOT_FEED)["data"]).alias("pos", "slot"),
     )
-    return (rows.join(F.broadcast(courses.dropDuplicates(["course"])), "course")
+    return (once(rows, "pos").join(F.broadcast(courses.dropDuplicates(["course"])), "course")
             .select("watch_id", "poll_ts", "scope", "seq", "course", "course_name", "pos",
                     F.coalesce(F.col("slot.rtime"), F.lit("")).alias("rtime")))
 
 
 def showtimes_a(classified: DataFrame) -> DataFrame:
     """Feed A showtimes: screen kind and 'HH:mm' start, empty start times dropped."""
-    rows = _ok(classified, "feed_a").select(
-        "watch_id", "poll_ts",
-        F.posexplode(F.from_json("body", schemas.FEED_A)["data"]).alias("pos", "s"))
+    rows = once(_ok(classified, "feed_a").select(
+        "watch_id", "poll_ts", "seq",
+        F.posexplode(F.from_json("body", schemas.FEED_A)["data"]).alias("pos", "s")), "pos")
     t = F.col("s.scnsrtTm")
     return (rows.where(t.isNotNull() & (t != ""))
             .select("watch_id", "poll_ts", "pos", F.col("s.tcscnsGradNm").alias("kind"),
@@ -52,10 +54,10 @@ def showtimes_a(classified: DataFrame) -> DataFrame:
 
 def showtimes_b(classified: DataFrame) -> DataFrame:
     """Feed B showtimes: screen kind, start time and title, all as given."""
-    rows = _ok(classified, "feed_b").select(
-        "watch_id", "poll_ts",
+    rows = once(_ok(classified, "feed_b").select(
+        "watch_id", "poll_ts", "seq",
         F.posexplode(F.from_json("body", schemas.FEED_B)["megaMap"]["movieFormList"])
-        .alias("pos", "s"))
+        .alias("pos", "s")), "pos")
     return rows.select("watch_id", "poll_ts", "pos",
                        F.col("s.theabKindCd").alias("kind"),
                        F.col("s.playStartTime").alias("start"),
@@ -77,7 +79,7 @@ def jsonld_blocks(classified: DataFrame) -> DataFrame:
     v = F.try_parse_json("block")
     is_group = (F.schema_of_variant(v).startswith("OBJECT")
                 & (F.try_variant_get(v, "$['@type']", "string") == "ProductGroup"))
-    return blocks.where(F.coalesce(is_group, F.lit(False)))
+    return once(blocks.where(F.coalesce(is_group, F.lit(False))), "block_pos")
 
 
 def product_variants(blocks: DataFrame, in_stock_values=IN_STOCK) -> DataFrame:
@@ -105,10 +107,10 @@ def variation_options(classified: DataFrame, attribute: str = "size") -> DataFra
     values = attrs.where(F.col("a.attributeId") == attribute).select(
         "watch_id", "poll_ts", "seq", "attr_pos",
         F.posexplode("a.values").alias("val_pos", "o"))
-    return values.select(
+    return once(values.select(
         "watch_id", "poll_ts", "seq", "attr_pos", "val_pos",
         F.coalesce(F.col("o.displayValue"), F.lit("")).alias("size"),
-        F.coalesce(F.col("o.selectable"), F.lit(False)).alias("selectable"))
+        F.coalesce(F.col("o.selectable"), F.lit(False)).alias("selectable")), "attr_pos", "val_pos")
 
 
 def card_state_rows(card_saves: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapwatch.sources.captures import once
+
 
 class _TableRows(HTMLParser):
     """Collects ``<tr>`` rows as lists of ``<td>`` texts.
@@ -159,7 +161,7 @@ def table_rows(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame.from_records(
                 recs, columns=["watch_id", "poll_ts", "scope", "seq", "row_pos", "cells"])
 
-    return pages.select(*_ROW_KEYS, "body").mapInPandas(run, out_schema)
+    return once(pages.select(*_ROW_KEYS, "body").mapInPandas(run, out_schema), "row_pos")
 
 
 def pager_labels(pages: DataFrame) -> DataFrame:
@@ -181,7 +183,7 @@ def pager_labels(pages: DataFrame) -> DataFrame:
             frame["page"] = frame["page"].astype("Int32")
             yield frame
 
-    return pages.select("watch_id", "poll_ts", "url", "body").mapInPandas(run, out_schema)
+    return once(pages.select("watch_id", "poll_ts", "url", "body").mapInPandas(run, out_schema), "pos")
 
 
 def meta_content(body, name: str):

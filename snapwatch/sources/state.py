@@ -91,3 +91,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
         return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
     import uuid
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint folder and read it back.
+
+    Used where one derived frame feeds several branches of a plan (the poll
+    history feeds windows, anti joins and the sticky walk): the work, HTML
+    parsing included, runs once, and the lineage is cut so a lost executor
+    re-reads the written files instead of recomputing from the raw captures.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
