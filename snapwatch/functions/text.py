@@ -33,6 +33,14 @@ def hhmm_to_clock(t: Column) -> Column:
     return F.concat(F.substring(t, 1, 2), F.lit(":"), F.substring(t, 3, 1 << 20))
 
 
+# White space skipped before a typed number, as JavaScript's parseInt skips it:
+# tab, line feed, vertical tab, form feed, carriage return, space, no-break
+# space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic
+# space and the byte order mark.
+TYPED_SPACE = r"[\t\n\x0B\f\r \u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000\uFEFF]"
+
+
 def leading_integer(text: Column) -> Column:
     """The leading decimal integer of typed text, else 0.
 
@@ -40,7 +48,7 @@ def leading_integer(text: Column) -> Column:
     read up to the first other character.  No digits, null text or a value
     outside the 64-bit range give 0.
     """
-    digits = F.regexp_extract(text, r"(?U)^[\s\uFEFF]*([+-]?[0-9]+)", 1)
+    digits = F.regexp_extract(text, rf"^{TYPED_SPACE}*([+-]?[0-9]+)", 1)
     return F.coalesce(F.nullif(digits, F.lit("")).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
