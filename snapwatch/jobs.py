@@ -12,13 +12,17 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapwatch import schemas
 from snapwatch.operators import changes, commands as cmd, filters, stock, targets
 from snapwatch.plans import alerts, history
 from snapwatch.sources import feeds, html
 from snapwatch.sources.captures import active_polls as _active_polls
 from snapwatch.sources.captures import classified as _classified
 from snapwatch.sources.captures import classify_captures
-from snapwatch.sources.state import stage, work_dir
+from snapwatch.sources.state import (
+    latest_version, read_outbox, read_state, read_version, stage, work_dir, write_outbox,
+    write_state, write_version,
+)
 from snapwatch.sources.tables import Lake
 
 # Local date used when a job is run without one.
@@ -267,9 +271,62 @@ def restock_alerts_job(spark, root):
     return alerts.restock_alerts(lake.captures, lake.watches, lake.baselines)
 
 
-def alert_outbox_job(spark, root):
+def alert_outbox_job(spark, root, batch_id: int = 0):
+    """All alerts, landed as one outbox batch (rewriting only that batch) and read back."""
     lake = _lake(spark, root)
-    return alerts.alert_outbox(lake.captures, lake.watches, lake.courses, lake.baselines)
+    outbox = alerts.alert_outbox(lake.captures, lake.watches, lake.courses, lake.baselines)
+    path = work_dir(spark, "outbox")
+    write_outbox(outbox, path, batch_id)
+    return read_outbox(spark, path, batch_id).select(*alerts.ALERT_COLS)
+
+
+def final_baselines_job(spark, root):
+    """Baseline left by the whole history, written as a new state version and read back."""
+    lake = _lake(spark, root)
+    state = alerts.final_baselines(lake.captures, lake.watches, lake.courses, lake.baselines)
+    path = work_dir(spark, "baselines")
+    version = write_state(state, path)
+    return read_state(spark, path, version=version)
+
+
+def alert_run(spark: SparkSession, captures: DataFrame, watches: DataFrame, courses: DataFrame,
+              baselines: DataFrame, state_path: str, outbox_path: str, batch_id: int) -> DataFrame:
+    """One incremental run of every watcher over newly landed ``captures``.
+
+    The saved state is the newest complete version under ``state_path``, or
+    ``baselines`` before the first run.  The run lands its alerts as outbox
+    batch ``batch_id`` first and publishes the next state version second, so a
+    crash in between repeats the batch (rewritten in place) and never loses it.
+    """
+    saved = read_state(spark, state_path) if latest_version(spark, state_path) is not None else baselines
+    outbox, state = alerts.run_watchers(captures, watches, courses, saved)
+    write_outbox(outbox, outbox_path, batch_id)
+    write_state(state, state_path)
+    return read_outbox(spark, outbox_path, batch_id)
+
+
+def alert_run_job(spark, root):
+    """A first run over every landed capture, starting from the saved baselines."""
+    lake = _lake(spark, root)
+    return alert_run(spark, lake.captures, lake.watches, lake.courses, lake.baselines,
+                     work_dir(spark, "state"), work_dir(spark, "outbox"), 0)
+
+
+def _replies(spark, root):
+    lake, unread, judged = _commands(spark, root)
+    return lake, cmd.command_replies(unread, judged, lake.params)
+
+
+def all_alerts_job(spark, root):
+    """Watcher alerts and command replies, ordered for delivery per owner and run."""
+    lake, replies = _replies(spark, root)
+    outbox = stage(alerts.alert_outbox(lake.captures, lake.watches, lake.courses, lake.baselines), "outbox")
+    return alerts.all_alerts(outbox, replies, lake.commands)
+
+
+def alert_delivery_order_job(spark, root):
+    """Delivery position of every alert and reply per owner and run."""
+    return all_alerts_job(spark, root).select("owner_id", "run_ts", "delivery", "kind", "alert_id")
 
 
 # ---------------------------------------------------------------- commands
@@ -321,9 +378,31 @@ def command_replies_job(spark, root):
     return cmd.command_replies(unread, judged, lake.params)
 
 
+def replay_commands(spark: SparkSession, commands: DataFrame, offsets: DataFrame, params: DataFrame,
+                    state_path: str, outbox_path: str, batch_id: int) -> DataFrame:
+    """Apply unread commands: land the replies, then publish parameters and offsets as one version.
+
+    Replies go to outbox batch ``batch_id`` first; the new parameters and
+    offsets are then published together, so a restart either sees both (and
+    reads no message twice) or neither (and redoes the batch in place).
+    """
+    unread = cmd.unread_commands(commands, offsets)
+    judged = stage(cmd.judge_writes(cmd.command_assignments(unread), params), "judged_writes")
+    replies = cmd.command_replies(unread, judged, params)
+    write_outbox(replies, outbox_path, batch_id)
+    result = cmd.replay_params(judged, params)
+    version = write_version(spark, state_path, {
+        "params": result.select("owner_id", "key", "value"),
+        "offsets": cmd.next_offsets(commands, offsets),
+    })
+    changed = read_version(spark, state_path, "params", schemas.PARAMS, version)
+    return changed.join(result.select("owner_id", "key", "changed"), ["owner_id", "key"])
+
+
 def replay_commands_job(spark, root):
-    lake, _, judged = _commands(spark, root)
-    return cmd.replay_params(judged, lake.params)
+    lake = _lake(spark, root)
+    return replay_commands(spark, lake.commands, lake.offsets, lake.params,
+                           work_dir(spark, "params"), work_dir(spark, "replies"), 0)
 
 
 def watch_dates_job(spark, root, as_of=DEFAULT_AS_OF):
@@ -374,8 +453,11 @@ def replayed_card_state_job(spark, root):
 
 
 def card_progress_from_events_job(spark, root):
+    """Progress after replaying every edit; the replayed card state is saved as a new version first."""
     lake = _lake(spark, root)
-    state = targets.replayed_card_state(lake.cards, lake.card_events)
+    path = work_dir(spark, "card_state")
+    version = write_state(targets.replayed_card_state(lake.cards, lake.card_events), path)
+    state = read_state(spark, path, schemas.CARD_STATE, version)
     return targets.card_progress(lake.cards, lake.scheduled, state)
 
 

@@ -27,34 +27,52 @@ def _ok_gated(polls, items, watches, dated=True):
     return gated, stage(changes._semi(items, gated.where("ok").select(*changes.POLL)), "gated_items")
 
 
-def board_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
-    """New matching board posts under the replace policy; message is the item."""
-    polls, items = history.board_history(classify_captures(captures), watches, keep=stage)
-    polls, items = _ok_gated(polls, items, history.of_kind(watches, "board"))
-    new = changes.appearances(polls, items, baselines)
-    return (new.join(_owner(watches), "watch_id")
-            .select("watch_id", "owner_id", "poll_ts", "pos", "item", F.col("item").alias("message")))
+# Gated poll history of each watcher kind: (polls, items) ready for its policy.
 
+def board_source(classified: DataFrame, watches: DataFrame):
+    polls, items = history.board_history(classified, watches, keep=stage)
+    return _ok_gated(polls, items, history.of_kind(watches, "board"))
 
-def _slot_source(captures, watches, courses, require_all):
-    polls, items = history.slot_history(classify_captures(captures), watches, courses, require_all)
+
+def slot_source(classified: DataFrame, watches: DataFrame, courses: DataFrame, require_all: bool = False):
+    polls, items = history.slot_history(classified, watches, courses, require_all)
     return _ok_gated(polls, items, history.of_kind(watches, "slots"))
 
 
-def slot_alerts(captures: DataFrame, watches: DataFrame, courses: DataFrame,
-                baselines: DataFrame) -> DataFrame:
-    """Newly opened tee times under the first-seen policy, one alert per watch and item."""
-    polls, items = _slot_source(captures, watches, courses, False)
+def screen_source(classified: DataFrame, watches: DataFrame):
+    polls, items = history.screen_history(classified, watches)
+    return _ok_gated(polls, items, history.of_kind(watches, "screens_a", "screens_b"))
+
+
+def title_source(classified: DataFrame, watches: DataFrame):
+    polls, items = history.title_history(classified, watches)
+    return _ok_gated(polls, items, history.of_kind(watches, "title"))
+
+
+def stock_source(classified: DataFrame, watches: DataFrame):
+    polls, items = history.stock_history(classified, watches)
+    return _ok_gated(polls, items, history.of_kind(watches, "stock"), dated=False)
+
+
+# Alerts of each kind from its gated source and the saved baseline.
+
+def board_alerts_from(source, watches, baselines) -> DataFrame:
+    polls, items = source
+    new = changes.appearances(polls, items, baselines)
+    return (new.join(_owner(watches), "watch_id")
+            .select("watch_id", "owner_id", "poll_ts", "pos", "item", F.col("item").alias("message")))
+
+
+def slot_alerts_from(source, watches, baselines) -> DataFrame:
+    polls, items = source
     first = changes.first_sightings(polls, items, baselines).dropDuplicates(["watch_id", "item"])
     return (first.join(_owner(watches), "watch_id")
             .select("watch_id", "owner_id", "poll_ts", "scope", "item",
                     F.concat("item", F.lit(" opened")).alias("message")))
 
 
-def slot_alerts_scoped(captures: DataFrame, watches: DataFrame, courses: DataFrame,
-                       baselines: DataFrame) -> DataFrame:
-    """Replace policy per watch and date: a slot that reopens alerts again."""
-    polls, items = _slot_source(captures, watches, courses, True)
+def slot_alerts_scoped_from(source, watches, baselines) -> DataFrame:
+    polls, items = source
     new = changes.appearances(polls, items, baselines).dropDuplicates(
         ["watch_id", "poll_ts", "scope", "item"])
     return (new.join(_owner(watches), "watch_id")
@@ -66,44 +84,68 @@ def _digest(items_col: str = "items"):
     return F.array_join(F.col(items_col), " ")
 
 
-def screen_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Premium-screen digests under the sticky policy."""
-    polls, items = history.screen_history(classify_captures(captures), watches)
-    polls, items = _ok_gated(polls, items, history.of_kind(watches, "screens_a", "screens_b"))
-    fired = changes.sticky_digests(polls, items, baselines)
-    w = _owner(watches)
-    return (fired.join(w, "watch_id")
+def screen_alerts_from(fired: DataFrame, watches) -> DataFrame:
+    return (fired.join(_owner(watches), "watch_id")
             .select("watch_id", "owner_id", "poll_ts", _digest().alias("digest"),
                     F.concat_ws(" ", "name", F.lit("opened in"),
                                 F.date_format("target_date", "yyyyMMdd"), _digest()).alias("message")))
 
 
-def title_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Showtime digests for a title phrase under the sticky policy, naming the full title."""
-    c = classify_captures(captures)
-    polls, items = history.title_history(c, watches)
-    polls, items = _ok_gated(polls, items, history.of_kind(watches, "title"))
-    fired = changes.sticky_digests(polls, items, baselines)
-    titles = history.resolved_titles(polls, history.title_matches(c, watches), watches)
-    w = _owner(watches)
-    return (fired.join(titles, ["watch_id", "poll_ts"]).join(w, "watch_id")
+def title_alerts_from(fired: DataFrame, polls, classified, watches) -> DataFrame:
+    titles = history.resolved_titles(polls, history.title_matches(classified, watches), watches)
+    return (fired.join(titles, ["watch_id", "poll_ts"]).join(_owner(watches), "watch_id")
             .select("watch_id", "owner_id", "poll_ts", "full_title", _digest().alias("digest"),
                     F.concat_ws(" ", "name", "full_title", F.lit("opened in"),
                                 F.date_format("target_date", "yyyyMMdd"), _digest()).alias("message")))
 
 
-def restock_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Stock watches whose colour and size came into stock since the previous ok poll."""
-    c = classify_captures(captures)
-    polls, items = history.stock_history(c, watches)
-    polls, items = _ok_gated(polls, items, history.of_kind(watches, "stock"), dated=False)
+def restock_alerts_from(source, classified, watches, baselines) -> DataFrame:
+    polls, items = source
     new = changes.appearances(polls, items, baselines)
-    best = history.best_source(c, watches).select("watch_id", "poll_ts", "source")
+    best = history.best_source(classified, watches).select("watch_id", "poll_ts", "source")
     return (new.join(best, ["watch_id", "poll_ts"]).join(_owner(watches), "watch_id")
             .select("watch_id", "owner_id", "poll_ts", "source", "item",
                     F.col("item").alias("message")))
 
 
+def board_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
+    """New matching board posts under the replace policy; message is the item."""
+    return board_alerts_from(board_source(classify_captures(captures), watches), watches, baselines)
+
+
+def slot_alerts(captures: DataFrame, watches: DataFrame, courses: DataFrame,
+                baselines: DataFrame) -> DataFrame:
+    """Newly opened tee times under the first-seen policy, one alert per watch and item."""
+    src = slot_source(classify_captures(captures), watches, courses, False)
+    return slot_alerts_from(src, watches, baselines)
+
+
+def slot_alerts_scoped(captures: DataFrame, watches: DataFrame, courses: DataFrame,
+                       baselines: DataFrame) -> DataFrame:
+    """Replace policy per watch and date: a slot that reopens alerts again."""
+    src = slot_source(classify_captures(captures), watches, courses, True)
+    return slot_alerts_scoped_from(src, watches, baselines)
+
+
+def screen_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Premium-screen digests under the sticky policy."""
+    polls, items = screen_source(classify_captures(captures), watches)
+    return screen_alerts_from(changes.sticky_digests(polls, items, baselines), watches)
+
+
+def title_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Showtime digests for a title phrase under the sticky policy, naming the full title."""
+    c = classify_captures(captures)
+    polls, items = title_source(c, watches)
+    return title_alerts_from(changes.sticky_digests(polls, items, baselines), polls, c, watches)
+
+
+def restock_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Stock watches whose colour and size came into stock since the previous ok poll."""
+    c = classify_captures(captures)
+    return restock_alerts_from(stock_source(c, watches), c, watches, baselines)
+
+
 # ---------------------------------------------------------------- outbox form
 
 ALERT_COLS = ["alert_id", "owner_id", "watch_id", "kind", "poll_ts", "scope", "pos", "message"]
@@ -131,24 +173,86 @@ def merge_alerts(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def alert_outbox(captures, watches, courses, baselines) -> DataFrame:
-    """All watcher alerts in outbox form; slot alerts are numbered by item within their poll."""
+def _outbox_rows(board, slots, screens, titles, stock, watches) -> DataFrame:
     none = F.lit(None).cast("date")
-    board = board_alerts(captures, watches, baselines).select(
-        "watch_id", "owner_id", "poll_ts", none.alias("scope"), "pos", "message")
-    slots = slot_alerts(captures, watches, courses, baselines)
+    board = board.select("watch_id", "owner_id", "poll_ts", none.alias("scope"), "pos", "message")
     w = Window.partitionBy("watch_id", "poll_ts", "scope").orderBy("item")
     slots = slots.select("watch_id", "owner_id", "poll_ts", "scope",
                          (F.row_number().over(w) - 1).alias("pos"), "message")
-    rest = [f(captures, watches, baselines).select(
-        "watch_id", "owner_id", "poll_ts", none.alias("scope"), F.lit(0).alias("pos"), "message")
-        for f in (screen_alerts, title_alerts, restock_alerts)]
+    rest = [f.select("watch_id", "owner_id", "poll_ts", none.alias("scope"), F.lit(0).alias("pos"), "message")
+            for f in (screens, titles, stock)]
     return as_outbox(merge_alerts(board, slots, *rest), watches)
 
 
+def run_watchers(captures, watches, courses, baselines):
+    """Every watcher kind over ``captures`` from the saved ``baselines``.
+
+    Returns ``(outbox, next_baselines)``: all alerts in outbox form, and the
+    baseline each watch leaves for the next run under its kind's policy:
+    replace kinds (board, stock) keep the items of their last ok poll, sticky
+    kinds (screens, title) the snapshot of their last firing poll, first-seen
+    slots add every alerted item to what they had.  Watches without an ok (or
+    firing) poll keep their rows unchanged, repeats included.
+    """
+    c = classify_captures(captures)
+    board_src = board_source(c, watches)
+    slot_src = slot_source(c, watches, courses, False)
+    screen_src = screen_source(c, watches)
+    title_src = title_source(c, watches)
+    stock_src = stock_source(c, watches)
+
+    screen_fired = stage(changes.sticky_digests(*screen_src, baselines), "screen_fired")
+    title_fired = stage(changes.sticky_digests(*title_src, baselines), "title_fired")
+    board = board_alerts_from(board_src, watches, baselines)
+    slots = stage(slot_alerts_from(slot_src, watches, baselines), "slot_alerts")
+    screens = screen_alerts_from(screen_fired, watches)
+    titles = title_alerts_from(title_fired, title_src[0], c, watches)
+    stock = restock_alerts_from(stock_src, c, watches, baselines)
+    outbox = _outbox_rows(board, slots, screens, titles, stock, watches)
+
+    def last_ok_items(src):
+        polls, items = src
+        return changes._semi(items, changes.latest_ok(polls).select(*changes.POLL)) \
+            .select("watch_id", "scope", "item")
+
+    def last_fired_items(fired):
+        last = fired.groupBy("watch_id", "scope").agg(F.max_by("items", "poll_ts").alias("items"))
+        return last.select("watch_id", "scope", F.explode("items").alias("item"))
+
+    replaced = [last_ok_items(board_src), last_ok_items(stock_src),
+                last_fired_items(screen_fired), last_fired_items(title_fired)]
+    moved = (board_src[0].where("ok").select("watch_id")
+             .unionByName(stock_src[0].where("ok").select("watch_id"))
+             .unionByName(screen_fired.select("watch_id"))
+             .unionByName(title_fired.select("watch_id")).distinct())
+    kept = baselines.select("watch_id", "scope", "item").join(moved, "watch_id", "left_anti")
+    added = slots.select("watch_id", "scope", "item")
+    state = merge_alerts(kept, added, *replaced)
+    return outbox, state
+
+
+def alert_outbox(captures, watches, courses, baselines) -> DataFrame:
+    """All watcher alerts in outbox form; slot alerts are numbered by item within their poll."""
+    return run_watchers(captures, watches, courses, baselines)[0]
+
+
+def final_baselines(captures, watches, courses, baselines) -> DataFrame:
+    """Saved state per watch after the whole history, under each kind's policy."""
+    return run_watchers(captures, watches, courses, baselines)[1]
+
+
 # Delivery rank of each alert kind within an owner's run; command replies first.
 DELIVERY_RANK = {"reply": 0, "board": 1, "slots": 2, "screens_b": 3, "title": 4,
                  "screens_a": 5, "stock": 6}
+# The watcher runs every five minutes: a run takes the commands that arrived
+# since the previous one, then polls every active watch.
+RUN_MINUTES = 5
+
+
+def run_start(ts: F.Column) -> F.Column:
+    """Start of the run slot holding ``ts``."""
+    minute = F.date_trunc("minute", ts).cast("timestamp_ntz")
+    return minute - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts) % RUN_MINUTES)
 
 
 def sequence_alerts(alerts: DataFrame) -> DataFrame:
@@ -157,3 +261,28 @@ def sequence_alerts(alerts: DataFrame) -> DataFrame:
     w = Window.partitionBy("owner_id", "run_ts").orderBy(
         F.element_at(rank, F.col("kind")), "watch_id", "scope", "pos", "ref_id")
     return alerts.withColumn("delivery", (F.row_number().over(w) - 1).cast("int"))
+
+
+def reply_rows(replies: DataFrame, commands: DataFrame) -> DataFrame:
+    """Command replies as delivery rows: each goes out in the run after its message arrived."""
+    sent = commands.select("update_id", "sent_ts").dropDuplicates(["update_id"])
+    r = replies.join(sent, "update_id", "left")
+    run = run_start(F.col("sent_ts")) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(RUN_MINUTES))
+    return r.select(
+        F.sha2(F.concat_ws("|", F.lit("reply"), F.col("owner_id").cast("string"),
+                           F.col("ord").cast("string")), 256).alias("alert_id"),
+        "owner_id", F.lit(None).cast("bigint").alias("watch_id"), F.lit("reply").alias("kind"),
+        F.lit(None).cast("timestamp_ntz").alias("poll_ts"), F.lit(None).cast("date").alias("scope"),
+        F.col("ord").alias("pos"), F.col("update_id").alias("ref_id"),
+        F.col("reply").alias("message"), run.alias("run_ts"))
+
+
+def all_alerts(outbox: DataFrame, replies: DataFrame, commands: DataFrame) -> DataFrame:
+    """Watcher alerts and command replies in one table, numbered in delivery order per owner and run."""
+    alerts = outbox.select("alert_id", "owner_id", "watch_id", "kind", "poll_ts", "scope", "pos",
+                           F.lit(None).cast("bigint").alias("ref_id"), "message",
+                           run_start(F.col("poll_ts")).alias("run_ts"))
+    every = alerts.unionByName(reply_rows(replies, commands))
+    return sequence_alerts(every).select(
+        "owner_id", "run_ts", "delivery", "kind", "watch_id", "poll_ts", "scope", "pos", "ref_id",
+        "alert_id", "message")

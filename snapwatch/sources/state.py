@@ -53,6 +53,34 @@ def write_state(df: DataFrame, path: str, version: int | None = None) -> int:
     return version
 
 
+def write_version(spark: SparkSession, path: str, tables: dict, version: int | None = None) -> int:
+    """Publish several tables as one version: ``<path>/v=<n>/<name>``, then one ``_SUCCESS``.
+
+    Readers see either all of the tables of a version or none of them, so
+    parameters and offsets, say, never get out of step after a crash.
+    """
+    if version is None:
+        last = latest_version(spark, path)
+        version = 0 if last is None else last + 1
+    base = f"{path}/v={version}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{base}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(marker, False).close()
+    return version
+
+
+def read_version(spark: SparkSession, path: str, name: str, schema, version: int | None = None) -> DataFrame:
+    """Table ``name`` of the newest complete version written by :func:`write_version`."""
+    if version is None:
+        version = latest_version(spark, path)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/v={version}/{name}")
+
+
 def read_state(spark: SparkSession, path: str, schema=schemas.STATE, version: int | None = None) -> DataFrame:
     """Newest complete version of a state table (or ``version``); missing state is empty."""
     if version is None:
@@ -70,8 +98,10 @@ def write_outbox(alerts: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def read_outbox(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_outbox(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
+    """The outbox, or one batch of it."""
+    df = spark.read.parquet(path)
+    return df if batch_id is None else df.where(df["batch_id"] == int(batch_id))
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
