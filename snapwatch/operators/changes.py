@@ -114,9 +114,10 @@ def _sticky_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out_sc.append(sc)
                 out_items.append(list(its))
                 base = set(its)
-        yield pd.DataFrame({"watch_id": out_w, "poll_ts": out_ts, "scope": out_sc,
-                            "items": out_items},
-                           columns=["watch_id", "poll_ts", "scope", "items"])
+        yield pd.DataFrame({"watch_id": pd.Series(out_w, dtype="int64"),
+                            "poll_ts": pd.Series(out_ts, dtype="datetime64[us]"),
+                            "scope": pd.Series(out_sc, dtype="object"),
+                            "items": pd.Series(out_items, dtype="object")})
 
 
 def sticky_digests(polls: DataFrame, items: DataFrame, baselines: DataFrame) -> DataFrame:
