@@ -25,6 +25,9 @@ from snapwatch.sources.state import (
 )
 from snapwatch.sources.tables import Lake
 
+# Courses a slot poll asks about (the fourth course of the dimension is never polled).
+POLLED_COURSES = [1, 2, 3]
+
 # Local date used when a job is run without one.
 DEFAULT_AS_OF = _dt.date(2026, 3, 1)
 
@@ -165,11 +168,13 @@ def due_requests_job(spark, root, as_of=DEFAULT_AS_OF):
     lake = _lake(spark, root)
     w = lake.watches
     dates = cmd.watch_dates(lake.params, as_of).select("owner_id", "watch_date").distinct()
-    polled = lake.courses.where(F.col("course").between(1, 3)).select(
-        F.col("course").cast("string").alias("target"))
+    polled = lake.courses.select("course").distinct()
+    asked = F.explode(F.array(*[F.lit(c) for c in POLLED_COURSES])).alias("course")
     slots = (history.of_kind(w, "slots").select("watch_id", "owner_id", "kind")
-             .join(dates, "owner_id").crossJoin(F.broadcast(polled))
-             .select("watch_id", "kind", F.col("watch_date").alias("request_date"), "target"))
+             .join(dates, "owner_id")
+             .select("watch_id", "kind", F.col("watch_date").alias("request_date"), asked)
+             .join(polled, "course", "left_semi")
+             .select("watch_id", "kind", "request_date", F.col("course").cast("string").alias("target")))
     keys = stock.product_keys(w).where(F.col("product_id").isNotNull() & F.col("color_code").isNotNull())
     sites = F.explode(F.array(*[F.lit(s) for s in stock.VARIATION_SITES]))
     shop = (keys.join(w.select("watch_id", "kind"), "watch_id")

@@ -152,6 +152,48 @@ def change_summaries(judged: DataFrame, params: DataFrame) -> DataFrame:
     return wide.select("owner_id", _pairs_text({k: F.col(k) for k in PARAM_KEYS}).alias("summary"))
 
 
+
+# Message ids per block.  Per-owner windows sort one block of an owner's ids
+# at a time and carry a small per-block summary across blocks, so an owner
+# with a very long log is spread over many tasks instead of one.
+ID_BLOCK = 1 << 16
+
+
+def _block() -> Column:
+    return F.floor(F.col("update_id") / F.lit(ID_BLOCK)).cast("bigint")
+
+
+def _number_by_owner(df: DataFrame, order: list) -> DataFrame:
+    """Add ``n``: 0-based position of each row among its owner's rows, by ``order`` (update id first)."""
+    b = df.withColumn("blk", _block())
+    inside = b.withColumn("i", F.row_number().over(Window.partitionBy("owner_id", "blk").orderBy(*order)) - 1)
+    sizes = b.groupBy("owner_id", "blk").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.partitionBy("owner_id").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("owner_id", "blk", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    return (inside.join(starts, ["owner_id", "blk"])
+            .withColumn("n", F.col("start") + F.col("i")).drop("blk", "i", "start"))
+
+
+def _last_before(rows: DataFrame) -> DataFrame:
+    """Add ``as_of``: the last non-null ``value`` of an earlier row of the same owner and key.
+
+    Rows are ordered by (update_id, ord).  Within an id block a window finds
+    it; otherwise it is the last value written in the nearest earlier block.
+    """
+    b = rows.withColumn("blk", _block())
+    inside = Window.partitionBy("owner_id", "key", "blk").orderBy("update_id", "ord") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    b = b.withColumn("in_blk", F.last("value", ignorenulls=True).over(inside))
+    write_key = F.when(F.col("value").isNotNull(), F.struct("update_id", "ord"))
+    blocks = b.groupBy("owner_id", "key", "blk").agg(F.max_by("value", write_key).alias("blk_last"))
+    earlier = Window.partitionBy("owner_id", "key").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("owner_id", "key", "blk",
+                            F.last("blk_last", ignorenulls=True).over(earlier).alias("from_earlier"))
+    return (b.join(carried, ["owner_id", "key", "blk"], "left")
+            .withColumn("as_of", F.coalesce("in_blk", "from_earlier"))
+            .drop("blk", "in_blk", "from_earlier"))
+
+
 def list_replies(unread: DataFrame, judged: DataFrame, params: DataFrame) -> DataFrame:
     """Answer each ``list/<any>`` with the six values as they stood just before it.
 
@@ -166,11 +208,7 @@ def list_replies(unread: DataFrame, judged: DataFrame, params: DataFrame) -> Dat
                             F.lit(1 << 20).alias("ord"), F.lit(True).alias("ask"))
     writes = judged.where("accepted").where(F.col("key").isin(*PARAM_KEYS)).select(
         "owner_id", "update_id", "key", "value", "ord", F.lit(False).alias("ask"))
-    w = (Window.partitionBy("owner_id", "key").orderBy("update_id", "ord")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    seen = (writes.unionByName(questions)
-            .withColumn("as_of", F.last("value", ignorenulls=True).over(w))
-            .where("ask"))
+    seen = _last_before(writes.unionByName(questions)).where("ask")
     saved = saved_params(params).withColumnRenamed("value", "saved_value")
     vals = (seen.join(saved, ["owner_id", "key"], "left")
             .select("owner_id", "update_id", "key", F.coalesce("as_of", "saved_value").alias("v")))
@@ -195,9 +233,8 @@ def command_replies(unread: DataFrame, judged: DataFrame, params: DataFrame) ->
                  .select("owner_id", "update_id", F.lit("summary").alias("kind"),
                          F.col("summary").alias("reply")))
     every = help_replies(unread).unionByName(rejects).unionByName(lists).unionByName(summaries)
-    w = Window.partitionBy("owner_id").orderBy("update_id", (F.col("kind") == "summary").cast("int"))
-    return every.select("owner_id", (F.row_number().over(w) - 1).cast("int").alias("ord"),
-                        "update_id", "kind", "reply")
+    numbered = _number_by_owner(every, [F.col("update_id"), (F.col("kind") == "summary").cast("int")])
+    return numbered.select("owner_id", F.col("n").cast("int").alias("ord"), "update_id", "kind", "reply")
 
 
 def watch_dates(params: DataFrame, as_of) -> DataFrame:

@@ -28,15 +28,16 @@ def _ok(classified: DataFrame, source: str) -> DataFrame:
 def slot_rows(classified: DataFrame, courses: DataFrame) -> DataFrame:
     """Tee times of ok course feeds (seq 1 to 3), labelled with the course name.
 
-    The course dimension is a handful of rows and does not grow with the data,
-    so it is broadcast.
+    The course dimension is a handful of rows; the planner broadcasts it by
+    its measured size (``spark.sql.autoBroadcastJoinThreshold``) and falls back
+    to a shuffle join should it ever outgrow that.
     """
     feeds = _ok(classified, "slots").where(F.col("seq").between(1, 3))
     rows = feeds.select(
         "watch_id", "poll_ts", "scope", "seq", "course",
         F.posexplode(F.from_json("body", schemas.SLOT_FEED)["data"]).alias("pos", "slot"),
     )
-    return (once(rows, "pos").join(F.broadcast(courses.dropDuplicates(["course"])), "course")
+    return (once(rows, "pos").join(courses.dropDuplicates(["course"]), "course")
             .select("watch_id", "poll_ts", "scope", "seq", "course", "course_name", "pos",
                     F.coalesce(F.col("slot.rtime"), F.lit("")).alias("rtime")))
 

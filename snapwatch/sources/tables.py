@@ -15,8 +15,22 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one stored table with its declared schema; no schema inference."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    """Scan one stored table with its declared schema; no schema inference.
+
+    ``captures`` is spread over the cluster's cores when its files give fewer
+    scan tasks than cores (one large row group, say), since every body is
+    parsed on the executors; a scan of many files is left as it is.
+    """
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    return spread(df) if name == "captures" else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from snapwatch.functions import leading_integer
 from snapwatch.operators import targets
@@ -53,9 +52,9 @@ def fold_edits(edits: DataFrame, resets: DataFrame, spends: DataFrame, toggles:
         .groupBy("owner_id").agg(F.max("reset_seq").alias("reset_seq")))
     sets = edits.where(F.col("op") == "set_used").select(
         "owner_id", "card_id", "seq", leading_integer(F.col("raw_value")).alias("amount"))
-    newest = Window.partitionBy("owner_id", "card_id").orderBy(F.col("seq").desc())
-    new_spends = (spends.unionByName(sets)
-                  .withColumn("r", F.row_number().over(newest)).where("r = 1").drop("r"))
+    new_spends = (spends.unionByName(sets).groupBy("owner_id", "card_id")
+                  .agg(F.max_by(F.struct("seq", "amount"), "seq").alias("s"))
+                  .select("owner_id", "card_id", "s.seq", "s.amount"))
     new_toggles = (toggles.unionByName(
         edits.where(F.col("op") == "toggle").select("owner_id", "card_id", "payment_id", "seq"))
         .dropDuplicates(["owner_id", "seq"])
