@@ -90,6 +90,28 @@ def read_state(spark: SparkSession, path: str, schema=schemas.STATE, version: in
     return spark.read.schema(schema).parquet(f"{path}/v={version}")
 
 
+def read_state_files(spark: SparkSession, folder: str, files: DataFrame, layout: str = "lines") -> DataFrame:
+    """Baselines kept as one text file per watch, as (watch_id, scope, item).
+
+    ``files`` maps ``file_name`` (the base name under ``folder``) to
+    ``watch_id`` and ``scope``.  Each line is stripped of white space at both
+    ends; with ``layout="lines"`` every line is one item (a blank line is an
+    empty item), with ``layout="tokens"`` each stripped line is split on single
+    spaces.  A watch whose file is missing has no rows.
+    """
+    from pyspark.sql import functions as F
+    from snapwatch.functions import py_strip
+
+    if layout not in ("lines", "tokens"):
+        raise ValueError(f"unknown layout {layout!r}")
+    text = spark.read.text(folder).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    line = py_strip(F.col("value"))
+    item = line if layout == "lines" else F.explode(F.split(line, " ", -1))
+    rows = text.select("file_name", item.alias("item"))
+    return rows.join(files.select("file_name", "watch_id", "scope"), "file_name").select(
+        "watch_id", "scope", "item")
+
+
 def write_outbox(alerts: DataFrame, path: str, batch_id: int) -> None:
     """Land ``alerts`` as the outbox partition of ``batch_id``, replacing only that partition."""
     from pyspark.sql import functions as F
