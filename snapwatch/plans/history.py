@@ -32,6 +32,14 @@ def _renumber(df: DataFrame, order: list) -> DataFrame:
     return df.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
 
 
+def _join_on_poll(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on the poll key; ``scope`` is null outside slot watches, so it matches null-safely."""
+    cond = (left["watch_id"] == right["watch_id"]) & (left["poll_ts"] == right["poll_ts"]) \
+        & left["scope"].eqNullSafe(right["scope"])
+    rest = [c for c in right.columns if c not in POLL_KEY]
+    return left.join(right, cond, how).select(*[left[c] for c in left.columns], *[right[c] for c in rest])
+
+
 def capture_summary(classified: DataFrame) -> DataFrame:
     """Per poll: the first failing response by seq and the count of ok slot course feeds."""
     fail = F.when(~F.col("ok"), F.struct("seq", "reason"))
@@ -93,7 +101,7 @@ def board_history(classified: DataFrame, watches: DataFrame, keep=_same_frame):
     rows = keep(board_rows(board), "board_rows")
     bad = (rows.where((F.col("n_cells") < 7) | F.col("post_date").isNull())
            .select(*POLL_KEY).distinct().withColumn("bad_row", F.lit(True)))
-    summary = capture_summary(board).join(bad, POLL_KEY, "left")
+    summary = _join_on_poll(capture_summary(board), bad, "left")
     reason = F.coalesce(F.col("first_fail.reason"),
                         F.when(F.col("bad_row"), F.lit("bad_row")))
     polls = _outcome(summary, reason.isNull(), reason)
@@ -223,7 +231,7 @@ def poll_snapshots(polls: DataFrame, items: DataFrame) -> DataFrame:
     """Each poll with its items as an ordered array: null when failed, [] when ok and empty."""
     from snapwatch.operators.changes import snapshot_arrays
     arrays = snapshot_arrays(items)
-    return (polls.join(arrays, POLL_KEY, "left")
+    return (_join_on_poll(polls, arrays, "left")
             .select(*POLL_KEY, "ok",
                     F.when(F.col("ok"), F.coalesce("items", F.array().cast("array<string>")))
                     .alias("items")))
