@@ -41,7 +41,7 @@ def params_batch(offsets: DataFrame, params: DataFrame, out_dir: str):
         spark = batch.sparkSession
         if batch.isEmpty():
             return
-        now = store.write_batch(cmd.distinct_commands(batch), landed_dir, batch_id)
+        now = store.write_batch(cmd.distinct_commands(batch), landed_dir, batch_id, key="owner_id")
         version = store.previous_version(spark, state_dir, batch_id)
         cur = store.read_state(spark, state_dir, version, "params", initial_params)
         offs = store.read_state(spark, state_dir, version, "offsets", offsets.select("owner_id", "last_id"))
@@ -64,21 +64,25 @@ def params_batch(offsets: DataFrame, params: DataFrame, out_dir: str):
         fresh_params = cmd.current_params(judged, base)
         fresh_replies = cmd.command_replies(fresh, judged, base)
 
-        # Out of order: replay the owner's whole landed log from the saved parameters.
-        log = (store.read_batches(spark, landed_dir, schemas.COMMANDS, upto=batch_id).drop("batch_id")
-               .join(late, "owner_id", "left_semi"))
-        all_unread = cmd.unread_commands(log, offsets)
-        saved = params.join(late, "owner_id", "left_semi")
-        all_judged = stage(cmd.judge_writes(cmd.command_assignments(all_unread), saved), "judged_log")
-        redo_params = cmd.current_params(all_judged, saved)
-        redo_replies = (cmd.command_replies(all_unread, all_judged, saved)
-                        .join(now.select("owner_id", "update_id"), ["owner_id", "update_id"], "left_semi"))
-
-        store.write_batch(fresh_replies.unionByName(redo_replies), outbox_dir, batch_id)
+        replies = fresh_replies
+        changed = fresh_params
+        late_buckets = store.buckets_of(late, "owner_id")
+        if late_buckets:
+            # Out of order: replay the owner's whole landed log from the saved
+            # parameters, reading only the buckets that hold late owners.
+            log = (store.read_batches(spark, landed_dir, schemas.COMMANDS, upto=batch_id, buckets=late_buckets)
+                   .drop("batch_id").join(late, "owner_id", "left_semi"))
+            all_unread = cmd.unread_commands(log, offsets)
+            saved = params.join(late, "owner_id", "left_semi")
+            all_judged = stage(cmd.judge_writes(cmd.command_assignments(all_unread), saved), "judged_log")
+            changed = changed.unionByName(cmd.current_params(all_judged, saved))
+            replies = replies.unionByName(
+                cmd.command_replies(all_unread, all_judged, saved)
+                .join(now.select("owner_id", "update_id"), ["owner_id", "update_id"], "left_semi"))
+        store.write_batch(replies, outbox_dir, batch_id)
 
         owners = touched.select("owner_id")
-        new_params = (cur.join(owners, "owner_id", "left_anti")
-                      .unionByName(fresh_params).unionByName(redo_params))
+        new_params = cur.join(owners, "owner_id", "left_anti").unionByName(changed)
         newest = now.groupBy("owner_id").agg(F.max("update_id").alias("newest"))
         new_offsets = (offs.join(newest, "owner_id", "full")
                        .select("owner_id", F.greatest("last_id", "newest").alias("last_id")))
