@@ -125,3 +125,94 @@ def test_policies_equal_brute_force(spark, folder):
     assert got_replace == replace
     assert got_sticky == sticky
     assert got_first == first
+
+
+def _final_state(kind_polls, kind_items, baselines, policy):
+    """Brute force: the baseline each watch leaves after its whole gated history."""
+    snaps = {}
+    for r in kind_items:
+        snaps.setdefault((r["watch_id"], r["scope"], r["poll_ts"]), []).append((r["pos"], r["item"]))
+    ok = {}
+    for r in kind_polls:
+        if r["ok"]:
+            ok.setdefault((r["watch_id"], r["scope"]), []).append(r["poll_ts"])
+    base = {}
+    for r in baselines:
+        base.setdefault(r["watch_id"], []).append((r["scope"], r["item"]))
+    watches = {r["watch_id"] for r in kind_polls}
+    out = Counter()
+    for w in watches | {b for b in base if b in watches}:
+        rows = base.get(w, [])
+        if policy == "replace":
+            runs = [(sc, ts) for (ww, sc), tss in ok.items() if ww == w for ts in tss]
+            if runs:
+                sc, ts = max(runs, key=lambda x: x[1])
+                rows = [(sc, x) for _, x in sorted(snaps.get((w, sc, ts), []))]
+        elif policy == "sticky":
+            fired_rows = None
+            for (ww, sc), tss in ok.items():
+                if ww != w:
+                    continue
+                last = {x for s, x in base.get(w, []) if s == sc}
+                for ts in sorted(tss):
+                    snap = [x for _, x in sorted(snaps.get((w, sc, ts), []))]
+                    if any(x not in last for x in snap):
+                        last = set(snap)
+                        fired_rows = [(sc, x) for x in snap]
+            if fired_rows is not None:
+                rows = fired_rows
+        else:
+            seen = {x for _, x in base.get(w, [])}
+            first = {}
+            for (ww, sc), tss in ok.items():
+                if ww != w:
+                    continue
+                for ts in tss:
+                    for _, x in snaps.get((w, sc, ts), []):
+                        if x not in seen and (x not in first or (ts, sc) < first[x]):
+                            first[x] = (ts, sc)
+            rows = rows + [(sc, x) for x, (_, sc) in first.items()]
+        for sc, x in rows:
+            out[(w, sc, x)] += 1
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_final_baselines_equal_brute_force(spark, folder):
+    from snapwatch.plans import alerts
+    from snapwatch.sources.captures import classify_captures
+    from snapwatch.sources.tables import Lake
+
+    lake = Lake(spark, str(data_dir() / folder))
+    c = classify_captures(lake.captures)
+    sources = [(alerts.board_source(c, lake.watches), "replace"),
+               (alerts.stock_source(c, lake.watches), "replace"),
+               (alerts.screen_source(c, lake.watches), "sticky"),
+               (alerts.title_source(c, lake.watches), "sticky"),
+               (alerts.slot_source(c, lake.watches, lake.courses, False), "first")]
+    base_rows = lake.baselines.collect()
+    want = Counter()
+    for (polls, items), policy in sources:
+        want += _final_state(polls.collect(), items.collect(), base_rows, policy)
+    # Watches with no poll of their kind keep their rows as they are.
+    polled = {r["watch_id"] for (polls, _), _ in sources for r in polls.select("watch_id").distinct().collect()}
+    for r in base_rows:
+        if r["watch_id"] not in polled:
+            want[(r["watch_id"], r["scope"], r["item"])] += 1
+    got = Counter(tuple(r) for r in alerts.final_baselines(lake.captures, lake.watches, lake.courses,
+                                                           lake.baselines).collect())
+    assert got == want
+
+
+def test_poll_snapshots_hold_each_polls_items(spark):
+    from snapwatch.plans import history
+    lake, polls, items = jobs._history(spark, str(data_dir() / "odd"))
+    snaps = {}
+    for r in items.collect():
+        snaps.setdefault((r["watch_id"], r["poll_ts"], r["scope"]), []).append((r["pos"], r["item"]))
+    for r in history.poll_snapshots(polls, items).collect():
+        key = (r["watch_id"], r["poll_ts"], r["scope"])
+        if not r["ok"]:
+            assert r["items"] is None
+        else:
+            assert list(r["items"]) == [x for _, x in sorted(snaps.get(key, []))]
