@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapwatch.functions import py_strip, weekday_label
 from snapwatch.operators import filters
-from snapwatch.operators.stock import best_source, stock_verdicts
+from snapwatch.operators.stock import best_source
 from snapwatch.sources import feeds, html
 from snapwatch.sources.captures import POLL_KEY, classify_captures
 
