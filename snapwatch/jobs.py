@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from snapwatch import schemas
 from snapwatch.operators import changes, commands as cmd, filters, stock, targets
 from snapwatch.plans import alerts, history
-from snapwatch.sources import feeds, html
+from snapwatch.sources import feeds, html, quality
 from snapwatch.sources.captures import active_polls as _active_polls
 from snapwatch.sources.captures import classified as _classified
 from snapwatch.sources.captures import classify_captures
@@ -44,6 +44,15 @@ def classify_captures_job(spark: SparkSession, root: str) -> DataFrame:
     return _classified(_lake(spark, root).captures)
 
 
+def capture_quality_job(spark, root):
+    lake = _lake(spark, root)
+    return quality.capture_quality(lake.captures, lake.watches)
+
+
+def landing_delay_job(spark, root):
+    return quality.landing_delay(_lake(spark, root).captures)
+
+
 def active_polls_job(spark, root):
     return _active_polls(_lake(spark, root).captures)
 
