@@ -199,9 +199,13 @@ def stock_item(name: Column, size: Column) -> Column:
     return F.concat_ws(" ", name, size, F.lit("재고있음"))
 
 
-def stock_history(classified: DataFrame, watches: DataFrame):
-    """Stock polls are ok when some landed response is usable (see ``best_source``)."""
-    best = best_source(classified, watches)
+def stock_history(classified: DataFrame, watches: DataFrame, keep=_same_frame):
+    """Stock polls are ok when some landed response is usable (see ``best_source``).
+
+    ``keep(df, name)`` may materialise the verdicts, which feed both the poll
+    outcomes and the items.
+    """
+    best = keep(best_source(classified, watches), "best_source")
     polls = best.select("watch_id", "poll_ts", F.lit(None).cast("date").alias("scope"), "ok",
                         F.when(F.col("ok"), F.lit(None).cast("string"))
                         .otherwise(F.lit("no_source")).alias("reason"))
@@ -218,7 +222,7 @@ def all_history(captures: DataFrame, watches: DataFrame, courses: DataFrame, kee
     """Polls and items of every watch kind (``poll_outcomes`` and the snapshot items)."""
     c = classify_captures(captures)
     parts = [board_history(c, watches, keep), slot_history(c, watches, courses),
-             screen_history(c, watches), title_history(c, watches), stock_history(c, watches)]
+             screen_history(c, watches), title_history(c, watches), stock_history(c, watches, keep)]
     polls = parts[0][0]
     items = parts[0][1]
     for p, i in parts[1:]:
