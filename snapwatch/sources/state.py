@@ -9,8 +9,10 @@ its own partition and a rerun adds no alert.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -145,6 +147,31 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+_scratch = threading.local()
+
+
+@contextlib.contextmanager
+def scratch(spark: SparkSession):
+    """Remove, on leaving, every folder :func:`stage` made inside the block (in this thread).
+
+    A streaming micro-batch stages its intermediate frames and has written
+    all of its output by the end of the batch, so its staged folders go with
+    it instead of piling up under the checkpoint folder.
+    """
+    made: list[str] = []
+    outer = getattr(_scratch, "paths", None)
+    _scratch.paths = made
+    try:
+        yield
+    finally:
+        _scratch.paths = outer
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint folder and read it back.
 
@@ -154,6 +181,9 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     re-reads the written files instead of recomputing from the raw captures.
     """
     path = work_dir(df.sparkSession, name)
+    made = getattr(_scratch, "paths", None)
+    if made is not None:
+        made.append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

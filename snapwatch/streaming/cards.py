@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from snapwatch.functions import leading_integer
 from snapwatch.operators import targets
+from snapwatch.sources.state import scratch
 from snapwatch.streaming import store
 
 RESETS = "owner_id bigint, reset_seq bigint"
@@ -77,6 +78,10 @@ def progress_batch(cards: DataFrame, scheduled: DataFrame, out_dir: str):
     state_dir, outbox_dir = f"{out_dir}/state", f"{out_dir}/progress"
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        with scratch(batch.sparkSession):
+            step(batch, batch_id)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch.isEmpty():
             return

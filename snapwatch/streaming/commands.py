@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from snapwatch import schemas
 from snapwatch.operators import commands as cmd
-from snapwatch.sources.state import stage
+from snapwatch.sources.state import scratch, stage
 from snapwatch.streaming import store
 
 APPLIED_SCHEMA = "owner_id bigint, last_applied bigint"
@@ -38,6 +38,10 @@ def params_batch(offsets: DataFrame, params: DataFrame, out_dir: str):
     initial_params = cmd.saved_params(params)
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        with scratch(batch.sparkSession):
+            step(batch, batch_id)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch.isEmpty():
             return
