@@ -15,12 +15,11 @@ spreads over many tasks.  Windows run on ``polls`` (one row per poll).
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapwatch.operators import sticky
+
 POLL = ["watch_id", "poll_ts", "scope"]
 
 
@@ -89,55 +88,20 @@ def snapshot_arrays(items: DataFrame) -> DataFrame:
         .alias("items"))
 
 
-_FOLD_SCHEMA = "watch_id bigint, poll_ts timestamp_ntz, scope date, items array<string>"
-
-
-def _sticky_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk rows sorted by (watch, scope, seed first, poll time) carrying one baseline set.
-
-    Memory is the current baseline only: rows stream through in sorted order.
-    """
-    key = object()
-    base: set = set()
-    for b in batches:
-        out_w, out_ts, out_sc, out_items = [], [], [], []
-        for w, sc, seed, ts, its in zip(b["watch_id"], b["scope"], b["seed"], b["poll_ts"], b["items"]):
-            k = (w, sc)
-            if k != key:
-                key, base = k, set()
-            if seed:
-                base.update(its)
-                continue
-            if any(x not in base for x in its):
-                out_w.append(w)
-                out_ts.append(ts)
-                out_sc.append(sc)
-                out_items.append(list(its))
-                base = set(its)
-        yield pd.DataFrame({"watch_id": pd.Series(out_w, dtype="int64"),
-                            "poll_ts": pd.Series(out_ts, dtype="datetime64[us]"),
-                            "scope": pd.Series(out_sc, dtype="object"),
-                            "items": pd.Series(out_items, dtype="object")})
-
-
 def sticky_digests(polls: DataFrame, items: DataFrame, baselines: DataFrame) -> DataFrame:
     """Sticky policy: ok polls holding an item absent from the last poll that fired.
 
     After an ok poll the baseline always contains that poll's snapshot (it
     either fired and became the baseline, or was covered by it), so only polls
-    with an appearance under the replace policy can fire.  Those candidates
-    are found in parallel; the recurrence then walks only them, one row per
-    poll, sorted within partitions hashed on (watch, scope).
+    with an appearance under the replace policy can fire.  Which of them fire
+    is worked out in parallel per item, per day and per watch (see
+    ``snapwatch.operators.sticky``); the fired polls come back with their
+    snapshot in source order.
     """
     cand = appearances(polls, items, baselines).select(*POLL).distinct()
-    snaps = snapshot_arrays(_semi(items, cand))
-    seeds = baselines.select("watch_id", F.lit(None).cast("timestamp_ntz").alias("poll_ts"),
-                             "scope", F.array("item").alias("items"), F.lit(True).alias("seed"))
-    rows = snaps.withColumn("seed", F.lit(False)).unionByName(seeds)
-    return (rows.repartition("watch_id", "scope")
-            .sortWithinPartitions("watch_id", "scope", F.col("seed").desc(), "poll_ts")
-            .select("watch_id", "scope", "seed", "poll_ts", "items")
-            .mapInPandas(_sticky_fold, _FOLD_SCHEMA))
+    seen = ok_items(polls, items).select(*POLL, "item")
+    fired = sticky.fired_polls(seen, cand, baselines.select("watch_id", "scope", "item"))
+    return snapshot_arrays(_semi(items, fired)).select("watch_id", "poll_ts", "scope", "items")
 
 
 def _semi(items: DataFrame, keys: DataFrame) -> DataFrame:

@@ -216,3 +216,29 @@ def test_poll_snapshots_hold_each_polls_items(spark):
             assert r["items"] is None
         else:
             assert list(r["items"]) == [x for _, x in sorted(snaps.get(key, []))]
+
+
+def test_sticky_random_histories_equal_brute_force(spark):
+    """Made-up histories over several days: small item alphabet, repeats, failed and empty polls."""
+    import random
+    rng = random.Random(7)
+    polls, items, base = [], [], []
+    for w in range(1, 7):
+        scope = dt.date(2026, 4, w) if w % 2 else None
+        for x in rng.sample("abcdef", rng.randint(0, 3)):
+            base.append((w, scope, x))
+        for i in range(80):
+            ts = T0 + dt.timedelta(hours=3 * i + w)
+            if rng.random() < 0.1:
+                polls.append((w, ts, scope, False, "http_error"))
+                continue
+            polls.append((w, ts, scope, True, None))
+            snap = [rng.choice("abcdefg") for _ in range(rng.randint(0, 4))]
+            for pos, x in enumerate(snap):
+                items.append((w, ts, scope, pos, x))
+    p = spark.createDataFrame(polls, "watch_id bigint, poll_ts timestamp_ntz, scope date, ok boolean, reason string")
+    it = spark.createDataFrame(items, "watch_id bigint, poll_ts timestamp_ntz, scope date, pos int, item string")
+    b = spark.createDataFrame(base, "watch_id bigint, scope date, item string")
+    _, sticky, _ = _fold(p.collect(), it.collect(), b.collect())
+    got = {(r["watch_id"], r["poll_ts"], r["scope"]) for r in changes.sticky_digests(p, it, b).collect()}
+    assert got == sticky and len(sticky) > 20
