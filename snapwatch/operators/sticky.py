@@ -80,68 +80,83 @@ def _local_next(ts: list, m: list) -> list:
     return nxt
 
 
-def _chunk_entries(pdf: pd.DataFrame) -> pd.DataFrame:
+def _entries(key, rows):
     """Entry points of one chunk: where the running minimum of ``m`` drops, with the chain's last poll."""
-    pdf = pdf.sort_values("poll_ts")
-    ts = list(pdf["poll_ts"])
-    m = list(pdf["m"])
+    ts = [r[0] for r in rows]
+    m = [r[1] for r in rows]
     nxt = _local_next(ts, m)
     last = list(range(len(ts)))
     for i in range(len(ts) - 1, -1, -1):
         if nxt[i] is not None:
             last[i] = last[nxt[i]]
-    rows, low = [], None
+    out, low = [], None
     for i in range(len(ts)):
         if low is None or m[i] < low:
             low = m[i]
-            rows.append((ts[i], m[i], ts[last[i]]))
-    key = pdf.iloc[0]
-    return pd.DataFrame({
-        "watch_id": pd.Series([key["watch_id"]] * len(rows), dtype="int64"),
-        "scope": pd.Series([key["scope"]] * len(rows), dtype="object"),
-        "day": pd.Series([key["day"]] * len(rows), dtype="object"),
-        "rec_ts": pd.Series([r[0] for r in rows], dtype="datetime64[us]"),
-        "rec_m": pd.Series([r[1] for r in rows], dtype="datetime64[us]"),
-        "exit_ts": pd.Series([r[2] for r in rows], dtype="datetime64[us]")})
-
-
-def _resolve(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one watch and scope's chunks in time order: where each chunk's fired chain starts."""
-    pdf = pdf.sort_values(["day", "rec_ts"])
+            out.append((*key, ts[i], m[i], ts[last[i]]))
+    return out
+
+
+def _starts(key, rows):
+    """Walk one watch and scope's chunk entries in time order: where each chunk's fired chain starts."""
     state = pd.Timestamp(SEED)
-    days, starts = [], []
-    for day, group in pdf.groupby("day", sort=True):
-        hit = group[group["rec_m"] < state]
-        if len(hit):
-            first = hit.iloc[0]
-            days.append(day)
-            starts.append(first["rec_ts"])
-            state = first["exit_ts"]
-    key = pdf.iloc[0]
-    return pd.DataFrame({
-        "watch_id": pd.Series([key["watch_id"]] * len(days), dtype="int64"),
-        "scope": pd.Series([key["scope"]] * len(days), dtype="object"),
-        "day": pd.Series(days, dtype="object"),
-        "start_ts": pd.Series(starts, dtype="datetime64[us]")})
-
-
-def _chunk_chain(pdf: pd.DataFrame) -> pd.DataFrame:
+    out, day, taken = [], None, False
+    for d, rec_ts, rec_m, exit_ts in rows:
+        if d != day:
+            day, taken = d, False
+        if not taken and rec_m < state:
+            out.append((*key, d, rec_ts))
+            state, taken = exit_ts, True
+    return out
+
+
+def _chain(key, rows):
     """The fired polls of one chunk: from its start, follow the next poll to fire while in the chunk."""
-    pdf = pdf.sort_values("poll_ts")
-    ts = list(pdf["poll_ts"])
-    nxt = _local_next(ts, list(pdf["m"]))
-    start = pdf["start_ts"].dropna()
-    fired = []
-    if len(start):
-        i = ts.index(start.iloc[0])
-        while i is not None:
-            fired.append(ts[i])
-            i = nxt[i]
-    key = pdf.iloc[0]
-    return pd.DataFrame({
-        "watch_id": pd.Series([key["watch_id"]] * len(fired), dtype="int64"),
-        "scope": pd.Series([key["scope"]] * len(fired), dtype="object"),
-        "poll_ts": pd.Series(fired, dtype="datetime64[us]")})
+    ts = [r[0] for r in rows]
+    nxt = _local_next(ts, [r[1] for r in rows])
+    i = ts.index(rows[0][2])
+    out = []
+    while i is not None:
+        out.append((key[0], key[1], ts[i]))
+        i = nxt[i]
+    return out
+
+
+_KINDS = {"bigint": "int64", "timestamp_ntz": "datetime64[us]"}
+
+
+def _grouped(df: DataFrame, keys: list[str], order: list[str], fn, schema: str) -> DataFrame:
+    """Apply ``fn(key, rows)`` to every group of ``keys`` with its rows sorted by ``order``.
+
+    Rows are hashed on the keys and sorted within partitions, then streamed
+    through one Python pass per partition: memory is one group at a time,
+    and there is no per-group framework overhead.
+    """
+    names = [f.split()[0] for f in schema.split(", ")]
+    kinds = [_KINDS.get(f.split()[1], "object") for f in schema.split(", ")]
+    cols = keys + order
+
+    def frame(out):
+        return pd.DataFrame({n: pd.Series([r[i] for r in out], dtype=k)
+                             for i, (n, k) in enumerate(zip(names, kinds))})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, rows = None, []
+        for b in batches:
+            out = []
+            for rec in zip(*(b[c] for c in cols)):
+                k = rec[:len(keys)]
+                if k != key:
+                    if rows:
+                        out.extend(fn(key, rows))
+                    key, rows = k, []
+                rows.append(rec[len(keys):])
+            yield frame(out)
+        if rows:
+            yield frame(fn(key, rows))
+
+    return (df.repartition(*keys).sortWithinPartitions(*cols).select(*cols)
+            .mapInPandas(run, schema))
 
 
 def fired_polls(ok_items: DataFrame, candidates: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -162,9 +177,9 @@ def fired_polls(ok_items: DataFrame, candidates: DataFrame, baselines: DataFrame
          .groupBy(*POLL).agg(F.min("prev_seen").alias("m"))
          .withColumn("day", F.to_date("poll_ts")))
 
-    entries = m.groupBy(*_CHUNK_KEY).applyInPandas(_chunk_entries, _ENTRIES)
-    starts = entries.groupBy("watch_id", "scope").applyInPandas(_resolve, _STARTS)
+    entries = _grouped(m, _CHUNK_KEY, ["poll_ts", "m"], _entries, _ENTRIES)
+    starts = _grouped(entries, ["watch_id", "scope"], ["day", "rec_ts", "rec_m", "exit_ts"], _starts, _STARTS)
     cond = ((m["watch_id"] == starts["watch_id"]) & m["scope"].eqNullSafe(starts["scope"])
             & (m["day"] == starts["day"]))
     chunks = m.join(starts, cond, "inner").select(m["watch_id"], m["scope"], m["day"], "poll_ts", "m", "start_ts")
-    return chunks.groupBy(*_CHUNK_KEY).applyInPandas(_chunk_chain, _FIRED)
+    return _grouped(chunks, _CHUNK_KEY, ["poll_ts", "m", "start_ts"], _chain, _FIRED)
