@@ -31,12 +31,36 @@ def _same(left: DataFrame, right: DataFrame, cols) -> Column:
     return cond
 
 
+def neighbours(df: DataFrame, keys: list[str], ts: str = "poll_ts") -> DataFrame:
+    """Add ``prev_ts`` and ``next_ts``: the previous and next ``ts`` among rows with the same ``keys``.
+
+    Windows run per key and day, and a per-key window over one summary row
+    per day (its first and last time) carries the neighbour across days, so
+    a key with a very long history is spread over many tasks.
+    """
+    day = F.to_date(ts)
+    d = df.withColumn("_day", day)
+    in_day = Window.partitionBy(*keys, "_day").orderBy(ts)
+    d = (d.withColumn("_prev", F.lag(ts).over(in_day))
+         .withColumn("_next", F.lead(ts).over(in_day)))
+    days = d.groupBy(*keys, "_day").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_day")
+    days = days.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                       F.col("_day").alias("_kday"),
+                       F.lag("_last").over(across).alias("_day_prev"),
+                       F.lead("_first").over(across).alias("_day_next"))
+    cond = d["_day"] == days["_kday"]
+    for i, k in enumerate(keys):
+        cond = cond & d[k].eqNullSafe(days[f"_k{i}"])
+    joined = d.join(days, cond, "inner")
+    return joined.select(*df.columns,
+                         F.coalesce("_prev", "_day_prev").alias("prev_ts"),
+                         F.coalesce("_next", "_day_next").alias("next_ts"))
+
+
 def ok_polls(polls: DataFrame) -> DataFrame:
     """Ok polls with the poll time of the previous and next ok poll of the same watch and scope."""
-    w = Window.partitionBy("watch_id", "scope").orderBy("poll_ts")
-    return (polls.where(F.col("ok")).select(*POLL)
-            .withColumn("prev_ts", F.lag("poll_ts").over(w))
-            .withColumn("next_ts", F.lead("poll_ts").over(w)))
+    return neighbours(polls.where(F.col("ok")).select(*POLL), ["watch_id", "scope"])
 
 
 def ok_items(polls: DataFrame, items: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapwatch.operators.changes import neighbours
 from snapwatch.sources.captures import CAPTURE_KEY, classified
 
 
@@ -32,8 +33,7 @@ def landing_delay(captures: DataFrame) -> DataFrame:
     and how many landed only after the same watch had already polled again."""
     responses = captures.select(*CAPTURE_KEY, "landed_ts").dropDuplicates(CAPTURE_KEY)
     polls = responses.select("watch_id", "poll_ts").distinct()
-    nxt = polls.withColumn("next_poll_ts", F.lead("poll_ts").over(
-        Window.partitionBy("watch_id").orderBy("poll_ts")))
+    nxt = neighbours(polls, ["watch_id"]).select("watch_id", "poll_ts", F.col("next_ts").alias("next_poll_ts"))
     delay = F.unix_micros(F.col("landed_ts").cast("timestamp")) - F.unix_micros(F.col("poll_ts").cast("timestamp"))
     r = responses.join(nxt, ["watch_id", "poll_ts"]).withColumn("delay_us", delay)
     late = F.coalesce(F.col("landed_ts") > F.col("next_poll_ts"), F.lit(False))
