@@ -35,3 +35,20 @@ def test_versions_and_outbox(spark, tmp_path):
     state.write_outbox(rows, box, 8)
     assert state.read_outbox(spark, box).count() == 2
     assert state.read_outbox(spark, box, 7).count() == 1
+
+
+def test_batch_store_with_empty_batches(spark, tmp_path):
+    from snapwatch.streaming import store
+    path = str(tmp_path / "outbox")
+    schema = "watch_id bigint, message string"
+    empty = spark.createDataFrame([], schema)
+    assert store.write_batch(empty, path, 0, key="watch_id").count() == 0
+    assert store.read_batches(spark, path, empty.schema, upto=0, buckets=[1, 2]).count() == 0
+    rows = spark.createDataFrame([(7, "a"), (8, "b")], schema)
+    store.write_batch(rows, path, 1, key="watch_id")
+    store.write_batch(rows, path, 1, key="watch_id")  # a retried batch replaces its own partition
+    bucket = store.buckets_of(rows.where("watch_id = 7"), "watch_id")
+    got = store.read_batches(spark, path, empty.schema, upto=1, buckets=bucket)
+    assert (7, 1) in [(r["watch_id"], r["batch_id"]) for r in got.collect()]
+    assert got.select(store.bucket_of("watch_id").alias("b")).distinct().collect()[0]["b"] == bucket[0]
+    assert store.read_batches(spark, path, empty.schema).count() == 2
