@@ -35,8 +35,8 @@ def _run(spark, tmp_path, table, order_col, start):
     root = str(data_dir() / FOLDER)
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     parts = _chunks(Lake(spark, root).__getattr__(table), order_col)
-    for round_parts in (parts[:2], parts[2:]):
-        for p in round_parts:
+    for wave in (parts[:2], parts[2:]):
+        for p in wave:
             p.coalesce(1).write.mode("append").parquet(landing)
         source = (spark.readStream.schema(schemas.TABLES[table])
                   .option("maxFilesPerTrigger", 1).parquet(landing))
