@@ -242,3 +242,16 @@ def test_sticky_random_histories_equal_brute_force(spark):
     _, sticky, _ = _fold(p.collect(), it.collect(), b.collect())
     got = {(r["watch_id"], r["poll_ts"], r["scope"]) for r in changes.sticky_digests(p, it, b).collect()}
     assert got == sticky and len(sticky) > 20
+
+
+def test_neighbours_across_days_and_gaps(spark):
+    """Previous and next poll per watch and scope, with empty days between and a null scope."""
+    times = [dt.datetime(2026, 3, d, h) for d, h in [(1, 8), (1, 9), (4, 7), (9, 23), (10, 0), (10, 1)]]
+    rows = [(1, t, None) for t in times] + [(2, t, dt.date(2026, 4, 1)) for t in times[:3]]
+    df = spark.createDataFrame(rows, "watch_id bigint, poll_ts timestamp_ntz, scope date")
+    got = {(r["watch_id"], r["poll_ts"]): (r["prev_ts"], r["next_ts"])
+           for r in changes.neighbours(df, ["watch_id", "scope"]).collect()}
+    for w, ts in ((1, times), (2, times[:3])):
+        for i, t in enumerate(ts):
+            want = (ts[i - 1] if i else None, ts[i + 1] if i + 1 < len(ts) else None)
+            assert got[(w, t)] == want
