@@ -196,3 +196,24 @@ def test_variation_options_default_not_selectable(spark):
     c = classify_captures(captures(spark, [(400, "stock_variation", 1, 200, body)]))
     got = [(r["size"], r["selectable"]) for r in feeds.variation_options(c).orderBy("val_pos").collect()]
     assert got == [("M", False), ("L", True)]
+
+
+def test_due_requests(spark, tmp_path):
+    """Slot dates still ahead × polled courses, product × variation site, other active watches."""
+    from snapwatch import jobs
+    root = tmp_path / "tables"
+    ws = [watch(1, "slots", owner_id=5), watch(2, "stock", target_date=None,
+                                                url="https://shop.example/p/prod42.html?dwvar_prod42_color=0007"),
+          watch(3, "stock", target_date=None, url="https://shop.example/p/prod43.html"),
+          watch(4, "board", target_date=dt.date(2026, 3, 9)), watch(5, "title", target_date=dt.date(2026, 3, 6))]
+    watches(spark, *ws).write.parquet(str(root / "watches.parquet"))
+    spark.createDataFrame([(c, f"C{c}") for c in (1, 2, 3, 4)], schemas.COURSES).write.parquet(
+        str(root / "courses.parquet"))
+    spark.createDataFrame([(5, "ememdt", "20260305,20260310,bad")], schemas.PARAMS).write.parquet(
+        str(root / "params.parquet"))
+    got = sorted((r["watch_id"], r["kind"], r["request_date"], r["target"])
+                 for r in jobs.due_requests_job(spark, str(root), as_of=dt.date(2026, 3, 6)).collect())
+    d10 = dt.date(2026, 3, 10)
+    assert got == [(1, "slots", d10, "1"), (1, "slots", d10, "2"), (1, "slots", d10, "3"),
+                   (2, "stock", None, "site-1"), (2, "stock", None, "site-2"),
+                   (4, "board", dt.date(2026, 3, 9), "board")]
