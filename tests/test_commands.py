@@ -68,3 +68,12 @@ def test_block_windows_equal_one_window(spark, folder, monkeypatch):
     whole = replies()
     monkeypatch.setattr(cmd, "ID_BLOCK", 3)
     assert replies() == whole
+
+
+def test_watch_dates(spark):
+    # Made-up slot-date lists: an empty first element disables the whole list.
+    params = spark.createDataFrame([(1, "ememdt", "20260306,20260307,2026-03-08,20260309"),
+                                    (2, "ememdt", ",20260310"), (3, "megat", "Alpha")],
+                                   "owner_id bigint, key string, value string")
+    got = sorted((r["owner_id"], r["watch_date"]) for r in cmd.watch_dates(params, dt.date(2026, 3, 6)).collect())
+    assert got == [(1, dt.date(2026, 3, 7)), (1, dt.date(2026, 3, 9))]
