@@ -30,7 +30,7 @@ def weekday_label(weekday: Column) -> Column:
 
 def hhmm_to_clock(t: Column) -> Column:
     """'HHmm' to 'HH:mm' by position; '2510' stays a label '25:10', never a time."""
-    return F.concat(F.substring(t, 1, 2), F.lit(":"), F.substring(t, 3, 1 << 20))
+    return F.concat(F.substring(t, 1, 2), F.lit(":"), F.substr(t, F.lit(3)))
 
 
 # White space skipped before a typed number, as JavaScript's parseInt skips it:

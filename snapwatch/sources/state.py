@@ -9,22 +9,17 @@ its own partition and a rerun adds no alert.
 
 from __future__ import annotations
 
+import atexit
 import contextlib
-import os
 import tempfile
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapwatch import schemas
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path if "://" not in path else None
-
-
 def _versions(spark: SparkSession, path: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -129,24 +124,40 @@ def read_outbox(spark: SparkSession, path: str, batch_id: int | None = None) ->
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for job output under the session's shared checkpoint folder.
+    """Path of a fresh folder under the session's shared checkpoint folder.
 
-    The cluster names the shared folder in ``spark.checkpoint.dir``; when it is
-    unset (local runs and tests) a new folder is made and registered.
+    The cluster names the shared folder in ``spark.checkpoint.dir``.  Where it is
+    unset, a local session gets a temporary folder; a session on several machines
+    is refused, since its executors could not see one another's files.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="snapwatch-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    local = _local(root)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
-    import uuid
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="snapwatch-"))
+        root = sc.getCheckpointDir()
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def _remove(spark: SparkSession, paths: list[str]) -> None:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+
+
+@atexit.register
+def _remove_staged() -> None:
+    """Remove the folders that batch jobs of this process staged, while its session still runs."""
+    spark = SparkSession.getActiveSession() if _staged else None
+    if spark is not None:
+        with contextlib.suppress(Exception):
+            _remove(spark, _staged)
+
+
+_staged: list[str] = []
 _scratch = threading.local()
 
 
@@ -165,11 +176,7 @@ def scratch(spark: SparkSession):
         yield
     finally:
         _scratch.paths = outer
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for path in made:
-            p = jvm.org.apache.hadoop.fs.Path(path)
-            p.getFileSystem(conf).delete(p, True)
+        _remove(spark, made)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -178,12 +185,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     Used where one derived frame feeds several branches of a plan (the poll
     history feeds windows, anti joins and the sticky walk): the work, HTML
     parsing included, runs once, and the lineage is cut so a lost executor
-    re-reads the written files instead of recomputing from the raw captures.
+    re-reads the written files instead of recomputing from the raw captures.  The
+    folder goes when the surrounding :func:`scratch` block or the process ends.
     """
     path = work_dir(df.sparkSession, name)
     made = getattr(_scratch, "paths", None)
-    if made is not None:
-        made.append(path)
+    (_staged if made is None else made).append(path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
