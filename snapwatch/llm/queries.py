@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwatch.llm import language, licences, packing, personal, topk, urls
+from snapwatch.llm import language, licences, packing, personal, similar_documents as documents, topk, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -70,3 +70,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allowed and blocked pages by their URLs."""
     return urls.judge_urls(_table(spark, root, "pages"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the smallest id among those it is linked with by near-equal text."""
+    return documents.link_documents(_table(spark, root, "documents"))
