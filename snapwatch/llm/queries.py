@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwatch.llm import language, licences, packing, personal, similar_documents as documents, topk, urls
+from snapwatch.llm import language, leaks, licences, packing, personal, similar_documents as documents, similar_lines as lines, topk, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,3 +75,13 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the smallest id among those it is linked with by near-equal text."""
     return documents.link_documents(_table(spark, root, "documents"))
+
+
+def similar_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line that nearly repeats an earlier one, by document and line number."""
+    return lines.repeated_lines(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of benchmark items in documents."""
+    return leaks.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
