@@ -13,7 +13,8 @@ class and count once.  From there:
    R-tree.  The shingles are dealt to 64 groups, and a class is the point of its
    counts per group.  Two sets have at most the sum of the smaller counts in
    common.  The same sum with the upper corner of a box bounds all sets inside,
-   so whole boxes are passed over.  Pairs within the bound are verified.
+   so whole boxes are passed over.  Each group has four parts, whose counts bound
+   the pairs that are left more closely.  Pairs within both bounds are verified.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from snapwatch.llm.hashing import as_bytes, mix, shingles, words
 from snapwatch.llm.links import components
 from snapwatch.sources.state import stage
 
-#: Most hashes a class is filed under, groups of shingles, and members of one tree.
-FILED, GROUPS, BLOCK = 24, 64, 2000
+#: Most hashes a class is filed under, groups of shingles and their parts, and members of one tree.
+FILED, GROUPS, PARTS, BLOCK = 24, 64, 4, 2000
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -92,7 +93,7 @@ def _features(docs: DataFrame, key: str, text: str) -> DataFrame:
             s = shingle_set(body)
             if len(s):
                 prints = [int(x.sum(dtype=np.uint64).view(np.int64)) for x in (mix(s), mix(~s))]
-                counts = np.bincount((mix(s) >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<i4")
+                counts = np.bincount((mix(s) >> np.uint64(56)).astype(np.int64), minlength=GROUPS * PARTS).astype("<i4")
                 yield doc, len(s), *prints, s[:min(FILED, len(s) // 5 + 1)].view(np.int64), counts.tobytes()
             else:
                 yield doc, 0, 0, 0, [], b""
@@ -158,14 +159,18 @@ def _tree_pairs(rows: DataFrame) -> DataFrame:
         left, right = (np.arange(len(ids)),) * 2 if same[0] else (np.flatnonzero(first), np.flatnonzero(~first))
         if not len(left) or not len(right):
             return []
-        tree = CountTree(points[right], sizes[right])
+        groups = points.reshape(len(ids), GROUPS, PARTS).sum(2)
+        tree = CountTree(groups[right], sizes[right])
         out = set()
         for i in range(0, len(left), 256):
             part = left[i:i + 256]
-            asked, found = tree.search(points[part], sizes[part])
+            asked, found = tree.search(groups[part], sizes[part])
             a, b = part[asked], right[found]
-            apart = comps[a] != comps[b]
-            out.update(zip(np.minimum(ids[a], ids[b])[apart].tolist(), np.maximum(ids[a], ids[b])[apart].tolist(), strict=True))
+            a, b = a[comps[a] != comps[b]], b[comps[a] != comps[b]]
+            near = np.concatenate([similar(np.minimum(points[a[k:k + 8192]], points[b[k:k + 8192]]).sum(1), sizes[a[k:k + 8192]], sizes[b[k:k + 8192]])
+                                    for k in range(0, len(a), 8192)] or [np.zeros(0, bool)])
+            a, b = ids[a[near]], ids[b[near]]
+            out.update(zip(np.minimum(a, b).tolist(), np.maximum(a, b).tolist(), strict=True))
         return sorted(out)
 
     def run(batches):
