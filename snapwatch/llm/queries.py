@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwatch.llm import language, leaks, licences, packing, personal, similar_documents as documents, similar_lines as lines, topk, urls
+from snapwatch.llm import language, leaks, licences, packing, passages, personal, similar_documents as documents, similar_lines as lines, topk, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +85,8 @@ def similar_lines(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Passages of benchmark items in documents."""
     return leaks.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats earlier text, with a digest of what is left."""
+    return passages.remove_repeats(_table(spark, root, "documents")).drop("kept")
