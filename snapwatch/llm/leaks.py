@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwatch.llm.arrow import map_rows
-from snapwatch.llm.hashing import as_bytes, mix, shingles, words
+from snapwatch.llm.hashing import as_bytes, distinct, mix, shingles, words
 
 WIDTH, RADIUS, BLOCKS = 5, 23, 8
 BITS = np.array([bin(x).count("1") for x in range(256)])
@@ -46,7 +46,7 @@ class Items:
     def __init__(self, items: list[tuple[int, str]]):
         found = [(i, words(as_bytes(text))[0]) for i, text in items]
         found = [(i, h) for i, h in found if len(h)]
-        sets = [np.unique(shingles(h, WIDTH)) for _, h in found]
+        sets = [distinct(shingles(h, WIDTH)) for _, h in found]
         self.known, holders = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
         self.shares = 1.0 / holders
         self.ids = [i for i, _ in found]
@@ -57,7 +57,7 @@ class Items:
             own = [k for k, (_, h) in enumerate(found) if len(h) == length]
             marks = np.stack([prints[k] for k in own])
             near = BITS[np.arange(256)[:, None, None] ^ marks[None]] <= RADIUS // BLOCKS
-            self.by_length[length] = np.array(own), marks, [[np.flatnonzero(near[v, :, b]) for v in range(256)] for b in range(BLOCKS)]
+            self.by_length[length] = np.array(own), marks, near.transpose(2, 0, 1).copy()
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
@@ -68,7 +68,7 @@ class Items:
         return np.where(self.known[at] == hashes, self.shares[at], 1.0)
 
     def similarity(self, item: int, window: np.ndarray) -> float:
-        window = np.unique(window)
+        window = distinct(window)
         common = self.weights(np.intersect1d(self.sets[item], window, assume_unique=True)).sum()
         return float(common / (self.weights(self.sets[item]).sum() + self.weights(window).sum() - common))
 
@@ -92,13 +92,15 @@ class Items:
                 wide = min(max(1, length - WIDTH + 1), len(own))
                 starts = np.flatnonzero(held[wide:] > held[:-wide])
                 prints = fingerprints(total[starts + wide] - total[starts])
-                for k in range(len(starts)):
-                    near = np.unique(np.concatenate([tables[b][v] for b, v in enumerate(prints[k].tolist())]))
-                    for i in near[BITS[marks[near] ^ prints[k]].sum(1) <= RADIUS]:
-                        item, at = int(items[i]), int(starts[k])
-                        score = self.similarity(item, own[at:at + wide])
-                        if score >= least:
-                            found.setdefault(item, {})[low + at] = score, min(length, len(hashes))
+                near = tables[0][prints[:, 0]]
+                for block in range(1, BLOCKS):
+                    near |= tables[block][prints[:, block]]
+                at, which = near.nonzero()
+                close = BITS[marks[which] ^ prints[at]].sum(1) <= RADIUS
+                for start, item in zip(starts[at[close]].tolist(), items[which[close]].tolist(), strict=True):
+                    score = self.similarity(item, own[start:start + wide])
+                    if score >= least:
+                        found.setdefault(item, {})[low + start] = score, min(length, len(hashes))
         for item, places in found.items():
             best, last = None, None
             for at in [*sorted(places), None]:
