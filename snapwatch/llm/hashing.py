@@ -20,12 +20,8 @@ SHINGLE_BASE = np.uint64(0xD6E8FEB86659FD93)
 #: Bytes hashed at once, unless one word is longer.
 BLOCK = 1 << 19
 
-#: White space: space, tab, line feed, vertical tab, form feed, carriage return.
-WHITE = np.zeros(256, bool)
-WHITE[[32, 9, 10, 11, 12, 13]] = True
-
-LOWER = np.arange(256, dtype=np.uint64)
-LOWER[65:91] += np.uint64(32)
+#: Turns A-Z into a-z and white space (space, tab, line feed, vertical tab, form feed, carriage return) into spaces.
+FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz     ")
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -54,8 +50,9 @@ def as_bytes(text: str | None) -> np.ndarray:
 
 def words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, starts and ends (bytes) of the words between white space, with A-Z lower-cased."""
+    data = np.frombuffer(data.tobytes().translate(FOLD), np.uint8)
     gap = np.ones(len(data) + 2, bool)
-    gap[1:-1] = WHITE[data]
+    np.equal(data, 32, out=gap[1:-1])
     edges = np.flatnonzero(gap[1:] != gap[:-1])
     starts, ends = edges[::2], edges[1::2]
     out = np.empty(len(starts), np.uint64)
@@ -64,13 +61,21 @@ def words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + BLOCK, "right")))
         low, high = int(starts[i]), int(ends[j - 1])
         total = np.zeros(high - low + 1, np.uint64)
-        np.cumsum((LOWER[data[low:high]] + np.uint64(1)) * powers(BASE, high - low), out=total[1:])
+        np.cumsum(data[low:high] * powers(BASE, high - low), out=total[1:])
         a, b = starts[i:j] - low, ends[i:j] - low
         out[i:j] = mix((total[b] - total[a]) * powers(INVERSE, high - low)[a])
         i = j
     return out, starts, ends
 
 
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The distinct hashes in ascending order."""
+    hashes = np.sort(hashes)
+    new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    return hashes[new]
+
+
 def shingles(hashes: np.ndarray, size: int = 5) -> np.ndarray:
     """Hashes of all runs of ``size`` words in order; fewer words make one run, none make none."""
     n = len(hashes)

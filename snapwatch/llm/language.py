@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwatch.llm.arrow import map_rows
-from snapwatch.llm.hashing import LOWER, as_bytes
+from snapwatch.llm.hashing import FOLD, as_bytes
 from snapwatch.sources.state import stage
 
 BINS = 1 << 15
@@ -31,9 +31,9 @@ WITNESS = 1 / 3
 
 def trigrams(text: str | None):
     """Bins of the byte trigrams of a text with A-Z lower-cased, block by block."""
-    data = as_bytes(text)
+    data = np.frombuffer(as_bytes(text).tobytes().translate(FOLD), np.uint8)
     for i in range(0, len(data) - 2, BLOCK):
-        x = LOWER[data[i:i + BLOCK + 2]].astype(np.uint32)
+        x = data[i:i + BLOCK + 2].astype(np.uint32)
         yield (((x[:-2] << 16 | x[1:-1] << 8 | x[2:]) * np.uint32(2654435761)) >> np.uint32(17)).astype(np.int64)
 
 

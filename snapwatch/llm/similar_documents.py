@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwatch.llm.arrow import map_rows
-from snapwatch.llm.hashing import as_bytes, mix, shingles, words
+from snapwatch.llm.hashing import as_bytes, distinct, mix, shingles, words
 from snapwatch.llm.links import components
 from snapwatch.sources.state import stage
 
@@ -35,7 +35,7 @@ FILED, GROUPS, PARTS, BLOCK = 24, 64, 4, 2000
 
 def shingle_set(text: str | None) -> np.ndarray:
     """The distinct shingle hashes of a text in ascending order."""
-    return np.unique(shingles(words(as_bytes(text))[0]))
+    return distinct(shingles(words(as_bytes(text))[0]))
 
 
 def similar(common, n, m):

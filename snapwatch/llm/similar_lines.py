@@ -19,30 +19,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapwatch.llm.arrow import map_rows
-from snapwatch.llm.hashing import as_bytes, mix, shingles, words
+from snapwatch.llm.hashing import as_bytes, distinct, mix, shingles, words
 from snapwatch.sources.state import stage
 
 BINS = 1 << 16
 
 
 def line_shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Line numbers and distinct shingle hashes of a text, in order of both; blank lines have none."""
+    """Line numbers and shingle hashes of a text, line by line; blank lines have none."""
     data = as_bytes(text)
     hashes, starts, _ = words(data)
     line = np.searchsorted(np.flatnonzero(data == 10), starts)
     whole = line[4:] == line[:-4]
-    lines, out = [line[:-4][whole]], [shingles(hashes)[whole] if len(hashes) > 4 else hashes[:0]]
+    lines, out = line[:-4][whole], shingles(hashes)[whole] if len(hashes) > 4 else hashes[:0]
     firsts = np.flatnonzero(np.diff(line, prepend=-1))
     sizes = np.diff(firsts, append=len(line))
-    for i, n in zip(firsts[sizes < 5].tolist(), sizes[sizes < 5].tolist(), strict=True):
-        lines.append(line[i:i + 1])
-        out.append(shingles(hashes[i:i + n]))
-    lines, out = np.concatenate(lines), np.concatenate(out)
-    order = np.lexsort((out, lines))
-    lines, out = lines[order], out[order]
-    new = np.ones(len(out), bool)
-    new[1:] = (out[1:] != out[:-1]) | (lines[1:] != lines[:-1])
-    return lines[new], out[new]
+    if len(short := firsts[sizes < 5]):
+        more = [shingles(hashes[i:i + n])[0] for i, n in zip(short.tolist(), sizes[sizes < 5].tolist(), strict=True)]
+        lines, out = np.concatenate([lines, line[short]]), np.concatenate([out, np.array(more, np.uint64)])
+        order = lines.argsort(kind="stable")
+        lines, out = lines[order], out[order]
+    return lines, out
 
 
 def _bin(hashes: np.ndarray) -> np.ndarray:
@@ -50,12 +47,13 @@ def _bin(hashes: np.ndarray) -> np.ndarray:
 
 
 def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
-    """How many lines hold a shingle of each of the 65,536 bins, over all documents."""
+    """How often the shingles of each of the 65,536 bins occur in lines, over all documents."""
     def count(batches):
         total = np.zeros(BINS, np.int64)
         for batch in batches:
-            for body in batch.column(0):
-                total += np.bincount(_bin(line_shingles(body.as_py())[1]), minlength=BINS)
+            for i in range(0, batch.num_rows, 200):
+                bins = [_bin(line_shingles(x.as_py())[1]) for x in batch.column(0)[i:i + 200]]
+                total += np.bincount(np.concatenate(bins), minlength=BINS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"bin": used, "n": total[used]})
 
@@ -66,33 +64,55 @@ def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def _filed(docs: DataFrame, key: str, text: str, common: np.ndarray) -> DataFrame:
-    """(hash, doc_id, line, n, at): each line under its first shingles; ``at`` is -1 for a copy seen in the same task."""
-    def make():
-        seen: dict[bytes, tuple[int, int]] = {}
+    """(hash, doc_id, line, n, at, print): each line under its first shingles.
 
-        def file(doc, body):
-            lines, hashes = line_shingles(body)
-            order = np.lexsort((hashes, common[_bin(hashes)], lines))
-            hashes = hashes[order]
-            firsts = np.flatnonzero(np.diff(lines, prepend=-1))
-            for i, n in zip(firsts.tolist(), np.diff(firsts, append=len(lines)).tolist(), strict=True):
-                own = hashes[i:i + n]
-                place = doc, int(lines[i])
-                mark = np.array([own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)]).tobytes()
-                held = seen.setdefault(mark, place)
-                if held < place:
-                    yield place[0], *place, n, -1
-                    continue
-                if held > place:
-                    yield held[0], *held, n, -1
-                    seen[mark] = place
-                for at, h in enumerate(own[:n // 5 + 1].view(np.int64).tolist()):
-                    yield h, *place, n, at
-
-        return file
-
-    return map_rows(docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text), make,
-                    "hash long, doc_id long, line int, n int, at int")
+    ``print`` stands for the whole set and comes with the first shingle alone.  A
+    copy of a line that the same task has seen earlier has one row with ``at`` -1.
+    """
+    rank = np.argsort(np.argsort(common, kind="stable")).astype(np.uint64) << np.uint64(48)
+    names = ["hash", "doc_id", "line", "n", "at", "print"]
+
+    def run(batches):
+        seen: dict[int, tuple[int, int]] = {}
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                parts = [file(doc.as_py(), body.as_py(), seen) for doc, body in zip(batch.column(0)[i:i + 500], batch.column(1)[i:i + 500], strict=True)]
+                if parts := [p for p in parts if p is not None]:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], names=names)
+
+    def file(doc, body, seen):
+        lines, hashes = line_shingles(body)
+        if not len(lines):
+            return None
+        # The rank of its bin and then 48 bits of its hash put a shingle in order.
+        order = np.lexsort((rank[_bin(hashes)] | hashes >> np.uint64(16), lines))
+        hashes = hashes[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (lines[1:] != lines[:-1])
+        lines, hashes = lines[new], hashes[new]
+        firsts = np.flatnonzero(np.diff(lines, prepend=-1))
+        sizes = np.diff(firsts, append=len(lines))
+        prints = np.add.reduceat(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), firsts).view(np.int64)
+        n = np.repeat(sizes, sizes)
+        at = np.arange(len(lines)) - np.repeat(firsts, sizes)
+        keep = at < n // 5 + 1
+        copies = []
+        for k, (mark, line) in enumerate(zip(prints.tolist(), lines[firsts].tolist(), strict=True)):
+            held = seen.setdefault(mark, (doc, line))
+            if held < (doc, line):
+                keep[firsts[k]:firsts[k] + sizes[k]] = False
+                copies.append((doc, line))
+            elif held > (doc, line):
+                copies.append(held)
+                seen[mark] = doc, line
+        own = np.where(at == 0, np.repeat(prints, sizes), 0)
+        gone = np.array(copies, np.int64).reshape(-1, 2)
+        none = np.zeros(len(gone), np.int64)
+        rows = [hashes.view(np.int64), np.full(len(lines), doc), lines, n, at, own]
+        return [np.concatenate([a[keep], b]) for a, b in zip(rows, [gone[:, 0], gone[:, 0], gone[:, 1], none, none - 1, none], strict=True)]
+
+    return docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text).mapInArrow(
+        run, "hash long, doc_id long, line long, n long, at long, print long")
 
 
 def _allowed(n: Column, at: Column, m: Column, on: Column) -> Column:
@@ -118,9 +138,19 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Null texts and ids have no lines, and rows that repeat an id need equal texts.
     """
     filed = _filed(docs, key, text, shingle_counts(docs, text))
-    shared = filed.where("at >= 0").groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
-    kept = stage(filed.join(shared, "hash", "left").where("at < 0 or holders > 1"), "filed_lines")
-    copies, shared = kept.where("at < 0").select("doc_id", "line"), kept.where("at >= 0")
+    holders = filed.where("at >= 0").groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
+    kept = stage(filed.join(holders, "hash", "left").where("at < 0 or holders > 1").drop("holders"), "filed_lines")
+    copies = kept.where("at < 0").select("doc_id", "line")
+
+    # Equal lines share all shingles, so the first of each is among those kept.
+    place = F.struct("doc_id", "line")
+    marked = kept.where("at = 0").select("doc_id", "line", "print")
+    firsts = marked.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    equal = stage(marked.join(firsts, "print").where(place > F.col("first")).select("doc_id", "line"), "equal_lines")
+    copies = copies.union(equal)
+    shared = kept.where("at >= 0").join(equal, ["doc_id", "line"], "left_anti")
+    holders = shared.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = stage(shared.join(holders, "hash").drop("print", "holders"), "shared_shingles")
 
     # Most repeats resemble the earliest line they meet.
     later = (F.col("first.doc_id") < F.col("doc_id")) | ((F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.line") < F.col("line")))
@@ -138,12 +168,11 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             lines, hashes = line_shingles(body)
             for line in chosen:
                 a, b = np.searchsorted(lines, [line, line + 1])
-                yield doc, line, hashes[a:b].view(np.int64)
+                yield doc, line, distinct(hashes[a:b]).view(np.int64)
 
         return split
 
-    sets = stage(map_rows(bodies.select("id", "body", "lines"), make, "doc_id long, line int, hashes array<long>")
-                 .dropDuplicates(["doc_id", "line"]), "line_sets")
+    sets = stage(map_rows(bodies.select("id", "body", "lines"), make, "doc_id long, line long, hashes array<long>"), "line_sets")
     found = stage(_verify(pairs, sets), "repeated_lines")
 
     # The others are compared with every earlier line they may resemble.
@@ -159,7 +188,7 @@ def drop_lines(docs: DataFrame, repeated: DataFrame, key: str = "doc_id", text:
     """``docs`` without the repeated lines.  A document that loses every line with words goes; others keep all columns."""
     gone = repeated.groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set("line").alias("gone_lines"))
     joined = docs.join(gone, docs[key] == F.col("gone_id"), "left")
-    left = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("gone_lines", i)), "\n")
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("gone_lines", i.cast("long"))), "\n")
     kept = F.when(F.col("gone_id").isNull(), F.col(text)).otherwise(left)
     return (joined.withColumn(text, kept).where(F.col("gone_id").isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]"))
             .select(*docs.columns))
