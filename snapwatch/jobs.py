@@ -307,15 +307,17 @@ def alert_run(spark: SparkSession, captures: DataFrame, watches: DataFrame, cour
               baselines: DataFrame, state_path: str, outbox_path: str, batch_id: int) -> DataFrame:
     """One incremental run of every watcher over newly landed ``captures``.
 
-    The saved state is the newest complete version under ``state_path``, or
-    ``baselines`` before the first run.  The run lands its alerts as outbox
-    batch ``batch_id`` first and publishes the next state version second, so a
-    crash in between repeats the batch (rewritten in place) and never loses it.
+    Batch ids grow from run to run, and each run's state is the version of its batch
+    id.  A run starts from the newest complete version of an earlier batch, or from
+    ``baselines`` before the first.  It lands its alerts as outbox batch ``batch_id``
+    first and publishes the next state second.  Running a batch again, whether it
+    had ended or not, therefore gives the same alerts and the same state.
     """
-    saved = read_state(spark, state_path) if latest_version(spark, state_path) is not None else baselines
+    last = latest_version(spark, state_path, before=batch_id)
+    saved = baselines if last is None else read_state(spark, state_path, version=last)
     outbox, state = alerts.run_watchers(captures, watches, courses, saved)
     write_outbox(outbox, outbox_path, batch_id)
-    write_state(state, state_path)
+    state.write.mode("overwrite").parquet(f"{state_path}/v={batch_id}")
     return read_outbox(spark, outbox_path, batch_id)
 
 

@@ -35,8 +35,9 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    v = _versions(spark, path)
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Newest complete version at ``path``, of those below ``before`` where that is given."""
+    v = [x for x in _versions(spark, path) if before is None or x < before]
     return v[-1] if v else None
 
 
