@@ -27,3 +27,23 @@ def test_repeats_against_a_dictionary_of_strings(spark):
         want[i] = len(data), int(gone.sum()), int((np.diff(gone.astype(int), prepend=0) == 1).sum()), hashlib.sha256(kept).hexdigest()
     assert got == want
     assert passages.remove_repeats(docs.where("false")).count() == 0
+
+
+def test_repeated_rows_count_once_and_texts_without_id_stay(spark):
+    text = "".join(np.random.default_rng(4).choice(list("abcdefgh "), 500))
+    other = text[:250] + "#" + text[250:]
+    docs = spark.createDataFrame([(5, text), (5, text), (7, other), (7, other), (None, text)], "doc_id long, text string").repartition(3)
+    got = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in passages.remove_repeats(docs).collect())
+    assert got == [(0, 500, 0), (5, 500, 0), (5, 500, 0), (7, 501, 500), (7, 501, 500)]
+
+
+def test_suffixes_are_sorted_inside_their_groups():
+    rng = np.random.default_rng(5)
+    data = rng.integers(0, 2, 4000).astype(np.uint8)
+    starts, sizes = rng.integers(0, 3900, 300), rng.integers(0, 100, 300)
+    edges = np.array([0, 1, 3, 10, 200, 300])
+    first, last = np.repeat(edges[:-1], np.diff(edges)), np.repeat(edges[1:], np.diff(edges))
+    order = passages.Suffixes(data, starts, sizes).sort(first, last)
+    suffix = [data[a:a + n].tobytes() for a, n in zip(starts, sizes, strict=True)]
+    for low, high in zip(edges[:-1], edges[1:], strict=True):
+        assert order[low:high].tolist() == sorted(range(low, high), key=suffix.__getitem__)
