@@ -15,31 +15,55 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwatch.llm.arrow import map_rows
-from snapwatch.llm.hashing import as_bytes, distinct, mix, shingles, words
+from snapwatch.llm.hashing import distinct, mix, shingles, words
 from snapwatch.sources.state import stage
 
 BINS = 1 << 16
 
+#: Bytes of text whose lines are handled at once, unless one text is longer.
+BLOCK = 4 << 20
 
-def line_shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Line numbers and shingle hashes of a text, line by line; blank lines have none."""
-    data = as_bytes(text)
+
+def line_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, line, hash) of the shingles of some texts, line by line but for short lines, which come last.
+
+    Lines and texts count from 0.  Blank lines have none.
+    """
+    parts = [(x or "").encode("utf-8", "surrogatepass") for x in texts]
+    data = np.frombuffer(b"\n".join(parts), np.uint8)
     hashes, starts, _ = words(data)
-    line = np.searchsorted(np.flatnonzero(data == 10), starts)
-    whole = line[4:] == line[:-4]
-    lines, out = line[:-4][whole], shingles(hashes)[whole] if len(hashes) > 4 else hashes[:0]
+    feeds = np.flatnonzero(data == 10)
+    line = np.searchsorted(feeds, starts)
+    whole = np.flatnonzero(line[4:] == line[:-4])
+    lines, out = [line[whole]], [shingles(hashes)[whole] if len(hashes) > 4 else hashes[:0]]
     firsts = np.flatnonzero(np.diff(line, prepend=-1))
     sizes = np.diff(firsts, append=len(line))
-    if len(short := firsts[sizes < 5]):
-        more = [shingles(hashes[i:i + n])[0] for i, n in zip(short.tolist(), sizes[sizes < 5].tolist(), strict=True)]
-        lines, out = np.concatenate([lines, line[short]]), np.concatenate([out, np.array(more, np.uint64)])
-        order = lines.argsort(kind="stable")
-        lines, out = lines[order], out[order]
-    return lines, out
+    for n in range(1, 5):
+        short = firsts[sizes == n]
+        lines.append(line[short])
+        out.append(shingles(hashes[short[:, None] + np.arange(n)].T, n)[0] if len(short) else hashes[:0])
+    line = np.concatenate(lines)
+    begins = np.searchsorted(feeds, np.cumsum([0, *[len(x) + 1 for x in parts[:-1]]]))
+    owner = np.searchsorted(begins, line, "right") - 1
+    return owner, line - begins[owner], np.concatenate(out)
+
+
+def _blocks(batches):
+    """Columns of the incoming rows as lists, with about ``BLOCK`` characters of text (the last column) each."""
+    rows, size = [], 0
+    for batch in batches:
+        for row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            rows.append(row)
+            size += len(row[-1] or "")
+            if size >= BLOCK:
+                yield list(zip(*rows, strict=True))
+                rows, size = [], 0
+    if rows:
+        yield list(zip(*rows, strict=True))
 
 
 def _bin(hashes: np.ndarray) -> np.ndarray:
@@ -50,10 +74,8 @@ def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
     """How often the shingles of each of the 65,536 bins occur in lines, over all documents."""
     def count(batches):
         total = np.zeros(BINS, np.int64)
-        for batch in batches:
-            for i in range(0, batch.num_rows, 200):
-                bins = [_bin(line_shingles(x.as_py())[1]) for x in batch.column(0)[i:i + 200]]
-                total += np.bincount(np.concatenate(bins), minlength=BINS)
+        for texts, in _blocks(batches):
+            total += np.bincount(_bin(line_shingles(texts)[2]), minlength=BINS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"bin": used, "n": total[used]})
 
@@ -67,49 +89,40 @@ def _filed(docs: DataFrame, key: str, text: str, common: np.ndarray) -> DataFram
     """(hash, doc_id, line, n, at, print): each line under its first shingles.
 
     ``print`` stands for the whole set and comes with the first shingle alone.  A
-    copy of a line that the same task has seen earlier has one row with ``at`` -1.
+    copy of an earlier line in the same block of texts has one row with ``at`` -1.
     """
     rank = np.argsort(np.argsort(common, kind="stable")).astype(np.uint64) << np.uint64(48)
     names = ["hash", "doc_id", "line", "n", "at", "print"]
 
     def run(batches):
-        seen: dict[int, tuple[int, int]] = {}
-        for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                parts = [file(doc.as_py(), body.as_py(), seen) for doc, body in zip(batch.column(0)[i:i + 500], batch.column(1)[i:i + 500], strict=True)]
-                if parts := [p for p in parts if p is not None]:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)], names=names)
-
-    def file(doc, body, seen):
-        lines, hashes = line_shingles(body)
-        if not len(lines):
-            return None
+        for docs, texts in _blocks(batches):
+            owner, lines, hashes = line_shingles(texts)
+            if len(lines):
+                yield file(np.array(docs, np.int64)[owner], lines, owner << 40 | lines, hashes)
+
+    def file(docs, lines, places, hashes):
         # The rank of its bin and then 48 bits of its hash put a shingle in order.
-        order = np.lexsort((rank[_bin(hashes)] | hashes >> np.uint64(16), lines))
-        hashes = hashes[order]
+        order = np.lexsort((rank[_bin(hashes)] | hashes >> np.uint64(16), places))
+        docs, lines, places, hashes = docs[order], lines[order], places[order], hashes[order]
         new = np.ones(len(hashes), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (lines[1:] != lines[:-1])
-        lines, hashes = lines[new], hashes[new]
-        firsts = np.flatnonzero(np.diff(lines, prepend=-1))
-        sizes = np.diff(firsts, append=len(lines))
+        new[1:] = (hashes[1:] != hashes[:-1]) | (places[1:] != places[:-1])
+        docs, lines, places, hashes = docs[new], lines[new], places[new], hashes[new]
+        firsts = np.flatnonzero(np.diff(places, prepend=-1))
+        sizes = np.diff(firsts, append=len(places))
         prints = np.add.reduceat(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), firsts).view(np.int64)
-        n = np.repeat(sizes, sizes)
-        at = np.arange(len(lines)) - np.repeat(firsts, sizes)
-        keep = at < n // 5 + 1
-        copies = []
-        for k, (mark, line) in enumerate(zip(prints.tolist(), lines[firsts].tolist(), strict=True)):
-            held = seen.setdefault(mark, (doc, line))
-            if held < (doc, line):
-                keep[firsts[k]:firsts[k] + sizes[k]] = False
-                copies.append((doc, line))
-            elif held > (doc, line):
-                copies.append(held)
-                seen[mark] = doc, line
+        by_print = np.lexsort((lines[firsts], docs[firsts], prints))
+        one, two = by_print[:-1], by_print[1:]
+        again = two[(prints[one] == prints[two]) & ((docs[firsts[one]] != docs[firsts[two]]) | (lines[firsts[one]] != lines[firsts[two]]))]
+        copy = np.zeros(len(firsts), bool)
+        copy[again] = True
+        at = np.arange(len(places)) - np.repeat(firsts, sizes)
+        n = np.repeat(np.where(copy, 0, sizes), sizes)
+        keep = np.flatnonzero(at < n // 5 + 1)
+        at = np.where(n == 0, -1, at)
+        # Copies are spread by their print; their other columns say nothing.
+        hashes[firsts[copy]] = mix(prints[copy].view(np.uint64) + firsts[copy].astype(np.uint64))
         own = np.where(at == 0, np.repeat(prints, sizes), 0)
-        gone = np.array(copies, np.int64).reshape(-1, 2)
-        none = np.zeros(len(gone), np.int64)
-        rows = [hashes.view(np.int64), np.full(len(lines), doc), lines, n, at, own]
-        return [np.concatenate([a[keep], b]) for a, b in zip(rows, [gone[:, 0], gone[:, 0], gone[:, 1], none, none - 1, none], strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (hashes.view(np.int64), docs, lines, n, at, own)], names=names)
 
     return docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text).mapInArrow(
         run, "hash long, doc_id long, line long, n long, at long, print long")
@@ -138,19 +151,17 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Null texts and ids have no lines, and rows that repeat an id need equal texts.
     """
     filed = _filed(docs, key, text, shingle_counts(docs, text))
-    holders = filed.where("at >= 0").groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
-    kept = stage(filed.join(holders, "hash", "left").where("at < 0 or holders > 1").drop("holders"), "filed_lines")
-    copies = kept.where("at < 0").select("doc_id", "line")
-
-    # Equal lines share all shingles, so the first of each is among those kept.
-    place = F.struct("doc_id", "line")
-    marked = kept.where("at = 0").select("doc_id", "line", "print")
-    firsts = marked.groupBy("print").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    equal = stage(marked.join(firsts, "print").where(place > F.col("first")).select("doc_id", "line"), "equal_lines")
-    copies = copies.union(equal)
-    shared = kept.where("at >= 0").join(equal, ["doc_id", "line"], "left_anti")
+    # Equal lines share their first shingle and its print.
+    same = Window.partitionBy("hash")
+    before = F.lag(F.struct("print", "doc_id", "line", "at")).over(same.orderBy("at", "print", "doc_id", "line"))
+    again = (F.col("at") == 0) & (before["at"] == 0) & (before["print"] == F.col("print")) & (
+        (before["doc_id"] != F.col("doc_id")) | (before["line"] != F.col("line")))
+    kept = stage(filed.select("*", F.count("*").over(same).alias("holders"), F.coalesce(again, F.lit(False)).alias("again"))
+                 .where("at < 0 or holders > 1").select("hash", "doc_id", "line", "n", "at", "again"), "filed_lines")
+    copies = kept.where("at < 0 or again").select("doc_id", "line")
+    shared = kept.where("at >= 0").drop("again").join(kept.where("again").select("doc_id", "line"), ["doc_id", "line"], "left_anti")
     holders = shared.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = stage(shared.join(holders, "hash").drop("print", "holders"), "shared_shingles")
+    shared = stage(shared.join(holders, "hash").drop("holders"), "shared_shingles")
 
     # Most repeats resemble the earliest line they meet.
     later = (F.col("first.doc_id") < F.col("doc_id")) | ((F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.line") < F.col("line")))
@@ -165,7 +176,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def make():
         def split(doc, body, chosen):
-            lines, hashes = line_shingles(body)
+            _, lines, hashes = line_shingles([body])
+            order = lines.argsort(kind="stable")
+            lines, hashes = lines[order], hashes[order]
             for line in chosen:
                 a, b = np.searchsorted(lines, [line, line + 1])
                 yield doc, line, distinct(hashes[a:b]).view(np.int64)
