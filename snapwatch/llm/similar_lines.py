@@ -18,20 +18,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapwatch.llm.arrow import map_rows
-from snapwatch.llm.hashing import distinct, mix, shingles, words
+from snapwatch.llm.hashing import mix, shingles, words
 from snapwatch.sources.state import stage
 
 BINS = 1 << 16
 
 #: Bytes of text whose lines are handled at once, unless one text is longer.
-BLOCK = 4 << 20
+BLOCK = 1 << 20
 
 
 def line_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, line, hash) of the shingles of some texts, line by line but for short lines, which come last.
+    """(place, hash) of the shingles of some texts, and the place of each text's first line.
 
-    Lines and texts count from 0.  Blank lines have none.
+    Places number the lines of all texts from 0.  Shingles come line by line but for
+    those of short lines, which come last.  Blank lines have none.
     """
     parts = [(x or "").encode("utf-8", "surrogatepass") for x in texts]
     data = np.frombuffer(b"\n".join(parts), np.uint8)
@@ -46,10 +46,19 @@ def line_shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.n
         short = firsts[sizes == n]
         lines.append(line[short])
         out.append(shingles(hashes[short[:, None] + np.arange(n)].T, n)[0] if len(short) else hashes[:0])
-    line = np.concatenate(lines)
     begins = np.searchsorted(feeds, np.cumsum([0, *[len(x) + 1 for x in parts[:-1]]]))
-    owner = np.searchsorted(begins, line, "right") - 1
-    return owner, line - begins[owner], np.concatenate(out)
+    return np.concatenate(lines), np.concatenate(out), begins
+
+
+def _sets(places: np.ndarray, hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes by place, then key, without repeats in a line."""
+    order = np.argsort(keys)
+    # Numpy sorts short integers in linear time.
+    order = order[np.argsort(places[order].astype(np.min_scalar_type(places.max())), kind="stable")]
+    places, hashes = places[order], hashes[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (places[1:] != places[:-1])
+    return places[new], hashes[new]
 
 
 def _blocks(batches):
@@ -75,7 +84,7 @@ def shingle_counts(docs: DataFrame, text: str) -> np.ndarray:
     def count(batches):
         total = np.zeros(BINS, np.int64)
         for texts, in _blocks(batches):
-            total += np.bincount(_bin(line_shingles(texts)[2]), minlength=BINS)
+            total += np.bincount(_bin(line_shingles(texts)[1]), minlength=BINS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"bin": used, "n": total[used]})
 
@@ -95,43 +104,40 @@ def _filed(docs: DataFrame, key: str, text: str, common: np.ndarray) -> DataFram
     names = ["hash", "doc_id", "line", "n", "at", "print"]
 
     def run(batches):
-        for docs, texts in _blocks(batches):
-            owner, lines, hashes = line_shingles(texts)
-            if len(lines):
-                yield file(np.array(docs, np.int64)[owner], lines, owner << 40 | lines, hashes)
+        for ids, texts in _blocks(batches):
+            places, hashes, begins = line_shingles(texts)
+            if len(places):
+                yield file(np.array(ids, np.int64), begins, places, hashes)
 
-    def file(docs, lines, places, hashes):
+    def file(ids, begins, places, hashes):
         # The rank of its bin and then 48 bits of its hash put a shingle in order.
-        order = np.lexsort((rank[_bin(hashes)] | hashes >> np.uint64(16), places))
-        docs, lines, places, hashes = docs[order], lines[order], places[order], hashes[order]
-        new = np.ones(len(hashes), bool)
-        new[1:] = (hashes[1:] != hashes[:-1]) | (places[1:] != places[:-1])
-        docs, lines, places, hashes = docs[new], lines[new], places[new], hashes[new]
+        places, hashes = _sets(places, hashes, rank[_bin(hashes)] | hashes >> np.uint64(16))
         firsts = np.flatnonzero(np.diff(places, prepend=-1))
         sizes = np.diff(firsts, append=len(places))
+        owners = np.searchsorted(begins, places[firsts], "right") - 1
+        docs, lines = ids[owners], places[firsts] - begins[owners]
         prints = np.add.reduceat(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), firsts).view(np.int64)
-        by_print = np.lexsort((lines[firsts], docs[firsts], prints))
+        by_print = np.lexsort((lines, docs, prints))
         one, two = by_print[:-1], by_print[1:]
-        again = two[(prints[one] == prints[two]) & ((docs[firsts[one]] != docs[firsts[two]]) | (lines[firsts[one]] != lines[firsts[two]]))]
         copy = np.zeros(len(firsts), bool)
-        copy[again] = True
-        at = np.arange(len(places)) - np.repeat(firsts, sizes)
-        n = np.repeat(np.where(copy, 0, sizes), sizes)
-        keep = np.flatnonzero(at < n // 5 + 1)
-        at = np.where(n == 0, -1, at)
+        copy[two[(prints[one] == prints[two]) & ((docs[one] != docs[two]) | (lines[one] != lines[two]))]] = True
         # Copies are spread by their print; their other columns say nothing.
         hashes[firsts[copy]] = mix(prints[copy].view(np.uint64) + firsts[copy].astype(np.uint64))
-        own = np.where(at == 0, np.repeat(prints, sizes), 0)
-        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (hashes.view(np.int64), docs, lines, n, at, own)], names=names)
+        held = np.where(copy, 1, sizes // 5 + 1)
+        owner = np.repeat(np.arange(len(firsts)), held)
+        at = np.arange(len(owner)) - np.repeat(np.cumsum(held) - held, held)
+        out = (hashes[firsts[owner] + at].view(np.int64), docs[owner], lines[owner], sizes[owner],
+               np.where(copy[owner], -1, at), np.where(at == 0, prints[owner], 0))
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], names=names)
 
     return docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text).mapInArrow(
         run, "hash long, doc_id long, line long, n long, at long, print long")
 
 
-def _allowed(n: Column, at: Column, m: Column, on: Column) -> Column:
-    """Whether lines of ``n`` and ``m`` shingles that meet at positions ``at`` and ``on`` can be similar."""
-    most = F.least(at, on) + 1 + F.least(n - at, m - on) - 1
-    return (10 * F.least(n, m) >= 8 * F.greatest(n, m)) & (180 * most >= 80 * (n + m))
+def _allowed(one: Column, two: Column) -> Column:
+    """Whether two lines that meet in a shingle can be similar, by what both may share before and after it."""
+    most = F.least(one["before"], two["before"]) + 1 + F.least(one["after"], two["after"])
+    return 180 * most >= 80 * (one["n"] + two["n"])
 
 
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -142,6 +148,27 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * common >= 80 * (F.size("hashes") + F.size("set_b") - common)).select("doc_id", "line").distinct())
 
 
+def _line_sets(docs: DataFrame, lines: DataFrame, key: str, text: str) -> DataFrame:
+    """(doc_id, line, hashes): the shingles of the given lines, which all have words."""
+    def run(batches):
+        for ids, chosen, texts in _blocks(batches):
+            own, parts = [], []
+            for doc, numbers, body in zip(ids, chosen, texts, strict=True):
+                split = body.split("\n")
+                own += [(doc, k) for k in numbers]
+                parts += [split[k] for k in numbers]
+            places, hashes, _ = line_shingles(parts)
+            places, hashes = _sets(places, hashes, hashes)
+            ends = np.searchsorted(places, np.arange(len(own) + 1))
+            names, numbers = zip(*own, strict=True)
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(names, pa.int64()), "line": pa.array(numbers, pa.int64()), "hashes": pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(hashes.view(np.int64)))})
+
+    wanted = lines.groupBy(F.col("doc_id").alias("wanted_id")).agg(F.collect_set("line").alias("lines"))
+    bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body")).join(wanted, F.col("id") == F.col("wanted_id"))
+    return bodies.select("id", "lines", "body").mapInArrow(run, "doc_id long, line long, hashes array<long>")
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines with a similar earlier one: (doc_id, line), lines counted from 0.
 
@@ -150,50 +177,39 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     line of fewer than five words is one shingle.  Blank lines repeat nothing.
     Null texts and ids have no lines, and rows that repeat an id need equal texts.
     """
+    alike = Window.partitionBy("hash")
     filed = _filed(docs, key, text, shingle_counts(docs, text))
+    kept = stage(filed.withColumn("holders", F.count("*").over(alike)).where("at < 0 or holders > 1").drop("holders"), "filed_lines")
+
     # Equal lines share their first shingle and its print.
-    same = Window.partitionBy("hash")
-    before = F.lag(F.struct("print", "doc_id", "line", "at")).over(same.orderBy("at", "print", "doc_id", "line"))
-    again = (F.col("at") == 0) & (before["at"] == 0) & (before["print"] == F.col("print")) & (
-        (before["doc_id"] != F.col("doc_id")) | (before["line"] != F.col("line")))
-    kept = stage(filed.select("*", F.count("*").over(same).alias("holders"), F.coalesce(again, F.lit(False)).alias("again"))
-                 .where("at < 0 or holders > 1").select("hash", "doc_id", "line", "n", "at", "again"), "filed_lines")
-    copies = kept.where("at < 0 or again").select("doc_id", "line")
-    shared = kept.where("at >= 0").drop("again").join(kept.where("again").select("doc_id", "line"), ["doc_id", "line"], "left_anti")
-    holders = shared.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = stage(shared.join(holders, "hash").drop("holders"), "shared_shingles")
+    heads = kept.where("at = 0").select("print", "doc_id", "line")
+    earliest = heads.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    again = heads.join(earliest, "print").where(F.struct("doc_id", "line") != F.col("earliest")).select("doc_id", "line")
+    copies = stage(again.union(kept.where("at < 0").select("doc_id", "line")), "equal_lines")
+
+    # What two lines share before the place where they meet, both are filed under; what no other line is filed under doesn't count.
+    shared = (kept.where("at >= 0").join(copies, ["doc_id", "line"], "left_anti")
+              .withColumn("holders", F.count("*").over(alike)).where("holders > 1")
+              .withColumn("before", F.row_number().over(Window.partitionBy("doc_id", "line").orderBy("at")) - 1)
+              .select("hash", "doc_id", "line", "n", "before", (F.col("n") - F.col("at") - 1).alias("after")))
+    shared = stage(shared, "shared_shingles")
 
     # Most repeats resemble the earliest line they meet.
     later = (F.col("first.doc_id") < F.col("doc_id")) | ((F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.line") < F.col("line")))
-    first = shared.groupBy("hash").agg(F.min(F.struct("doc_id", "line", "n", "at")).alias("first"))
-    met = shared.join(first, "hash").where(later & _allowed(F.col("n"), F.col("at"), F.col("first.n"), F.col("first.at")))
+    first = shared.groupBy("hash").agg(F.min(F.struct("doc_id", "line", "n", "before", "after")).alias("first"))
+    met = shared.join(first, "hash").where(later & _allowed(F.struct("n", "before", "after"), F.col("first")))
     votes = met.groupBy("doc_id", "line", F.col("first.doc_id").alias("doc_b"), F.col("first.line").alias("line_b")).count()
     pairs = votes.groupBy("doc_id", "line").agg(F.max_by(F.struct("doc_b", "line_b"), F.struct("count", "doc_b", "line_b")).alias("b"))
     pairs = pairs.select("doc_id", "line", "b.*")
 
-    wanted = shared.groupBy("doc_id").agg(F.collect_set("line").alias("lines")).withColumnRenamed("doc_id", "wanted_id")
-    bodies = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("body")).join(wanted, F.col("id") == F.col("wanted_id"))
-
-    def make():
-        def split(doc, body, chosen):
-            _, lines, hashes = line_shingles([body])
-            order = lines.argsort(kind="stable")
-            lines, hashes = lines[order], hashes[order]
-            for line in chosen:
-                a, b = np.searchsorted(lines, [line, line + 1])
-                yield doc, line, distinct(hashes[a:b]).view(np.int64)
-
-        return split
-
-    sets = stage(map_rows(bodies.select("id", "body", "lines"), make, "doc_id long, line long, hashes array<long>"), "line_sets")
+    sets = stage(_line_sets(docs, shared, key, text), "line_sets")
     found = stage(_verify(pairs, sets), "repeated_lines")
 
     # The others are compared with every earlier line they may resemble.
     rest = shared.join(found, ["doc_id", "line"], "left_anti")
-    other = shared.select("hash", F.col("doc_id").alias("doc_b"), F.col("line").alias("line_b"), F.col("n").alias("m"), F.col("at").alias("on"))
-    earlier = (F.col("doc_b") < F.col("doc_id")) | ((F.col("doc_b") == F.col("doc_id")) & (F.col("line_b") < F.col("line")))
-    more = rest.join(other, "hash").where(earlier & _allowed(F.col("n"), F.col("at"), F.col("m"), F.col("on")))
-    more = _verify(more.select("doc_id", "line", "doc_b", "line_b").distinct(), sets)
+    other = shared.select("hash", F.struct("doc_id", "line", "n", "before", "after").alias("first"))
+    more = rest.join(other, "hash").where(later & _allowed(F.struct("n", "before", "after"), F.col("first")))
+    more = _verify(more.select("doc_id", "line", F.col("first.doc_id").alias("doc_b"), F.col("first.line").alias("line_b")).distinct(), sets)
     return copies.union(found).union(more).distinct()
 
 
