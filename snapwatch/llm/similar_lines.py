@@ -65,9 +65,9 @@ def _blocks(batches):
     """Columns of the incoming rows as lists, with about ``BLOCK`` characters of text (the last column) each."""
     rows, size = [], 0
     for batch in batches:
-        for row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-            rows.append(row)
-            size += len(row[-1] or "")
+        for i in range(batch.num_rows):
+            rows.append([c[i].as_py() for c in batch.columns])
+            size += len(rows[-1][-1] or "")
             if size >= BLOCK:
                 yield list(zip(*rows, strict=True))
                 rows, size = [], 0
