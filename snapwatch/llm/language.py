@@ -22,6 +22,9 @@ from snapwatch.sources.state import stage
 BINS = 1 << 15
 BLOCK = 1 << 18
 
+#: Trigrams times languages that are looked up at once.
+CELLS = 1 << 21
+
 #: Texts in none of the languages: every trigram is as likely as any other.
 UNKNOWN = "und"
 
@@ -39,14 +42,17 @@ def trigrams(text: str | None):
 
 def train(labelled: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id",
           sample: int = 5000) -> dict[str, np.ndarray]:
-    """Log probability of each trigram bin by language, from about ``sample`` labelled texts.
+    """Log probability of each trigram bin by language, from about ``sample`` labelled texts of each.
 
-    The texts are picked by a hash of their id.  Eight tasks add up their counts, so
-    only eight arrays per language reach the driver.
+    A language with no more than ``sample`` texts gives all of them, so every label is
+    in the model however rare it is.  The others' texts are picked by a hash of their
+    id.  Eight tasks add up their counts, so only eight arrays per language reach the
+    driver.
     """
-    known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    share = min(1.0, sample / max(1, known.count()))
-    picked = known.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < int(share * (1 << 20))).select(label, text)
+    known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(label).alias("lang"), F.col(text).alias("body"), F.pmod(F.xxhash64(key), F.lit(1 << 50)).alias("draw"))
+    shares = known.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
+    picked = known.join(F.broadcast(shares), "lang").where(F.col("draw") < F.col("share") * float(1 << 50)).select("lang", "body")
 
     def count(batches):
         import pyarrow as pa
@@ -57,8 +63,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", key: str
                 own = counts.setdefault(lang, np.zeros(BINS, np.int64))
                 for bins in trigrams(body):
                     own += np.bincount(bins, minlength=BINS)
-        if counts:
-            yield pa.RecordBatch.from_pydict({"lang": list(counts), "counts": [c.tobytes() for c in counts.values()]})
+        for lang, own in counts.items():
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "counts": [own.tobytes()]})
 
     total: dict[str, np.ndarray] = {}
     for row in picked.repartition(8).mapInArrow(count, "lang string, counts binary").toLocalIterator():
@@ -81,12 +87,14 @@ def identify(texts: DataFrame, model: dict[str, np.ndarray], key: str, text: str
     """
     langs = [*model, UNKNOWN]
     table = np.stack([*model.values(), np.full(BINS, -math.log(BINS))], 1).astype(np.float32) * np.float32(WITNESS)
+    wide = CELLS // len(langs) + 1
 
     def make():
         def score(ident, body, *rest):
             total = np.zeros(len(langs))
             for bins in trigrams(body):
-                total += table[bins].sum(0, dtype=np.float64)
+                for i in range(0, len(bins), wide):
+                    total += table[bins[i:i + wide]].sum(0, dtype=np.float64)
             yield ident, (total - total.max()).tolist(), *rest
 
         return score
@@ -97,31 +105,33 @@ def identify(texts: DataFrame, model: dict[str, np.ndarray], key: str, text: str
                             f"{key} {kind}, logs array<double>, declared string, host string, suffix string"), "languages")
 
     heard = F.array_position(F.array(*map(F.lit, langs)), F.element_at(F.split(F.lower("declared"), "[-_]"), 1))
-    told = F.array(*[F.when(heard.isNull() | (heard == 0), 0.0).when(heard == i + 1, math.log(trust)).otherwise(
-        math.log((1 - trust) / (len(langs) - 1))) for i in range(len(langs))])
     first_guess = F.when(F.array_min("logs") < 0, F.array_position("logs", F.array_max("logs")))
-    scored = scored.withColumn("guess", first_guess).withColumn("told", told)
-
-    counts = [F.count(F.when(F.col("guess") == i + 1, 1)).alias(f"n{i}") for i in range(len(langs))]
-
-    def smoothed(own: list, above: list) -> list:
-        total = sum(own, F.lit(0))
-        return [(n + strength * p) / (total + strength) for n, p in zip(own, above, strict=True)]
-
-    even = [F.lit(1 / len(langs))] * len(langs)
-    by_host = scored.groupBy("suffix", "host").agg(*counts)
-    by_suffix = by_host.groupBy("suffix").agg(*[F.sum(f"n{i}").alias(f"s{i}") for i in range(len(langs))])
-    overall = by_suffix.agg(*[F.sum(f"s{i}").alias(f"t{i}") for i in range(len(langs))]).first()
-    whole = smoothed([F.lit(n or 0) for n in overall], even)
-    suffixes = by_suffix.select(F.col("suffix").alias("s"), *[
-        p.alias(f"p{i}") for i, p in enumerate(smoothed([F.col(f"s{i}") for i in range(len(langs))], whole))])
-    priors = by_host.join(suffixes, F.col("suffix").eqNullSafe(F.col("s"))).select(
-        F.col("suffix").alias("s"), F.col("host").alias("h"), F.array(*[F.log(p) for p in smoothed(
-            [F.col(f"n{i}") for i in range(len(langs))], [F.col(f"p{i}") for i in range(len(langs))])]).alias("prior"))
+    scored = scored.withColumn("guess", first_guess).withColumn("heard", heard)
+
+    # Arrays by language, since a column for each would make plans that grow with the square of their number.
+    by_guess = scored.groupBy("suffix", "host", "guess").agg(F.count("guess").alias("n"))
+    above = by_guess.groupBy("suffix", "guess").agg(F.sum("n").alias("n"))
+    overall = {r["guess"]: r["n"] for r in above.groupBy("guess").agg(F.sum("n").alias("n")).collect()}
+    total = sum(overall.values())
+    whole = F.array(*[F.lit((overall.get(i + 1, 0) + strength / len(langs)) / (total + strength)) for i in range(len(langs))])
+
+    def counted(counts: DataFrame, keys: list[str]) -> DataFrame:
+        listed = F.map_from_entries(F.collect_list(F.when(F.col("guess").isNotNull(), F.struct("guess", "n"))))
+        return counts.groupBy(*keys).agg(listed.alias("own"), F.sum("n").alias("total"))
+
+    def chances(level: F.Column) -> F.Column:
+        return F.transform(level, lambda p, i: (F.coalesce(F.try_element_at("own", (i + 1).cast("long")), F.lit(0)) + strength * p)
+                           / (F.col("total") + strength))
+
+    suffixes = counted(above, ["suffix"]).select(F.col("suffix").alias("s"), chances(whole).alias("level"))
+    priors = counted(by_guess, ["suffix", "host"]).join(suffixes, F.col("suffix").eqNullSafe(F.col("s"))).select(
+        F.col("suffix").alias("s"), F.col("host").alias("h"), F.transform(chances(F.col("level")), lambda p: F.log(p)).alias("prior"))
     joined = scored.join(priors, F.col("suffix").eqNullSafe(F.col("s")) & F.col("host").eqNullSafe(F.col("h")))
-    sums = joined.withColumn("sums", F.transform(F.arrays_zip("logs", "told", "prior"),
-                                                 lambda x: x["logs"] + x["told"] + x["prior"]))
-    top = F.array_max("sums")
+    right, wrong = math.log(trust), math.log((1 - trust) / (len(langs) - 1))
+    told = lambda i: F.when(F.col("heard") == i + 1, right).when(F.col("heard") > 0, wrong).otherwise(0.0)
+    sums = joined.withColumn("sums", F.transform(F.arrays_zip("logs", "prior"), lambda x, i: x["logs"] + told(i) + x["prior"]))
+    sums = sums.withColumn("top", F.array_max("sums"))
+    top = F.col("top")
     chance = 1 / F.aggregate("sums", F.lit(0.0), lambda a, x: a + F.exp(x - top))
     name = lambda at: F.element_at(F.array(*map(F.lit, langs)), at.cast("int"))
     return (sums.select(key, name(F.array_position("sums", top)).alias("language"), chance.alias("confidence"),

@@ -176,6 +176,18 @@ def test_languages_of_held_out_texts(spark):
     assert language.identify(tried.where("false"), model, "id").count() == 0
 
 
+def test_rare_languages_are_known_in_a_large_corpus(spark):
+    """Texts of random made-up words, most of them in one language and few in forty others."""
+    rng = np.random.default_rng(4)
+    own = {f"l{k}": ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(12)] for k in range(41)}
+    langs = ["l0"] * 3000 + [f"l{k}" for k in range(1, 41) for _ in range(3)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(own[x], 30)), x) for i, x in enumerate(langs)], "doc_id long, text string, lang string")
+    model = language.train(docs, sample=100)
+    assert set(model) == set(own)
+    found = language.identify(docs.where("lang != 'l0'"), model, "doc_id", declared="lang").join(docs, "doc_id")
+    assert found.where("accepted and language = lang and text_language = lang").count() == 120
+
+
 def test_page_text_drops_markup(spark):
     html = "<html><style>p{}</style><script>var a='</p>';\n</script><p>One&amp;two<!-- x --></p>"
     row = spark.createDataFrame([(html,)], "html string").select(queries.page_text(F.col("html")).alias("t")).first()
