@@ -6,7 +6,8 @@ cut into eight blocks, two fingerprints that differ in at most 23 bits differ in
 at most 2 bits of some block, so the items near each block value are tabled and
 none within the radius is missed.  Fingerprints within the radius are verified by
 the weighted Jaccard similarity of their shingles.  A shingle weighs less the more
-benchmark items hold it, so set phrases count for little.  Windows that hold no
+benchmark items hold it, so set phrases count for little; items of the same words
+count as one there, so repeating an item changes no match.  Windows that hold no
 shingle of any item have similarity 0 and are passed over at once.
 """
 
@@ -44,8 +45,12 @@ class Items:
     """Benchmark items by length, with block tables for the search of fingerprints."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        found = [(i, words(as_bytes(text))[0]) for i, text in items]
-        found = [(i, h) for i, h in found if len(h)]
+        same: dict[bytes, tuple[list[int], np.ndarray]] = {}
+        for i, text in items:
+            h = words(as_bytes(text))[0]
+            if len(h):
+                same.setdefault(h.tobytes(), ([], h))[0].append(i)
+        found = list(same.values())
         sets = [distinct(shingles(h, WIDTH)) for _, h in found]
         self.known, holders = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
         self.shares = 1.0 / holders
@@ -105,7 +110,8 @@ class Items:
             best, last = None, None
             for at in [*sorted(places), None]:
                 if best is not None and (at is None or at > last + places[last][1]):
-                    yield self.ids[item], best, best + places[best][1], places[best][0]
+                    for ident in self.ids[item]:
+                        yield ident, best, best + places[best][1], places[best][0]
                     best = None
                 if at is not None:
                     best = at if best is None or places[at][0] > places[best][0] else best
@@ -127,7 +133,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     passes = -(-size // PASS) or 1
 
     def one(number: int) -> DataFrame:
-        own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == number).collect()]
+        own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()]
 
         def make():
             index = Items(own)

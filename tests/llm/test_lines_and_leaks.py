@@ -65,7 +65,7 @@ def test_leaks_against_every_window(spark):
     got = {(r.doc_id, r.item_id): r for r in leaks.find_leaks(docs, bench).collect()}
     sets = {i: shingle_set(x) for i, x in items.items()}
     share = {}
-    for s in sets.values():
+    for s in {tuple(items[i]): s for i, s in sets.items()}.values():
         for x in s:
             share[x] = share.get(x, 0) + 1
     weigh = lambda s: sum(1 / share.get(x, 1) for x in s)
@@ -84,6 +84,17 @@ def test_leaks_against_every_window(spark):
     assert leaks.find_leaks(docs, bench.where("false")).count() == 0 and leaks.find_leaks(docs.where("false"), bench).count() == 0
 
 
+def test_repeating_a_benchmark_item_loses_no_match(spark):
+    item = [f"w{i}" for i in range(50)]
+    edited = " ".join([*item[:25], "edit", *item[26:]])
+    docs = spark.createDataFrame([(1, "before it " + edited + " and after")], "doc_id long, text string")
+    for times in (1, 2, 10):
+        bench = spark.createDataFrame([(i, (" " if i % 2 else "  ").join(item)) for i in range(times)], "item_id long, text string")
+        found = leaks.find_leaks(docs, bench).collect()
+        assert sorted(r.item_id for r in found) == list(range(times))
+        assert {(r.start_word, r.end_word, round(r.similarity, 2)) for r in found} == {(2, 52, 0.8)}
+
+
 def test_pipeline_drops_copies_and_leaks_and_keeps_the_rest(spark, tmp_path):
     """Made-up English-like texts; 0 and 1 are copies, 2 holds a benchmark item."""
     rng = np.random.default_rng(6)
