@@ -13,12 +13,16 @@ shingle of any item have similarity 0 and are passed over at once.
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwatch.llm.arrow import map_rows
 from snapwatch.llm.hashing import as_bytes, distinct, mix, shingles, words
+from snapwatch.sources.state import stage
 
 WIDTH, RADIUS, BLOCKS = 5, 23, 8
 BITS = np.array([bin(x).count("1") for x in range(256)])
@@ -44,7 +48,8 @@ def fingerprints(sums: np.ndarray) -> np.ndarray:
 class Items:
     """Benchmark items by length, with block tables for the search of fingerprints."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], held: tuple[np.ndarray, np.ndarray] | None = None):
+        """``held`` has the shingles in several items of a larger benchmark, ascending, and the number of those items."""
         same: dict[bytes, tuple[list[int], np.ndarray]] = {}
         for i, text in items:
             h = words(as_bytes(text))[0]
@@ -53,6 +58,7 @@ class Items:
         found = list(same.values())
         sets = [distinct(shingles(h, WIDTH)) for _, h in found]
         self.known, holders = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
+        self.common, holders = held or (self.known[holders > 1], holders[holders > 1])
         self.shares = 1.0 / holders
         self.ids = [i for i, _ in found]
         self.sets = sets
@@ -69,8 +75,10 @@ class Items:
         return self.known[at] == hashes
 
     def weights(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[at] == hashes, self.shares[at], 1.0)
+        if not len(self.common):
+            return np.ones(len(hashes))
+        at = np.minimum(np.searchsorted(self.common, hashes), len(self.common) - 1)
+        return np.where(self.common[at] == hashes, self.shares[at], 1.0)
 
     def similarity(self, item: int, window: np.ndarray) -> float:
         window = distinct(window)
@@ -118,6 +126,24 @@ class Items:
                     last = at
 
 
+def shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several items of different words hold, ascending, and how many hold each."""
+
+    def make():
+        def each(text):
+            hashes = words(as_bytes(text))[0]
+            mark = hashlib.sha256(hashes.tobytes()).digest()
+            for shingle in distinct(shingles(hashes, WIDTH)).view(np.int64).tolist():
+                yield mark, shingle
+
+        return each
+
+    held = map_rows(items.select("text"), make, "mark binary, shingle long").distinct().groupBy("shingle").count().where("count > 1").toArrow()
+    found = held["shingle"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(found)
+    return found[order], held["count"].to_numpy()[order]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
                least: float = 0.8) -> DataFrame:
     """Passages like a benchmark item: (doc_id, item_id, start_word, end_word, similarity).
@@ -126,22 +152,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     space, with A-Z lower-cased; positions count them from 0, ends are exclusive.
     A document shorter than an item is one window.  Null and empty texts and items
     match nothing; repeated items are found once each.  A benchmark of more than 32
-    million characters is carried past the documents in several passes.
+    million characters is carried past the documents in several passes, one after the
+    other, with the same weights as in one.
     """
     items = benchmark.where(F.length(text) > 0).select(F.col(item).cast("long").alias("item"), F.col(text).alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-size // PASS) or 1
+    held = shared_shingles(items) if passes > 1 else None
 
     def one(number: int) -> DataFrame:
         own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()]
 
         def make():
-            index = Items(own)
+            index = Items(own, held)
             return lambda doc, body: ((doc, *leak) for leak in index.search(body, least))
 
         return map_rows(docs.select(key, text), make, "doc_id long, item_id long, start_word long, end_word long, similarity double")
 
-    found = one(0)
-    for number in range(1, passes):
-        found = found.unionByName(one(number))
-    return found
+    if passes == 1:
+        return one(0)
+    return reduce(DataFrame.unionByName, [stage(one(number), "leaks") for number in range(passes)])

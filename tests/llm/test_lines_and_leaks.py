@@ -95,6 +95,20 @@ def test_repeating_a_benchmark_item_loses_no_match(spark):
         assert {(r.start_word, r.end_word, round(r.similarity, 2)) for r in found} == {(2, 52, 0.8)}
 
 
+def test_passes_find_what_one_pass_finds(spark, monkeypatch):
+    """Items that share a long phrase, so that their weights depend on all of them."""
+    rng = np.random.default_rng(5)
+    phrase = random_words(rng, 20)
+    items = [phrase + random_words(rng, 20) for _ in range(12)]
+    texts = [" ".join([*x[:k], "edit", *x[k + 1:]]) for x in items for k in (3, 10, 21, 30, 38)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = lambda: {(*r[:4], round(r.similarity, 9)) for r in leaks.find_leaks(docs, bench).collect()}
+    whole = found()
+    monkeypatch.setattr(leaks, "PASS", 500)
+    assert whole and found() == whole
+
+
 def test_pipeline_drops_copies_and_leaks_and_keeps_the_rest(spark, tmp_path):
     """Made-up English-like texts; 0 and 1 are copies, 2 holds a benchmark item."""
     rng = np.random.default_rng(6)
