@@ -33,8 +33,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    found = leaks.find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+    """Documents that hold no passage of a benchmark item.
+
+    Items under five words, such as a bare "yes", are everyday phrases: a document goes
+    for one only if it says nothing else.
+    """
+    found = leaks.find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"), inside=5)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

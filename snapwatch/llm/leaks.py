@@ -55,7 +55,11 @@ class Items:
             h = words(as_bytes(text))[0]
             if len(h):
                 same.setdefault(h.tobytes(), ([], h))[0].append(i)
-        found = list(same.values())
+        found = [x for x in same.values() if len(x[1]) >= WIDTH]
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for ids, h in same.values():
+            if len(h) < WIDTH:
+                self.short.setdefault(len(h), {})[int(shingles(h, WIDTH)[0])] = ids
         sets = [distinct(shingles(h, WIDTH)) for _, h in found]
         self.known, holders = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
         self.common, holders = held or (self.known[holders > 1], holders[holders > 1])
@@ -85,9 +89,24 @@ class Items:
         common = self.weights(np.intersect1d(self.sets[item], window, assume_unique=True)).sum()
         return float(common / (self.weights(self.sets[item]).sum() + self.weights(window).sum() - common))
 
-    def search(self, text: str | None, least: float):
+    def search_short(self, hashes: np.ndarray, inside: int):
+        """Like :meth:`search` for items of fewer words than a shingle, which match word for word."""
+        for length, items in self.short.items():
+            if len(hashes) < length or length < inside and len(hashes) > length:
+                continue
+            runs = shingles(hashes, length)
+            last: dict[int, int] = {}
+            for at in np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64))).tolist():
+                run = int(runs[at])
+                if run not in last or at > last[run] + length:
+                    for ident in items[run]:
+                        yield ident, at, at + length, 1.0
+                last[run] = at
+
+    def search(self, text: str | None, least: float, inside: int = 1):
         """(item id, first word, word after the last, similarity) of the best window in each stretch of matches."""
         hashes = words(as_bytes(text))[0]
+        yield from self.search_short(hashes, inside)
         if not len(hashes) or not len(self.known):
             return
         runs = shingles(hashes, WIDTH)
@@ -145,12 +164,13 @@ def shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
-               least: float = 0.8) -> DataFrame:
+               least: float = 0.8, inside: int = 1) -> DataFrame:
     """Passages like a benchmark item: (doc_id, item_id, start_word, end_word, similarity).
 
     Only documents with such a passage have rows.  Words lie between ASCII white
     space, with A-Z lower-cased; positions count them from 0, ends are exclusive.
-    A document shorter than an item is one window.  Null and empty texts and items
+    A document shorter than an item is one window.  Items under five words match word
+    for word; those of fewer than ``inside`` words, five at most, only as a whole document.  Null and empty texts and items
     match nothing; repeated items are found once each.  A benchmark of more than 32
     million characters is carried past the documents in several passes, one after the
     other, with the same weights as in one.
@@ -165,7 +185,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
         def make():
             index = Items(own, held)
-            return lambda doc, body: ((doc, *leak) for leak in index.search(body, least))
+            return lambda doc, body: ((doc, *leak) for leak in index.search(body, least, inside))
 
         return map_rows(docs.select(key, text), make, "doc_id long, item_id long, start_word long, end_word long, similarity double")
 

@@ -109,6 +109,15 @@ def test_passes_find_what_one_pass_finds(spark, monkeypatch):
     assert whole and found() == whole
 
 
+def test_short_items_are_found_inside_documents():
+    index = leaks.Items([(1, "b"), (2, "c  D"), (3, "c d"), (4, "d e f g"), (5, "x y z"), (6, "a b c d e f")])
+    found = lambda text, **more: sorted(index.search(text, 0.8, **more))
+    assert found("a b c d e f g B") == [(1, 1, 2, 1.0), (1, 7, 8, 1.0), (2, 2, 4, 1.0), (3, 2, 4, 1.0), (4, 3, 7, 1.0), (6, 0, 6, 1.0)]
+    assert found("a b c d e f g B", inside=5) == [(6, 0, 6, 1.0)]
+    assert found("X y z", inside=5) == [(5, 0, 3, 1.0)] and found("x y") == found("") == []
+    assert list(leaks.Items([(1, "b")]).search("a b c d e f", 0.8)) == [(1, 1, 2, 1.0)]
+
+
 def test_pipeline_drops_copies_and_leaks_and_keeps_the_rest(spark, tmp_path):
     """Made-up English-like texts; 0 and 1 are copies, 2 holds a benchmark item."""
     rng = np.random.default_rng(6)
