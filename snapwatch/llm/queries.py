@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwatch.llm import language, leaks, licences, packing, passages, personal, similar_documents as documents, similar_lines as lines, topk, urls
+from snapwatch.llm import language, leaks, licences, packing, passages, personal, runs, similar_documents as documents, similar_lines as lines, topk, urls
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -90,3 +90,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats earlier text, with a digest of what is left."""
     return passages.remove_repeats(_table(spark, root, "documents")).drop("kept")
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """Runs of every document: their number, the longest, and digests of all runs and of the text without them."""
+    found = runs.find_runs(docs)
+    # The longest run; of equally long ones the first, then that with the shortest period.
+    top = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    length, start, period = top["length"], -top["col2"], -top["col3"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256"))
