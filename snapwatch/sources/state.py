@@ -180,6 +180,14 @@ def scratch(spark: SparkSession):
         _remove(spark, made)
 
 
+def passing_dir(spark: SparkSession, name: str) -> str:
+    """A :func:`work_dir` that goes when the surrounding :func:`scratch` block or the process ends."""
+    path = work_dir(spark, name)
+    made = getattr(_scratch, "paths", None)
+    (_staged if made is None else made).append(path)
+    return path
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint folder and read it back.
 
@@ -189,9 +197,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     re-reads the written files instead of recomputing from the raw captures.  The
     folder goes when the surrounding :func:`scratch` block or the process ends.
     """
-    path = work_dir(df.sparkSession, name)
-    made = getattr(_scratch, "paths", None)
-    (_staged if made is None else made).append(path)
+    path = passing_dir(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
