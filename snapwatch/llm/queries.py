@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapwatch.llm import language, leaks, licences, packing, passages, personal, ranking, runs, similar_documents as documents, similar_lines as lines, topk, urls
+from snapwatch.llm import archives, language, leaks, licences, packing, passages, personal, ranking, runs, similar_documents as documents, similar_lines as lines, topk, urls
+from snapwatch.sources.state import passing_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -108,3 +109,13 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
 def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 20 documents that match each benchmark item best."""
     return ranking.rank_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as it comes back from WARC archives, found by its URL."""
+    pages = _table(spark, root, "pages")
+    folder = passing_dir(spark, "archives")
+    archives.write_archives(pages, folder, date="2026-03-01T00:00:00Z")
+    found = archives.find_captures(spark, folder, pages.select(archives.address(F.col("url"), F.col("page_id")).alias("url")))
+    number = lambda name: F.substring_index(name, ":", -1).cast("long")
+    return found.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
