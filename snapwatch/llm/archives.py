@@ -273,5 +273,6 @@ def find_captures(spark: SparkSession, folder: str, urls: DataFrame, url: str =
             yield flush()
 
     keys = urls.where(F.col(url).isNotNull()).select(url_key(F.col(url)).alias("key")).distinct()
-    return (keys.mapInArrow(locate, "name string, key string").repartition("name").sortWithinPartitions("name", "key")
+    # As many tasks as archives: the keys are small, but the records behind them are not.
+    return (keys.mapInArrow(locate, "name string, key string").repartition(len(archives) or 1, "name").sortWithinPartitions("name", "key")
             .mapInArrow(read, CAPTURES))
