@@ -11,8 +11,9 @@ from snapwatch.streaming.cards import emitted_progress, start_progress_stream
 from snapwatch.streaming.commands import (
     emitted_replies, published_offsets, published_params, start_params_stream,
 )
+from snapwatch.streaming.openings import start_openings_stream, standing_openings
 
 __all__ = [
     "STREAMS", "emitted_alerts", "start_alert_stream", "emitted_progress", "start_progress_stream",
-    "emitted_replies", "published_offsets", "published_params", "start_params_stream",
+    "start_openings_stream", "standing_openings", "emitted_replies", "published_offsets", "published_params", "start_params_stream",
 ]
