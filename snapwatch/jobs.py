@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwatch import schemas
-from snapwatch.operators import changes, commands as cmd, filters, stock, targets
+from snapwatch.operators import changes, commands as cmd, filters, periods, spells, stock, targets
 from snapwatch.plans import alerts, history
 from snapwatch.sources import feeds, html, quality
 from snapwatch.sources.captures import active_polls as _active_polls
@@ -198,10 +198,10 @@ def due_requests_job(spark, root, as_of=DEFAULT_AS_OF):
 
 # ---------------------------------------------------------------- polls and policies
 
-def _history(spark, root):
+def _history(spark, root, all_courses=False):
     """The polls and items tables of every watch, written once and read back."""
     lake = _lake(spark, root)
-    polls, items = history.all_history(lake.captures, lake.watches, lake.courses, keep=stage)
+    polls, items = history.all_history(lake.captures, lake.watches, lake.courses, keep=stage, all_courses=all_courses)
     return lake, stage(polls, "polls"), stage(items, "items")
 
 
@@ -253,6 +253,18 @@ def expire_baselines_job(spark, root, as_of=DEFAULT_AS_OF):
     return changes.expire_state(_lake(spark, root).baselines, as_of)
 
 
+def availability_history_job(spark, root):
+    """Every spell during which an item stayed available."""
+    _, polls, items = _history(spark, root, all_courses=True)
+    return spells.availability_history(polls, items)
+
+
+def opening_lifetimes_job(spark, root):
+    """Per watch kind, the share of items still available some minutes after they appeared."""
+    lake, polls, items = _history(spark, root, all_courses=True)
+    return spells.opening_lifetimes(spells.availability_history(polls, items), polls, lake.watches)
+
+
 # ---------------------------------------------------------------- alerts
 
 def board_alerts_job(spark, root):
@@ -479,3 +491,8 @@ def card_progress_from_events_job(spark, root):
 
 def progress_statement_job(spark, root, as_of=DEFAULT_AS_OF):
     return targets.progress_statement(card_progress_job(spark, root), as_of)
+
+
+def period_attainment_job(spark, root):
+    lake = _lake(spark, root)
+    return periods.period_attainment(lake.cards, lake.scheduled, lake.card_events)

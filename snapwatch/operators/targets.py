@@ -80,35 +80,50 @@ def flag_scheduled(scheduled: DataFrame, card_state: DataFrame) -> DataFrame:
             .select("owner_id", "card_id", "payment_id", "amount", (~off).alias("included")))
 
 
-def scheduled_totals(cards: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Sum and count of included payments per card; 0 when there are none."""
+def _included_sums(cards: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Exact sum and count of included payments per card; 0 when there are none."""
     sums = (flagged.where("included").groupBy("owner_id", "card_id")
-            .agg(F.sum("amount").alias("scheduled"), F.count(F.lit(1)).alias("n_included")))
+            .agg(F.sum(F.col("amount").cast("decimal(38,0)")).alias("scheduled"), F.count(F.lit(1)).alias("n_included")))
     return (distinct_cards(cards).select("owner_id", "card_id").join(sums, ["owner_id", "card_id"], "left")
             .select("owner_id", "card_id",
-                    F.coalesce("scheduled", F.lit(0).cast("bigint")).alias("scheduled"),
+                    F.coalesce("scheduled", F.lit(0).cast("decimal(38,0)")).alias("scheduled"),
                     F.coalesce("n_included", F.lit(0).cast("bigint")).alias("n_included")))
 
 
-def target_progress(df: DataFrame) -> DataFrame:
-    """total = used + scheduled; remaining = max(0, target - total);
-    progress = min(100, total / target * 100), negative kept, null for a zero target;
-    done when nothing remains and the target is positive."""
-    total = F.col("used") + F.col("scheduled")
-    remaining = F.greatest(F.lit(0).cast("bigint"), F.col("target") - total)
+def scheduled_totals(cards: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Sum and count of included payments per card; a sum that does not fit 64 bits is null."""
+    return _included_sums(cards, flagged).withColumn("scheduled", F.col("scheduled").try_cast("bigint"))
+
+
+def attained(df: DataFrame) -> DataFrame:
+    """Add ``total``, ``remaining``, ``progress`` and ``done`` from ``target``, ``used`` and ``scheduled``.
+
+    total = used + scheduled; remaining = max(0, target - total); progress = min(100,
+    total / target * 100), negative kept, null for a zero target; done when nothing
+    remains and the target is positive.  Sums are decimals, since one absurd amount must
+    not stop the job for everybody.
+    """
+    exact = lambda c: F.col(c).cast("decimal(38,0)")
+    total = exact("used") + exact("scheduled")
+    remaining = F.greatest(F.lit(0).cast("decimal(38,0)"), exact("target") - total)
     ratio = F.when(F.col("target") != 0, total.cast("double") / F.col("target").cast("double") * 100.0)
-    progress = F.when(ratio.isNotNull(), F.least(F.lit(100.0), ratio))
-    return df.select(
-        "owner_id", "card_id", "target", "used", "scheduled",
-        total.alias("total"), remaining.alias("remaining"), progress.alias("progress"),
-        ((remaining == 0) & (F.col("target") > 0)).alias("done"))
+    return df.withColumns({
+        "total": total.cast("decimal(38,0)"), "remaining": remaining.cast("decimal(38,0)"),
+        "progress": F.when(ratio.isNotNull(), F.least(F.lit(100.0), ratio)),
+        "done": (remaining == 0) & (F.col("target") > 0)})
+
+
+def target_progress(df: DataFrame) -> DataFrame:
+    """Progress as in :func:`attained` with 64-bit amounts; one that does not fit is null."""
+    fits = lambda c: F.col(c).try_cast("bigint").alias(c)
+    return attained(df).select("owner_id", "card_id", "target", "used", fits("scheduled"), fits("total"), fits("remaining"), "progress", "done")
 
 
 def card_progress(cards: DataFrame, scheduled: DataFrame, card_state: DataFrame) -> DataFrame:
     """Target attainment per card from a card state table; unknown cards' state is ignored."""
     c = distinct_cards(cards).select("owner_id", "card_id", "target")
     st = card_state.select("owner_id", "card_id", "used", "off_ids")
-    totals = scheduled_totals(cards, flag_scheduled(scheduled, st))
+    totals = _included_sums(cards, flag_scheduled(scheduled, st))
     joined = (c.join(st, ["owner_id", "card_id"], "left")
               .join(totals, ["owner_id", "card_id"], "left")
               .withColumn("used", F.coalesce("used", F.lit(0).cast("bigint"))))

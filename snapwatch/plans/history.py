@@ -218,10 +218,13 @@ def stock_history(classified: DataFrame, watches: DataFrame, keep=_same_frame):
 
 # ---------------------------------------------------------------- all kinds
 
-def all_history(captures: DataFrame, watches: DataFrame, courses: DataFrame, keep=_same_frame):
-    """Polls and items of every watch kind (``poll_outcomes`` and the snapshot items)."""
+def all_history(captures: DataFrame, watches: DataFrame, courses: DataFrame, keep=_same_frame, all_courses: bool = False):
+    """Polls and items of every watch kind (``poll_outcomes`` and the snapshot items).
+
+    With ``all_courses`` a slot poll is ok only if all its course feeds are.
+    """
     c = classify_captures(captures)
-    parts = [board_history(c, watches, keep), slot_history(c, watches, courses),
+    parts = [board_history(c, watches, keep), slot_history(c, watches, courses, all_courses),
              screen_history(c, watches), title_history(c, watches), stock_history(c, watches, keep)]
     polls = parts[0][0]
     items = parts[0][1]
