@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapwatch import schemas
 from snapwatch.operators import changes, commands as cmd, filters, periods, spells, stock, targets
-from snapwatch.plans import alerts, history
+from snapwatch.plans import alerts, command_runs, history
 from snapwatch.sources import feeds, html, quality
 from snapwatch.sources.captures import active_polls as _active_polls
 from snapwatch.sources.captures import classified as _classified
@@ -433,6 +433,25 @@ def replay_commands_job(spark, root):
                            work_dir(spark, "params"), work_dir(spark, "replies"), 0)
 
 
+def command_runs_job(spark, root):
+    """All daily runs of chat commands, from the saved parameters on."""
+    lake = _lake(spark, root)
+    outbox = work_dir(spark, "run_outbox")
+    command_runs.catch_up(spark, lake.commands, lake.offsets, lake.params, work_dir(spark, "run_state"), outbox)
+    return command_runs.run_results(spark, outbox)
+
+
+def retarget_watches_job(spark, root, as_of=DEFAULT_AS_OF):
+    """Dates and phrases of all watches after the unread commands."""
+    lake, _, judged = _commands(spark, root)
+    return cmd.retarget_watches(lake.watches, cmd.current_params(judged, lake.params), as_of)
+
+
+def owner_activity_job(spark, root):
+    lake = _lake(spark, root)
+    return cmd.owner_activity(lake.commands, lake.offsets, lake.params)
+
+
 def watch_dates_job(spark, root, as_of=DEFAULT_AS_OF):
     return cmd.watch_dates(_lake(spark, root).params, as_of)
 

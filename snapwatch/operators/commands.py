@@ -44,14 +44,21 @@ def distinct_commands(commands: DataFrame) -> DataFrame:
     return commands.dropDuplicates(["update_id"])
 
 
+def unread_messages(commands: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Messages above the owner's saved offset, once each, those without text included."""
+    o = offsets.select("owner_id", "last_id")
+    return (distinct_commands(commands).join(o, "owner_id", "left")
+            .where(F.col("last_id").isNull() | (F.col("update_id") > F.col("last_id"))).drop("last_id"))
+
+
+def with_parts(messages: DataFrame) -> DataFrame:
+    """Text messages split on '/'."""
+    return messages.where(F.col("text").isNotNull()).select("owner_id", "update_id", "text", F.split("text", "/", -1).alias("parts"))
+
+
 def unread_commands(commands: DataFrame, offsets: DataFrame) -> DataFrame:
     """Text messages above the owner's saved offset, once each, split on '/'."""
-    c = distinct_commands(commands)
-    o = offsets.select("owner_id", "last_id")
-    return (c.join(o, "owner_id", "left")
-            .where(F.col("last_id").isNull() | (F.col("update_id") > F.col("last_id")))
-            .where(F.col("text").isNotNull())
-            .select("owner_id", "update_id", "text", F.split("text", "/", -1).alias("parts")))
+    return with_parts(unread_messages(commands, offsets))
 
 
 def _writes(*pairs) -> Column:
@@ -194,15 +201,13 @@ def _last_before(rows: DataFrame) -> DataFrame:
             .drop("blk", "in_blk", "from_earlier"))
 
 
-def list_replies(unread: DataFrame, judged: DataFrame, params: DataFrame) -> DataFrame:
-    """Answer each ``list/<any>`` with the six values as they stood just before it.
+def values_at(asks: DataFrame, judged: DataFrame, params: DataFrame) -> DataFrame:
+    """The six values as they stood after message ``update_id`` of each (owner_id, update_id).
 
     Writes and questions are laid out per owner and key in update-id order;
     a question takes the last accepted write before it (``last`` ignoring
     nulls over the preceding rows), else the saved value, else ''.
     """
-    asks = unread.where((F.get("parts", 0) == "list") & (F.size("parts") == 2)).select(
-        "owner_id", "update_id")
     keys = F.explode(F.array(*[F.lit(k) for k in PARAM_KEYS])).alias("key")
     questions = asks.select("owner_id", "update_id", keys, F.lit(None).cast("string").alias("value"),
                             F.lit(1 << 20).alias("ord"), F.lit(True).alias("ask"))
@@ -217,24 +222,39 @@ def list_replies(unread: DataFrame, judged: DataFrame, params: DataFrame) -> Dat
                        _pairs_text({k: F.col(k) for k in PARAM_KEYS}).alias("reply"))
 
 
+def list_replies(unread: DataFrame, judged: DataFrame, params: DataFrame) -> DataFrame:
+    """Answer each ``list/<any>`` with the six values as they stood just before it."""
+    asks = unread.where((F.get("parts", 0) == "list") & (F.size("parts") == 2)).select("owner_id", "update_id")
+    return values_at(asks, judged, params)
+
+
 def help_replies(unread: DataFrame) -> DataFrame:
     return (unread.where((F.get("parts", 0) == "help") & (F.size("parts") == 2))
             .select("owner_id", "update_id", F.lit("help").alias("kind"),
                     F.lit(HELP_TEXT).alias("reply")))
 
 
-def command_replies(unread: DataFrame, judged: DataFrame, params: DataFrame) -> DataFrame:
-    """Every reply of a batch in delivery order per owner; the summary comes last."""
+def answers(unread: DataFrame, judged: DataFrame, params: DataFrame) -> DataFrame:
+    """Replies to single messages: usage, rejected keys and lists of values."""
     rejects = rejected_keys(judged).select("owner_id", "update_id", F.lit("reject").alias("kind"), "reply")
     lists = list_replies(unread, judged, params).select(
         "owner_id", "update_id", F.lit("list").alias("kind"), "reply")
+    return help_replies(unread).unionByName(rejects).unionByName(lists)
+
+
+def numbered_replies(replies: DataFrame) -> DataFrame:
+    """Replies in delivery order per owner: by message, a summary after the message's own reply."""
+    numbered = _number_by_owner(replies, [F.col("update_id"), (F.col("kind") == "summary").cast("int")])
+    return numbered.select("owner_id", F.col("n").cast("int").alias("ord"), "update_id", "kind", "reply")
+
+
+def command_replies(unread: DataFrame, judged: DataFrame, params: DataFrame) -> DataFrame:
+    """Every reply of a batch in delivery order per owner; the summary comes last."""
     top = unread.groupBy("owner_id").agg(F.max("update_id").alias("update_id"))
     summaries = (change_summaries(judged, params).join(top, "owner_id")
                  .select("owner_id", "update_id", F.lit("summary").alias("kind"),
                          F.col("summary").alias("reply")))
-    every = help_replies(unread).unionByName(rejects).unionByName(lists).unionByName(summaries)
-    numbered = _number_by_owner(every, [F.col("update_id"), (F.col("kind") == "summary").cast("int")])
-    return numbered.select("owner_id", F.col("n").cast("int").alias("ord"), "update_id", "kind", "reply")
+    return numbered_replies(answers(unread, judged, params).unionByName(summaries))
 
 
 def watch_dates(params: DataFrame, as_of) -> DataFrame:
@@ -246,3 +266,53 @@ def watch_dates(params: DataFrame, as_of) -> DataFrame:
         "owner_id", F.col("pos").cast("int").alias("pos"),
         F.try_to_date("d", "yyyyMMdd").alias("watch_date"))
     return dated.where(F.col("watch_date") > F.lit(as_of).cast("date"))
+
+
+# The parameter that dates each kind of watch.
+DATE_KEYS = {"board": "emejoindt", "slots": "ememdt", "screens_a": "cgvmxdt", "screens_b": "mxdt", "title": "megatdt"}
+
+
+def written_date(text: Column) -> Column:
+    """A real date written as exactly eight digits yyyyMMdd, else null."""
+    return F.when(text.rlike(r"\A[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
+
+
+def retarget_watches(watches: DataFrame, params: DataFrame, as_of) -> DataFrame:
+    """What each watch looks for next: one row (watch_id, owner_id, kind, watch_date, phrase) per date after ``as_of``.
+
+    Slots follow a list of dates, which an empty first element switches off; the other
+    kinds follow one date each.  Title watches also need their owner's phrase.  A watch
+    whose parameter is missing, unreadable or not after ``as_of`` gives no row, and no
+    other watch suffers from it.  Stock watches follow no parameter and have no date.
+    """
+    kinds = F.create_map(*[F.lit(x) for kind, key in DATE_KEYS.items() for x in (key, kind)])
+    values = saved_params(params)
+    listed = F.when(F.col("key") != "ememdt", F.array("value")).when(~F.col("value").startswith(","), F.split("value", ",", -1))
+    dates = (values.where(F.col("key").isin(*DATE_KEYS.values()))
+             .select("owner_id", F.element_at(kinds, F.col("key")).alias("kind"), F.explode(F.array_distinct(listed)).alias("value"))
+             .select("owner_id", "kind", written_date(F.col("value")).alias("watch_date")).where(F.col("watch_date") > F.lit(as_of).cast("date")))
+    phrases = values.where("key = 'megat'").select("owner_id", F.lit("title").alias("kind"), F.col("value").alias("phrase"))
+    dated = (watches.where("kind != 'stock'").select("watch_id", "owner_id", "kind").join(dates, ["owner_id", "kind"])
+             .join(phrases, ["owner_id", "kind"], "left").where("kind != 'title' or phrase is not null"))
+    stock = watches.where("kind = 'stock'").select("watch_id", "owner_id", "kind", F.lit(None).cast("date").alias("watch_date"), F.lit(None).cast("string").alias("phrase"))
+    return dated.select(*stock.columns).unionByName(stock)
+
+
+def owner_activity(commands: DataFrame, offsets: DataFrame, params: DataFrame) -> DataFrame:
+    """Per owner and local day: (owner_id, day, messages, writes_accepted, writes_rejected, replies) over all unread messages.
+
+    A reply counts on the day of the message it answers, an owner's summary on the day
+    of the newest unread message.
+    """
+    messages = unread_messages(commands, offsets)
+    unread = with_parts(messages)
+    judged = judge_writes(command_assignments(unread), params)
+    count = lambda df, what: df.select("owner_id", "update_id", *[F.lit(int(c == what)).alias(c) for c in ("messages", "writes_accepted", "writes_rejected", "replies")])
+    newest = messages.groupBy("owner_id").agg(F.max("update_id").alias("update_id"))
+    summaries = newest.join(judged.where("accepted").select("owner_id").distinct(), "owner_id", "left_semi")
+    events = (count(messages, "messages").unionByName(count(judged.where("accepted"), "writes_accepted"))
+              .unionByName(count(judged.where("not accepted"), "writes_rejected"))
+              .unionByName(count(answers(unread, judged, params), "replies")).unionByName(count(summaries, "replies")))
+    per_message = events.groupBy("owner_id", "update_id").agg(*[F.sum(c).alias(c) for c in events.columns[2:]])
+    return (per_message.join(messages.select("owner_id", "update_id", F.to_date("sent_ts").alias("day")), ["owner_id", "update_id"])
+            .groupBy("owner_id", "day").agg(*[F.sum(c).alias(c) for c in events.columns[2:]]))
