@@ -184,12 +184,12 @@ def title_history(classified: DataFrame, watches: DataFrame):
 
 def resolved_titles(polls: DataFrame, matches: DataFrame, watches: DataFrame) -> DataFrame:
     """Full title per ok title poll: the last match in feed order, else the watch's phrase."""
-    last = matches.groupBy("watch_id", "poll_ts").agg(F.max_by("title", "pos").alias("last_title"))
+    last = matches.groupBy("watch_id", "poll_ts").agg(F.max_by(F.struct("title"), "pos").alias("last"))
     okp = polls.where(F.col("ok")).select("watch_id", "poll_ts")
     w = of_kind(watches, "title").select("watch_id", "phrase")
     return (okp.join(w, "watch_id").join(last, ["watch_id", "poll_ts"], "left")
-            .select("watch_id", "poll_ts", F.col("last_title").isNotNull().alias("matched"),
-                    F.coalesce("last_title", "phrase").alias("full_title")))
+            .select("watch_id", "poll_ts", F.col("last").isNotNull().alias("matched"),
+                    F.when(F.col("last").isNotNull(), F.col("last.title")).otherwise(F.col("phrase")).alias("full_title")))
 
 
 # ---------------------------------------------------------------- stock
@@ -202,13 +202,17 @@ def stock_item(name: Column, size: Column) -> Column:
 def stock_history(classified: DataFrame, watches: DataFrame, keep=_same_frame):
     """Stock polls are ok when some landed response is usable (see ``best_source``).
 
+    A failed poll has the reason of its first failing response, or 'no_source' where all
+    responses came but none names the product.
+
     ``keep(df, name)`` may materialise the verdicts, which feed both the poll
     outcomes and the items.
     """
     best = keep(best_source(classified, watches), "best_source")
-    polls = best.select("watch_id", "poll_ts", F.lit(None).cast("date").alias("scope"), "ok",
-                        F.when(F.col("ok"), F.lit(None).cast("string"))
-                        .otherwise(F.lit("no_source")).alias("reason"))
+    fails = capture_summary(classified.where(F.col("source").startswith("stock_"))).select("watch_id", "poll_ts", "first_fail.reason")
+    polls = best.join(fails, ["watch_id", "poll_ts"], "left").select(
+        "watch_id", "poll_ts", F.lit(None).cast("date").alias("scope"), "ok",
+        F.when(~F.col("ok"), F.coalesce("reason", F.lit("no_source"))).alias("reason"))
     w = of_kind(watches, "stock").select("watch_id", "name", "size")
     items = (best.where(F.col("ok") & F.col("in_stock")).join(w, "watch_id")
              .select("watch_id", "poll_ts", F.lit(None).cast("date").alias("scope"),

@@ -29,19 +29,29 @@ def once(rows: DataFrame, *key: str) -> DataFrame:
     return rows.dropDuplicates(cols)
 
 
-def _json(body: Column) -> Column:
-    return F.try_parse_json(body)
+def valid_json(text: Column) -> Column:
+    """Whether ``text`` is one complete JSON value with nothing after it; false for null.
+
+    The text must be the only element of an array, and the first of two when another
+    follows: text that closes the array early fails one of the two.  Repeated keys are
+    valid JSON.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(alone & followed, F.lit(False))
 
 
-def _variant_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+def json_object(text: Column) -> Column:
+    """Whether ``text`` is one complete JSON object."""
+    return valid_json(text) & text.rlike(r"\A[ \t\r\n]*\{")
 
 
-def _number_equals(v: Column, path: str, n: int) -> Column:
-    """True when the JSON value at ``path`` is a number equal to ``n`` (a string never is)."""
-    kind = _variant_type(v, path)
+def _number_equals(body: Column, field: str, n: int) -> Column:
+    """True when a top-level field is a number equal to ``n`` (a string never is)."""
+    v = F.from_json(body, f"{field} variant")[field]
+    kind = F.schema_of_variant(v)
     numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-    return numeric & (F.try_variant_get(v, path, "double") == n)
+    return json_object(body) & numeric & (F.try_variant_get(v, "$", "double") == n)
 
 
 def failure_reason(source: Column, seq: Column, status: Column, body: Column) -> Column:
@@ -54,22 +64,20 @@ def failure_reason(source: Column, seq: Column, status: Column, body: Column) ->
     feed B an array at ``megaMap.movieFormList``, and the variation feed a
     JSON object.  HTML sources need only status 200.
     """
-    v = _json(body)
-    movie_list = _variant_type(v, "$.megaMap.movieFormList")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    movies = F.json_array_length(F.get_json_object(body, "$.megaMap.movieFormList"))
     json_source = (source.isin("feed_a", "feed_b", "stock_variation")
                    | ((source == "slots") & (seq > 0)))
     feed_ok = (
-        F.when(source == "slots", _number_equals(v, "$.code", 200))
-        .when(source == "feed_a", _number_equals(v, "$.statusCode", 0))
-        .when(source == "feed_b", movie_list.startswith("ARRAY"))
-        .when(source == "stock_variation", is_object)
+        F.when(source == "slots", _number_equals(body, "code", 200))
+        .when(source == "feed_a", _number_equals(body, "statusCode", 0))
+        .when(source == "feed_b", movies.isNotNull())
+        .when(source == "stock_variation", json_object(body))
     )
     return (
         F.when(status == 401, "unauthorized")
         .when(status.isNull() | (status != 200), "http_error")
         .when(~json_source, "ok")
-        .when(v.isNull(), "malformed")
+        .when(~valid_json(body), "malformed")
         .when(F.coalesce(feed_ok, F.lit(False)), "ok")
         .otherwise("feed_error")
     )

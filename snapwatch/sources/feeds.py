@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapwatch import schemas
 from snapwatch.functions import hhmm_to_clock
-from snapwatch.sources.captures import once
+from snapwatch.sources.captures import json_object, once
 
 IN_STOCK = ["http://schema.org/InStock"]
 
@@ -77,9 +77,7 @@ def jsonld_blocks(classified: DataFrame) -> DataFrame:
     blocks = pages.select(
         "watch_id", "poll_ts", "source", "seq",
         F.posexplode(F.regexp_extract_all("body", F.lit(JSONLD_SCRIPT), 1)).alias("block_pos", "block"))
-    v = F.try_parse_json("block")
-    is_group = (F.schema_of_variant(v).startswith("OBJECT")
-                & (F.try_variant_get(v, "$['@type']", "string") == "ProductGroup"))
+    is_group = (F.get_json_object("block", "$['@type']") == "ProductGroup") & json_object(F.col("block"))
     return once(blocks.where(F.coalesce(is_group, F.lit(False))), "block_pos")
 
 
@@ -100,7 +98,7 @@ def product_variants(blocks: DataFrame, in_stock_values=IN_STOCK) -> DataFrame:
 def variation_options(classified: DataFrame, attribute: str = "size") -> DataFrame:
     """Options of one variation attribute with their ``selectable`` flag (false if missing)."""
     feeds = classified.where((F.col("source") == "stock_variation") & (F.col("status") == 200)
-                             & F.schema_of_variant(F.try_parse_json("body")).startswith("OBJECT"))
+                             & json_object(F.col("body")))
     attrs = feeds.select(
         "watch_id", "poll_ts", "seq",
         F.posexplode(F.from_json("body", schemas.VARIATION_FEED)["product"]["variationAttributes"])
@@ -117,13 +115,14 @@ def variation_options(classified: DataFrame, attribute: str = "size") -> DataFra
 def card_state_rows(card_saves: DataFrame) -> DataFrame:
     """One row per owner and card of the saved tracker documents.
 
-    Null, empty, truncated or otherwise invalid documents (duplicate keys
-    included) give no rows; ``used`` defaults to 0 and ``off_ids`` to [].
+    Null, empty, truncated or otherwise invalid documents give no rows; of a card
+    entered twice the last entry counts; ``used`` defaults to 0 and ``off_ids`` to [].
     """
-    v = F.try_parse_json("doc")
-    valid = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    docs = card_saves.where(valid).select(
-        "owner_id", F.explode(F.from_json("doc", schemas.CARD_DOC)).alias("card_id", "s"))
+    entries = F.map_entries(F.from_json("doc", schemas.CARD_DOC))
+    docs = card_saves.where(json_object(F.col("doc"))).select("owner_id", entries.alias("entries"))
+    later = lambda i: F.slice("entries", i + 2, F.size("entries"))
+    last = F.filter("entries", lambda e, i: ~F.exists(later(i), lambda x: x["key"] == e["key"]))
+    docs = docs.select("owner_id", F.explode(last).alias("e")).select("owner_id", F.col("e.key").alias("card_id"), F.col("e.value").alias("s"))
     return docs.select(
         "owner_id", "card_id",
         F.coalesce(F.col("s.used"), F.lit(0).cast("bigint")).alias("used"),

@@ -19,7 +19,34 @@ from pyspark.sql import functions as F
 from snapwatch.sources.captures import once
 
 
-class _TableRows(HTMLParser):
+class _TextNodes(HTMLParser):
+    """Delivers each text node whole and stripped, if anything is left of it.
+
+    The base class hands out a node in pieces around a stray ``<`` or ``&``; a node ends
+    at the next tag or comment.
+    """
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self._pieces: list[str] = []
+
+    def handle_data(self, data):
+        self._pieces.append(data)
+
+    def end_text(self, *_):
+        text = "".join(self._pieces).strip()
+        self._pieces.clear()
+        if text:
+            self.handle_text(text)
+
+    handle_comment = handle_decl = handle_pi = unknown_decl = end_text
+
+    def close(self):
+        super().close()
+        self.end_text()
+
+
+class _TableRows(_TextNodes):
     """Collects ``<tr>`` rows as lists of ``<td>`` texts.
 
     A cell's text is every text node inside it, stripped of surrounding white
@@ -28,7 +55,7 @@ class _TableRows(HTMLParser):
     """
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.rows: list[list[str]] = []
         self._row: list[str] | None = None
         self._cell: list[str] | None = None
@@ -45,6 +72,7 @@ class _TableRows(HTMLParser):
         self._row = None
 
     def handle_starttag(self, tag, attrs):
+        self.end_text()
         if tag == "tr":
             self._close_row()
             self._row = []
@@ -55,36 +83,36 @@ class _TableRows(HTMLParser):
             self._close_cell()
 
     def handle_endtag(self, tag):
+        self.end_text()
         if tag == "td":
             self._close_cell()
         elif tag in ("tr", "table", "tbody", "thead", "tfoot"):
             self._close_row()
 
-    def handle_data(self, data):
+    def handle_text(self, text):
         if self._cell is not None:
-            piece = data.strip()
-            if piece:
-                self._cell.append(piece)
+            self._cell.append(text)
 
     def close(self):
         super().close()
         self._close_row()
 
 
-class _PagerLabels(HTMLParser):
+class _PagerLabels(_TextNodes):
     """Texts of ``<span class="page-text">`` elements inside an ``<li>``.
 
     A label is each text node of the span stripped and joined with no separator.
     """
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.labels: list[str] = []
         self._li_depth = 0
         self._span_stack: list[bool] = []
         self._text: list[str] | None = None
 
     def handle_starttag(self, tag, attrs):
+        self.end_text()
         if tag == "li":
             self._li_depth += 1
         elif tag == "span":
@@ -95,6 +123,7 @@ class _PagerLabels(HTMLParser):
                 self._text = []
 
     def handle_endtag(self, tag):
+        self.end_text()
         if tag == "li":
             self._li_depth = max(0, self._li_depth - 1)
         elif tag == "span" and self._span_stack:
@@ -102,9 +131,9 @@ class _PagerLabels(HTMLParser):
                 self.labels.append("".join(self._text))
                 self._text = None
 
-    def handle_data(self, data):
+    def handle_text(self, text):
         if self._text is not None:
-            self._text.append(data.strip())
+            self._text.append(text)
 
     def close(self):
         super().close()

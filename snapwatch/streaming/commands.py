@@ -83,6 +83,10 @@ def params_batch(offsets: DataFrame, params: DataFrame, out_dir: str):
             replies = replies.unionByName(
                 cmd.command_replies(all_unread, all_judged, saved)
                 .join(now.select("owner_id", "update_id"), ["owner_id", "update_id"], "left_semi"))
+        if late_buckets and batch_id:
+            # A late copy of a message was answered when the message first came.
+            given = store.read_batches(spark, outbox_dir, REPLY_SCHEMA, upto=batch_id - 1).select("owner_id", "update_id", "kind").distinct()
+            replies = replies.join(given, ["owner_id", "update_id", "kind"], "left_anti")
         store.write_batch(replies, outbox_dir, batch_id)
 
         owners = touched.select("owner_id")

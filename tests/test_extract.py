@@ -217,3 +217,43 @@ def test_due_requests(spark, tmp_path):
     assert got == [(1, "slots", d10, "1"), (1, "slots", d10, "2"), (1, "slots", d10, "3"),
                    (2, "stock", None, "site-1"), (2, "stock", None, "site-2"),
                    (4, "board", dt.date(2026, 3, 9), "board")]
+
+
+def test_json_must_be_complete_and_may_repeat_keys(spark):
+    # Deliberately corrupted feeds beside sound ones.
+    bodies = {'{"code":200}': "ok", ' {"code":2e2, "data":[]} \n': "ok", '{"code":1,"code":200}': "ok", '{"code":"200"}': "feed_error", '{"code":201}': "feed_error", "[]": "feed_error",
+              '[{"code":200}]': "feed_error", "200": "feed_error", '{"code":200} junk': "malformed", '{"code":200}]': "malformed", '{"code":200}}': "malformed", '{"code":200},0] junk': "malformed",
+              '{"code":200': "malformed", "": "malformed", None: "malformed"}
+    c = classify_captures(captures(spark, [(i, "slots", 1, 200, b) for i, b in enumerate(bodies)]))
+    assert {r["body"]: r["reason"] for r in c.collect()} == bodies
+    others = [("feed_a", '{"statusCode":0,"data":[{"a":1,"a":2}]}', "ok"), ("feed_a", '{"statusCode":"0"}', "feed_error"), ("feed_b", '{"megaMap":{"movieFormList":[]}}', "ok"),
+              ("feed_b", '{"megaMap":{"movieFormList":{}}}', "feed_error"), ("feed_b", '{"megaMap":[]}', "feed_error"), ("stock_variation", "{}", "ok"), ("stock_variation", "[]", "feed_error"), ("stock_variation", "{}{}", "malformed")]
+    c = classify_captures(captures(spark, [(i, source, 1, 200, b) for i, (source, b, _) in enumerate(others)]))
+    assert [r["reason"] for r in c.orderBy("watch_id").collect()] == [x for _, _, x in others]
+
+
+def test_saved_documents_with_repeated_cards_and_text_after_the_end(spark):
+    docs = spark.createDataFrame([(1, POLL, '{"a":{"used":1},"b":{"used":5},"a":{"used":2,"offIds":["x"]}}'), (2, POLL, '{"a":{"used":1}} junk'), (3, POLL, "[]"), (4, POLL, None)], schemas.TABLES["card_saves"])
+    assert sorted(tuple(r) for r in feeds.card_state_rows(docs).collect()) == [(1, "a", 2, ["x"]), (1, "b", 5, [])]
+
+
+def test_text_nodes_are_stripped_whole(spark):
+    row = ["1", "2026-03-06", " a < b ", "x &amp; y&lt; z", " p<!-- c --> q ", "<b> r </b> s", "&nbsp;t &"]
+    rows = history.board_rows(classify_captures(captures(spark, [(10, "board", 1, 200, board_page(row))])))
+    assert rows.first()["cells"] == ["1", "2026-03-06", "a < b", "x & y< z", "pq", "rs", "t &"]
+
+
+def test_failed_stock_polls_say_why(spark):
+    feed = json.dumps({"product": {"variationAttributes": []}})
+    caps = [(30, "stock_proxy", 0, 500, None), (30, "stock_variation", 1, 401, None), (31, "stock_variation", 1, 200, feed), (32, "stock_proxy", 0, 200, "<p></p>")]
+    polls, _ = history.stock_history(classify_captures(captures(spark, caps)), watches(spark, *[watch(w, "stock", color="red", size="M") for w in (30, 31, 32)]))
+    assert sorted((r["watch_id"], r["ok"], r["reason"]) for r in polls.collect()) == [(30, False, "http_error"), (31, False, "no_source"), (32, True, None)]
+
+
+def test_a_last_match_without_title_is_a_match(spark):
+    movies = [{"theabKindCd": "X", "playStartTime": "10:00", "movieNm": t} for t in ("Alpha", None)]
+    c = classify_captures(captures(spark, [(40, "feed_b", 1, 200, json.dumps({"megaMap": {"movieFormList": movies}})), (41, "feed_b", 1, 200, json.dumps({"megaMap": {"movieFormList": movies}}))]))
+    w = watches(spark, watch(40, "title", phrase=""), watch(41, "title", phrase="Beta"))
+    polls, _ = history.title_history(c, w)
+    got = history.resolved_titles(polls, history.title_matches(c, w), w).collect()
+    assert {r["watch_id"]: (r["matched"], r["full_title"]) for r in got} == {40: (True, None), 41: (False, "Beta")}
