@@ -19,6 +19,7 @@ from snapwatch.sources import feeds, html, quality
 from snapwatch.sources.captures import active_polls as _active_polls
 from snapwatch.sources.captures import classified as _classified
 from snapwatch.sources.captures import classify_captures
+from snapwatch.sources.responses import STOCK, responses
 from snapwatch.sources.state import (
     latest_version, read_outbox, read_state, read_version, stage, work_dir, write_outbox,
     write_state, write_version,
@@ -67,7 +68,7 @@ def page_frontier_job(spark, root):
 
 
 def board_rows_job(spark, root):
-    return history.board_rows(classify_captures(_lake(spark, root).captures)).drop("scope")
+    return history.board_rows(responses(_lake(spark, root).captures, "board")).drop("scope")
 
 
 def csrf_tokens_job(spark, root):
@@ -78,49 +79,49 @@ def csrf_tokens_job(spark, root):
 
 
 def jsonld_blocks_job(spark, root):
-    return feeds.jsonld_blocks(classify_captures(_lake(spark, root).captures))
+    return feeds.jsonld_blocks(_lake(spark, root).captures)
 
 
 def product_variants_job(spark, root):
-    return feeds.product_variants(feeds.jsonld_blocks(classify_captures(_lake(spark, root).captures)))
+    return feeds.product_variants(responses(_lake(spark, root).captures, "stock_proxy", "stock_direct"))
 
 
 def variation_options_job(spark, root):
-    return feeds.variation_options(classify_captures(_lake(spark, root).captures))
+    return feeds.variation_options(responses(_lake(spark, root).captures, "stock_variation"))
 
 
 def slot_rows_job(spark, root):
     lake = _lake(spark, root)
-    return feeds.slot_rows(classify_captures(lake.captures), lake.courses).drop("seq")
+    return feeds.slot_rows(responses(lake.captures, "slots"), lake.courses).drop("seq")
 
 
 def showtimes_a_job(spark, root):
-    return feeds.showtimes_a(classify_captures(_lake(spark, root).captures))
+    return feeds.showtimes_a(responses(_lake(spark, root).captures, "feed_a"))
 
 
 def showtimes_b_job(spark, root):
-    return feeds.showtimes_b(classify_captures(_lake(spark, root).captures))
+    return feeds.showtimes_b(responses(_lake(spark, root).captures, "feed_b"))
 
 
 def board_matches_job(spark, root):
     lake = _lake(spark, root)
-    return history.board_matches(history.board_rows(classify_captures(lake.captures)), lake.watches) \
+    return history.board_matches(history.board_rows(responses(lake.captures, "board")), lake.watches) \
         .drop("scope")
 
 
 def premium_showtimes_job(spark, root):
     lake = _lake(spark, root)
-    return history.premium_showtimes(classify_captures(lake.captures), lake.watches)
+    return history.premium_showtimes(responses(lake.captures, "feed_a", "feed_b"), lake.watches)
 
 
 def title_matches_job(spark, root):
     lake = _lake(spark, root)
-    return history.title_matches(classify_captures(lake.captures), lake.watches)
+    return history.title_matches(responses(lake.captures, "feed_b"), lake.watches)
 
 
 def showtime_digests_job(spark, root):
     lake = _lake(spark, root)
-    c = classify_captures(lake.captures)
+    c = stage(responses(lake.captures, "feed_a", "feed_b"), "responses")
     parts = [history.screen_history(c, lake.watches), history.title_history(c, lake.watches)]
     out = None
     for polls, items in parts:
@@ -136,7 +137,7 @@ def showtime_digests_job(spark, root):
 
 def resolved_titles_job(spark, root):
     lake = _lake(spark, root)
-    c = classify_captures(lake.captures)
+    c = stage(responses(lake.captures, "feed_b"), "responses")
     polls, _ = history.title_history(c, lake.watches)
     return history.resolved_titles(polls, history.title_matches(c, lake.watches), lake.watches)
 
@@ -153,18 +154,18 @@ def product_keys_job(spark, root):
 
 def matched_variants_job(spark, root):
     lake = _lake(spark, root)
-    v = feeds.product_variants(feeds.jsonld_blocks(classify_captures(lake.captures)))
+    v = feeds.product_variants(responses(lake.captures, "stock_proxy", "stock_direct"))
     return stock.matched_variants(v, lake.watches)
 
 
 def stock_verdicts_job(spark, root):
     lake = _lake(spark, root)
-    return stock.stock_verdicts(classify_captures(lake.captures), lake.watches)
+    return stock.stock_verdicts(responses(lake.captures, *STOCK), lake.watches)
 
 
 def best_source_job(spark, root):
     lake = _lake(spark, root)
-    return stock.best_source(classify_captures(lake.captures), lake.watches)
+    return stock.best_source(responses(lake.captures, *STOCK), lake.watches)
 
 
 def due_requests_job(spark, root, as_of=DEFAULT_AS_OF):
@@ -201,7 +202,7 @@ def due_requests_job(spark, root, as_of=DEFAULT_AS_OF):
 def _history(spark, root, all_courses=False):
     """The polls and items tables of every watch, written once and read back."""
     lake = _lake(spark, root)
-    polls, items = history.all_history(lake.captures, lake.watches, lake.courses, keep=stage, all_courses=all_courses)
+    polls, items = history.all_history(stage(responses(lake.captures), "responses"), lake.watches, lake.courses, all_courses)
     return lake, stage(polls, "polls"), stage(items, "items")
 
 

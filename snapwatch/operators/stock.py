@@ -40,7 +40,7 @@ def matched_variants(variants: DataFrame, watches: DataFrame) -> DataFrame:
             .select("watch_id", "poll_ts", "source", "seq", "block_pos", "var_pos", "in_stock"))
 
 
-def stock_verdicts(classified: DataFrame, watches: DataFrame) -> DataFrame:
+def stock_verdicts(responses: DataFrame, watches: DataFrame) -> DataFrame:
     """One verdict per distinct status-200 stock response of a stock watch.
 
     Proxy pages take the first match in page order; direct pages the first
@@ -49,11 +49,11 @@ def stock_verdicts(classified: DataFrame, watches: DataFrame) -> DataFrame:
     as its ``selectable`` flag.  Without a match the response is out of stock.
     """
     stock_w = watches.where(F.col("kind") == "stock")
-    responses = (classified.where(F.col("source").startswith("stock_") & (F.col("status") == 200))
+    responses = (responses.where(F.col("source").startswith("stock_") & (F.col("status") == 200))
                  .join(stock_w.select("watch_id"), "watch_id", "left_semi"))
     key = ["watch_id", "poll_ts", "source", "seq"]
 
-    variants = feeds.product_variants(feeds.jsonld_blocks(responses))
+    variants = feeds.product_variants(responses)
     page_pick = F.when(F.col("source") == "stock_proxy", F.struct("block_pos", "var_pos")) \
         .otherwise(F.struct((-F.col("block_pos")).alias("block_pos"), "var_pos"))
     pages = matched_variants(variants, watches).groupBy(*key).agg(
@@ -72,21 +72,21 @@ def stock_verdicts(classified: DataFrame, watches: DataFrame) -> DataFrame:
                     F.coalesce("v_in_stock", F.lit(False)).alias("in_stock")))
 
 
-def best_source(classified: DataFrame, watches: DataFrame) -> DataFrame:
+def best_source(responses: DataFrame, watches: DataFrame) -> DataFrame:
     """Verdict of each stock poll from its highest-ranked usable response.
 
     Rank 1 is any status-200 proxy page (even without a match, which reads as
     out of stock), rank 2 a variation feed that found the size (lowest seq
     first), rank 3 the first status-200 direct page.  A poll with none failed.
     """
-    v = stock_verdicts(classified, watches)
+    v = stock_verdicts(responses, watches)
     rank = (F.when(F.col("source") == "stock_proxy", 1)
             .when((F.col("source") == "stock_variation") & F.col("matched"), 2)
             .when(F.col("source") == "stock_direct", 3))
     top = (v.withColumn("rank", rank).where(F.col("rank").isNotNull())
            .groupBy("watch_id", "poll_ts")
            .agg(F.min(F.struct("rank", "seq", "source", "in_stock")).alias("t")))
-    stock_polls = (classified.where(F.col("source").startswith("stock_"))
+    stock_polls = (responses.where(F.col("source").startswith("stock_"))
                    .join(watches.where(F.col("kind") == "stock").select("watch_id"), "watch_id", "left_semi")
                    .select("watch_id", "poll_ts").distinct())
     return (stock_polls.join(top, ["watch_id", "poll_ts"], "left")

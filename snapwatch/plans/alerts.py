@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from snapwatch.operators import changes
 from snapwatch.plans import history
-from snapwatch.sources.captures import classify_captures
+from snapwatch.sources.responses import STOCK, responses as read_responses
 from snapwatch.sources.state import stage
 
 
@@ -21,6 +21,11 @@ def _owner(watches: DataFrame) -> DataFrame:
     return watches.select("watch_id", "owner_id", "name", "target_date")
 
 
+def _read(captures: DataFrame, *sources: str) -> DataFrame:
+    """Responses written once, since outcomes, items and titles all come from them."""
+    return stage(read_responses(captures, *sources), "responses")
+
+
 def _ok_gated(polls, items, watches, dated=True):
     """Gated polls and their items, each written once: both feed several policy branches."""
     gated = stage(history.gate(polls, watches, dated), "gated_polls")
@@ -29,28 +34,28 @@ def _ok_gated(polls, items, watches, dated=True):
 
 # Gated poll history of each watcher kind: (polls, items) ready for its policy.
 
-def board_source(classified: DataFrame, watches: DataFrame):
-    polls, items = history.board_history(classified, watches, keep=stage)
+def board_source(responses: DataFrame, watches: DataFrame):
+    polls, items = history.board_history(responses, watches)
     return _ok_gated(polls, items, history.of_kind(watches, "board"))
 
 
-def slot_source(classified: DataFrame, watches: DataFrame, courses: DataFrame, require_all: bool = False):
-    polls, items = history.slot_history(classified, watches, courses, require_all)
+def slot_source(responses: DataFrame, watches: DataFrame, courses: DataFrame, require_all: bool = False):
+    polls, items = history.slot_history(responses, watches, courses, require_all)
     return _ok_gated(polls, items, history.of_kind(watches, "slots"))
 
 
-def screen_source(classified: DataFrame, watches: DataFrame):
-    polls, items = history.screen_history(classified, watches)
+def screen_source(responses: DataFrame, watches: DataFrame):
+    polls, items = history.screen_history(responses, watches)
     return _ok_gated(polls, items, history.of_kind(watches, "screens_a", "screens_b"))
 
 
-def title_source(classified: DataFrame, watches: DataFrame):
-    polls, items = history.title_history(classified, watches)
+def title_source(responses: DataFrame, watches: DataFrame):
+    polls, items = history.title_history(responses, watches)
     return _ok_gated(polls, items, history.of_kind(watches, "title"))
 
 
-def stock_source(classified: DataFrame, watches: DataFrame):
-    polls, items = history.stock_history(classified, watches)
+def stock_source(responses: DataFrame, watches: DataFrame):
+    polls, items = history.stock_history(responses, watches)
     return _ok_gated(polls, items, history.of_kind(watches, "stock"), dated=False)
 
 
@@ -91,18 +96,18 @@ def screen_alerts_from(fired: DataFrame, watches) -> DataFrame:
                                 F.date_format("target_date", "yyyyMMdd"), _digest()).alias("message")))
 
 
-def title_alerts_from(fired: DataFrame, polls, classified, watches) -> DataFrame:
-    titles = history.resolved_titles(polls, history.title_matches(classified, watches), watches)
+def title_alerts_from(fired: DataFrame, polls, responses, watches) -> DataFrame:
+    titles = history.resolved_titles(polls, history.title_matches(responses, watches), watches)
     return (fired.join(titles, ["watch_id", "poll_ts"]).join(_owner(watches), "watch_id")
             .select("watch_id", "owner_id", "poll_ts", "full_title", _digest().alias("digest"),
                     F.concat_ws(" ", "name", "full_title", F.lit("opened in"),
                                 F.date_format("target_date", "yyyyMMdd"), _digest()).alias("message")))
 
 
-def restock_alerts_from(source, classified, watches, baselines) -> DataFrame:
+def restock_alerts_from(source, responses, watches, baselines) -> DataFrame:
     polls, items = source
     new = changes.appearances(polls, items, baselines)
-    best = history.best_source(classified, watches).select("watch_id", "poll_ts", "source")
+    best = history.best_source(responses, watches).select("watch_id", "poll_ts", "source")
     return (new.join(best, ["watch_id", "poll_ts"]).join(_owner(watches), "watch_id")
             .select("watch_id", "owner_id", "poll_ts", "source", "item",
                     F.col("item").alias("message")))
@@ -110,39 +115,39 @@ def restock_alerts_from(source, classified, watches, baselines) -> DataFrame:
 
 def board_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
     """New matching board posts under the replace policy; message is the item."""
-    return board_alerts_from(board_source(classify_captures(captures), watches), watches, baselines)
+    return board_alerts_from(board_source(_read(captures, "board"), watches), watches, baselines)
 
 
 def slot_alerts(captures: DataFrame, watches: DataFrame, courses: DataFrame,
                 baselines: DataFrame) -> DataFrame:
     """Newly opened tee times under the first-seen policy, one alert per watch and item."""
-    src = slot_source(classify_captures(captures), watches, courses, False)
+    src = slot_source(_read(captures, "slots"), watches, courses, False)
     return slot_alerts_from(src, watches, baselines)
 
 
 def slot_alerts_scoped(captures: DataFrame, watches: DataFrame, courses: DataFrame,
                        baselines: DataFrame) -> DataFrame:
     """Replace policy per watch and date: a slot that reopens alerts again."""
-    src = slot_source(classify_captures(captures), watches, courses, True)
+    src = slot_source(_read(captures, "slots"), watches, courses, True)
     return slot_alerts_scoped_from(src, watches, baselines)
 
 
 def screen_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
     """Premium-screen digests under the sticky policy."""
-    polls, items = screen_source(classify_captures(captures), watches)
+    polls, items = screen_source(_read(captures, "feed_a", "feed_b"), watches)
     return screen_alerts_from(changes.sticky_digests(polls, items, baselines), watches)
 
 
 def title_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
     """Showtime digests for a title phrase under the sticky policy, naming the full title."""
-    c = classify_captures(captures)
+    c = _read(captures, "feed_b")
     polls, items = title_source(c, watches)
     return title_alerts_from(changes.sticky_digests(polls, items, baselines), polls, c, watches)
 
 
 def restock_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
     """Stock watches whose colour and size came into stock since the previous ok poll."""
-    c = classify_captures(captures)
+    c = _read(captures, *STOCK)
     return restock_alerts_from(stock_source(c, watches), c, watches, baselines)
 
 
@@ -194,7 +199,7 @@ def run_watchers(captures, watches, courses, baselines):
     slots add every alerted item to what they had.  Watches without an ok (or
     firing) poll keep their rows unchanged, repeats included.
     """
-    c = classify_captures(captures)
+    c = _read(captures)
     board_src = board_source(c, watches)
     slot_src = slot_source(c, watches, courses, False)
     screen_src = screen_source(c, watches)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from snapwatch.functions import py_strip, weekday_label
 from snapwatch.operators import filters
 from snapwatch.operators.stock import best_source
-from snapwatch.sources import feeds, html
-from snapwatch.sources.captures import POLL_KEY, classify_captures
+from snapwatch.sources import feeds
+from snapwatch.sources.captures import POLL_KEY
 
 ITEM_COLS = ["watch_id", "poll_ts", "scope", "pos", "item"]
 POLL_COLS = ["watch_id", "poll_ts", "scope", "ok", "reason"]
@@ -40,12 +40,12 @@ def _join_on_poll(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(right, cond, how).select(*[left[c] for c in left.columns], *[right[c] for c in rest])
 
 
-def capture_summary(classified: DataFrame) -> DataFrame:
+def capture_summary(responses: DataFrame) -> DataFrame:
     """Per poll: the first failing response by seq and the count of ok slot course feeds."""
     fail = F.when(~F.col("ok"), F.struct("seq", "reason"))
     course_ok = F.when(F.col("ok") & (F.col("source") == "slots") & F.col("seq").between(1, 3),
                        F.col("seq"))
-    return classified.groupBy(*POLL_KEY).agg(
+    return responses.groupBy(*POLL_KEY).agg(
         F.min(fail).alias("first_fail"),
         F.count_distinct(course_ok).alias("n_course_ok"),
         F.count(F.lit(1)).alias("n_captures"))
@@ -58,11 +58,10 @@ def _outcome(summary: DataFrame, ok: Column, reason: Column) -> DataFrame:
 
 # ---------------------------------------------------------------- board
 
-def board_rows(classified: DataFrame) -> DataFrame:
+def board_rows(responses: DataFrame) -> DataFrame:
     """Table rows of status-200 board pages (seq >= 1) with the post date and weekday."""
-    pages = classified.where((F.col("source") == "board") & (F.col("seq") >= 1)
-                             & (F.col("status") == 200))
-    rows = html.table_rows(pages)
+    rows = responses.where(F.col("source") == "board").select(
+        "watch_id", "poll_ts", "scope", "seq", F.posexplode("cells").alias("row_pos", "cells"))
     post_date = F.try_to_date(F.get("cells", 1), "yyyy-M-d")
     return rows.select(
         "watch_id", "poll_ts", "scope", "seq", "row_pos", "cells",
@@ -87,18 +86,10 @@ def board_matches(rows: DataFrame, watches: DataFrame) -> DataFrame:
                     label.alias("label"), item.alias("item")))
 
 
-def _same_frame(df: DataFrame, name: str) -> DataFrame:
-    return df
-
-
-def board_history(classified: DataFrame, watches: DataFrame, keep=_same_frame):
-    """Board polls fail on any non-200 page or any short or undated row.
-
-    ``keep(df, name)`` may materialise the parsed rows, which feed both the
-    poll outcomes and the items (see ``snapwatch.sources.state.stage``).
-    """
-    board = classified.where(F.col("source") == "board")
-    rows = keep(board_rows(board), "board_rows")
+def board_history(responses: DataFrame, watches: DataFrame):
+    """Board polls fail on any non-200 page or any short or undated row."""
+    board = responses.where(F.col("source") == "board")
+    rows = board_rows(board)
     bad = (rows.where((F.col("n_cells") < 7) | F.col("post_date").isNull())
            .select(*POLL_KEY).distinct().withColumn("bad_row", F.lit(True)))
     summary = _join_on_poll(capture_summary(board), bad, "left")
@@ -121,7 +112,7 @@ def slot_items(rows: DataFrame, watches: DataFrame) -> DataFrame:
                      ["seq", "feed_pos"]).select(*ITEM_COLS)
 
 
-def slot_history(classified: DataFrame, watches: DataFrame, courses: DataFrame,
+def slot_history(responses: DataFrame, watches: DataFrame, courses: DataFrame,
                  require_all: bool = False):
     """Slot polls per (watch, poll time, scope).
 
@@ -129,7 +120,7 @@ def slot_history(classified: DataFrame, watches: DataFrame, courses: DataFrame,
     (scoped policy); otherwise one ok course feed suffices (first-seen), since
     partial rows never retract an alert there.
     """
-    slots = classified.where(F.col("source") == "slots")
+    slots = responses.where(F.col("source") == "slots")
     summary = capture_summary(slots)
     ok = (F.col("n_course_ok") == 3) if require_all else (F.col("n_course_ok") > 0)
     polls = _outcome(summary, ok, F.coalesce(F.col("first_fail.reason"), F.lit("no_source")))
@@ -139,27 +130,27 @@ def slot_history(classified: DataFrame, watches: DataFrame, courses: DataFrame,
 
 # ---------------------------------------------------------------- screens and titles
 
-def premium_showtimes(classified: DataFrame, watches: DataFrame) -> DataFrame:
+def premium_showtimes(responses: DataFrame, watches: DataFrame) -> DataFrame:
     """Feed A rows of screens_a watches and feed B rows of screens_b watches of the asked kinds."""
     def pick(rows, kind):
         w = of_kind(watches, kind).select("watch_id", "kinds")
         return (rows.join(w, "watch_id").where(filters.of_kinds(F.col("kind"), F.col("kinds")))
                 .select("watch_id", "poll_ts", "pos", "kind", "start"))
-    a = pick(feeds.showtimes_a(classified), "screens_a")
-    b = pick(feeds.showtimes_b(classified).drop("title"), "screens_b")
+    a = pick(feeds.showtimes_a(responses), "screens_a")
+    b = pick(feeds.showtimes_b(responses).drop("title"), "screens_b")
     return a.unionByName(b)
 
 
-def title_matches(classified: DataFrame, watches: DataFrame) -> DataFrame:
+def title_matches(responses: DataFrame, watches: DataFrame) -> DataFrame:
     """Feed B rows of title watches whose title holds the watch's phrase."""
     w = of_kind(watches, "title").select("watch_id", "phrase")
-    return (feeds.showtimes_b(classified).join(w, "watch_id")
+    return (feeds.showtimes_b(responses).join(w, "watch_id")
             .where(filters.title_contains(F.col("title"), F.col("phrase")))
             .select("watch_id", "poll_ts", "pos", "start", "title"))
 
 
-def _feed_polls(classified: DataFrame, sources) -> DataFrame:
-    summary = capture_summary(classified.where(F.col("source").isin(*sources)))
+def _feed_polls(responses: DataFrame, sources) -> DataFrame:
+    summary = capture_summary(responses.where(F.col("source").isin(*sources)))
     return _outcome(summary, F.col("first_fail").isNull(), F.col("first_fail.reason"))
 
 
@@ -169,17 +160,17 @@ def _start_items(kept: DataFrame) -> DataFrame:
     return _renumber(rows, ["feed_pos"]).select(*ITEM_COLS)
 
 
-def screen_history(classified: DataFrame, watches: DataFrame):
+def screen_history(responses: DataFrame, watches: DataFrame):
     """Screens polls fail on any failing feed response; items are kept start times."""
-    polls = _feed_polls(classified, ["feed_a", "feed_b"])
+    polls = _feed_polls(responses, ["feed_a", "feed_b"])
     polls = polls.join(of_kind(watches, "screens_a", "screens_b").select("watch_id"), "watch_id", "left_semi")
-    return polls, _start_items(premium_showtimes(classified, watches))
+    return polls, _start_items(premium_showtimes(responses, watches))
 
 
-def title_history(classified: DataFrame, watches: DataFrame):
-    polls = _feed_polls(classified, ["feed_b"])
+def title_history(responses: DataFrame, watches: DataFrame):
+    polls = _feed_polls(responses, ["feed_b"])
     polls = polls.join(of_kind(watches, "title").select("watch_id"), "watch_id", "left_semi")
-    return polls, _start_items(title_matches(classified, watches))
+    return polls, _start_items(title_matches(responses, watches))
 
 
 def resolved_titles(polls: DataFrame, matches: DataFrame, watches: DataFrame) -> DataFrame:
@@ -199,17 +190,14 @@ def stock_item(name: Column, size: Column) -> Column:
     return F.concat_ws(" ", name, size, F.lit("재고있음"))
 
 
-def stock_history(classified: DataFrame, watches: DataFrame, keep=_same_frame):
+def stock_history(responses: DataFrame, watches: DataFrame):
     """Stock polls are ok when some landed response is usable (see ``best_source``).
 
     A failed poll has the reason of its first failing response, or 'no_source' where all
     responses came but none names the product.
-
-    ``keep(df, name)`` may materialise the verdicts, which feed both the poll
-    outcomes and the items.
     """
-    best = keep(best_source(classified, watches), "best_source")
-    fails = capture_summary(classified.where(F.col("source").startswith("stock_"))).select("watch_id", "poll_ts", "first_fail.reason")
+    best = best_source(responses, watches)
+    fails = capture_summary(responses.where(F.col("source").startswith("stock_"))).select("watch_id", "poll_ts", "first_fail.reason")
     polls = best.join(fails, ["watch_id", "poll_ts"], "left").select(
         "watch_id", "poll_ts", F.lit(None).cast("date").alias("scope"), "ok",
         F.when(~F.col("ok"), F.coalesce("reason", F.lit("no_source"))).alias("reason"))
@@ -222,14 +210,13 @@ def stock_history(classified: DataFrame, watches: DataFrame, keep=_same_frame):
 
 # ---------------------------------------------------------------- all kinds
 
-def all_history(captures: DataFrame, watches: DataFrame, courses: DataFrame, keep=_same_frame, all_courses: bool = False):
+def all_history(responses: DataFrame, watches: DataFrame, courses: DataFrame, all_courses: bool = False):
     """Polls and items of every watch kind (``poll_outcomes`` and the snapshot items).
 
     With ``all_courses`` a slot poll is ok only if all its course feeds are.
     """
-    c = classify_captures(captures)
-    parts = [board_history(c, watches, keep), slot_history(c, watches, courses, all_courses),
-             screen_history(c, watches), title_history(c, watches), stock_history(c, watches, keep)]
+    parts = [board_history(responses, watches), slot_history(responses, watches, courses, all_courses),
+             screen_history(responses, watches), title_history(responses, watches), stock_history(responses, watches)]
     polls = parts[0][0]
     items = parts[0][1]
     for p, i in parts[1:]:

@@ -66,6 +66,15 @@ SNAPSHOTS = _struct(
     ("watch_id", _l), ("poll_ts", _ts), ("scope", _d), ("ok", T.BooleanType()),
     ("items", T.ArrayType(_s)),
 )
+# Distinct responses with the rows extracted from their bodies; see sources.responses.
+RESPONSES = _struct(
+    ("watch_id", _l), ("poll_ts", _ts), ("scope", _d), ("source", _s), ("seq", _i), ("course", _i), ("status", _i),
+    ("ok", T.BooleanType()), ("reason", _s), ("landed_ts", _ts),
+    ("cells", T.ArrayType(T.ArrayType(_s))), ("times", T.ArrayType(_s)),
+    ("showings", T.ArrayType(_struct(("kind", _s), ("start", _s), ("title", _s)))),
+    ("variants", T.ArrayType(_struct(("block_pos", _i), ("var_pos", _i), ("color", _s), ("size", _s), ("availability", _s)))),
+    ("options", T.ArrayType(_struct(("attr_pos", _i), ("val_pos", _i), ("size", _s), ("selectable", T.BooleanType())))),
+)
 STATE = BASELINES
 CARD_STATE = _struct(
     ("owner_id", _l), ("card_id", _s), ("used", _l), ("off_ids", T.ArrayType(_s)),

@@ -1,9 +1,8 @@
-"""JSON payloads of landed responses, flattened with ``from_json`` and ``posexplode``.
+"""Rows of the feeds and shop pages in responses, and of saved tracker documents.
 
-Each extractor takes classified captures (see ``classify_captures``) and keeps
-the feed's source order in a ``pos`` column before any shuffle, so later
-aggregations can restore feed order.  Repeated landings of a response are
-counted once on the extracted rows (``once``), so bodies are never shuffled.
+Each function takes responses as ``sources.responses`` reads them and gives one row per
+extracted row, with its place in the source (``pos``), so that later aggregations can
+restore the source's order.
 """
 
 from __future__ import annotations
@@ -12,104 +11,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwatch import schemas
-from snapwatch.functions import hhmm_to_clock
 from snapwatch.sources.captures import json_object, once
+from snapwatch.sources.responses import product_group, script_blocks
 
 IN_STOCK = ["http://schema.org/InStock"]
 
-# A JSON-LD block exactly as the shop writes it: this tag, no other attributes.
-JSONLD_SCRIPT = r'(?s)<script type="application/ld\+json">(.*?)</script>'
 
-
-def _ok(classified: DataFrame, source: str) -> DataFrame:
-    return classified.where((F.col("source") == source) & F.col("ok"))
-
-
-def slot_rows(classified: DataFrame, courses: DataFrame) -> DataFrame:
+def slot_rows(responses: DataFrame, courses: DataFrame) -> DataFrame:
     """Tee times of ok course feeds (seq 1 to 3), labelled with the course name.
 
     The course dimension is a handful of rows; the planner broadcasts it by
     its measured size (``spark.sql.autoBroadcastJoinThreshold``) and falls back
     to a shuffle join should it ever outgrow that.
     """
-    feeds = _ok(classified, "slots").where(F.col("seq").between(1, 3))
-    rows = feeds.select(
-        "watch_id", "poll_ts", "scope", "seq", "course",
-        F.posexplode(F.from_json("body", schemas.SLOT_FEED)["data"]).alias("pos", "slot"),
-    )
-    return (once(rows, "pos").join(courses.dropDuplicates(["course"]), "course")
-            .select("watch_id", "poll_ts", "scope", "seq", "course", "course_name", "pos",
-                    F.coalesce(F.col("slot.rtime"), F.lit("")).alias("rtime")))
+    rows = responses.where(F.col("source") == "slots").select(
+        "watch_id", "poll_ts", "scope", "seq", "course", F.posexplode("times").alias("pos", "rtime"))
+    return rows.join(courses.dropDuplicates(["course"]), "course").select(
+        "watch_id", "poll_ts", "scope", "seq", "course", "course_name", "pos", "rtime")
+
 
+def _showings(responses: DataFrame, source: str) -> DataFrame:
+    rows = responses.where(F.col("source") == source).select("watch_id", "poll_ts", F.posexplode("showings").alias("pos", "s"))
+    return rows.select("watch_id", "poll_ts", "pos", "s.kind", "s.start", "s.title")
 
-def showtimes_a(classified: DataFrame) -> DataFrame:
+
+def showtimes_a(responses: DataFrame) -> DataFrame:
     """Feed A showtimes: screen kind and 'HH:mm' start, empty start times dropped."""
-    rows = once(_ok(classified, "feed_a").select(
-        "watch_id", "poll_ts", "seq",
-        F.posexplode(F.from_json("body", schemas.FEED_A)["data"]).alias("pos", "s")), "pos")
-    t = F.col("s.scnsrtTm")
-    return (rows.where(t.isNotNull() & (t != ""))
-            .select("watch_id", "poll_ts", "pos", F.col("s.tcscnsGradNm").alias("kind"),
-                    hhmm_to_clock(t).alias("start")))
+    return _showings(responses, "feed_a").where("start is not null").drop("title")
 
 
-def showtimes_b(classified: DataFrame) -> DataFrame:
+def showtimes_b(responses: DataFrame) -> DataFrame:
     """Feed B showtimes: screen kind, start time and title, all as given."""
-    rows = once(_ok(classified, "feed_b").select(
-        "watch_id", "poll_ts", "seq",
-        F.posexplode(F.from_json("body", schemas.FEED_B)["megaMap"]["movieFormList"])
-        .alias("pos", "s")), "pos")
-    return rows.select("watch_id", "poll_ts", "pos",
-                       F.col("s.theabKindCd").alias("kind"),
-                       F.col("s.playStartTime").alias("start"),
-                       F.col("s.movieNm").alias("title"))
+    return _showings(responses, "feed_b")
 
 
-def jsonld_blocks(classified: DataFrame) -> DataFrame:
-    """ProductGroup JSON-LD blocks of status-200 shop pages, numbered in page order.
+def jsonld_blocks(captures: DataFrame) -> DataFrame:
+    """ProductGroup JSON-LD blocks of status-200 shop pages in ``captures``, numbered in page order.
 
     Every exactly written ``<script type="application/ld+json">`` element gets
     a ``block_pos``; blocks that are not a JSON object of ``@type``
     ProductGroup are then dropped without renumbering.
     """
-    pages = classified.where(F.col("source").isin("stock_proxy", "stock_direct")
-                             & (F.col("status") == 200))
-    blocks = pages.select(
-        "watch_id", "poll_ts", "source", "seq",
-        F.posexplode(F.regexp_extract_all("body", F.lit(JSONLD_SCRIPT), 1)).alias("block_pos", "block"))
-    is_group = (F.get_json_object("block", "$['@type']") == "ProductGroup") & json_object(F.col("block"))
-    return once(blocks.where(F.coalesce(is_group, F.lit(False))), "block_pos")
+    pages = captures.where(F.col("source").isin("stock_proxy", "stock_direct") & (F.col("status") == 200))
+    blocks = pages.select("watch_id", "poll_ts", "source", "seq", F.posexplode(script_blocks(F.col("body"))).alias("block_pos", "block"))
+    return once(blocks.where(product_group(F.col("block"))), "block_pos")
 
 
-def product_variants(blocks: DataFrame, in_stock_values=IN_STOCK) -> DataFrame:
+def product_variants(responses: DataFrame, in_stock_values=IN_STOCK) -> DataFrame:
     """One row per ``hasVariant`` element; missing colour, size or availability become ''."""
-    rows = blocks.select(
-        "watch_id", "poll_ts", "source", "seq", "block_pos",
-        F.posexplode(F.from_json("block", schemas.PRODUCT_GROUP)["hasVariant"]).alias("var_pos", "v"))
-    availability = F.coalesce(F.col("v.offers.availability"), F.lit(""))
-    return rows.select(
-        "watch_id", "poll_ts", "source", "seq", "block_pos", "var_pos",
-        F.coalesce(F.col("v.color"), F.lit("")).alias("color"),
-        F.coalesce(F.col("v.size"), F.lit("")).alias("size"),
-        availability.alias("availability"),
-        availability.isin(*in_stock_values).alias("in_stock"))
-
-
-def variation_options(classified: DataFrame, attribute: str = "size") -> DataFrame:
-    """Options of one variation attribute with their ``selectable`` flag (false if missing)."""
-    feeds = classified.where((F.col("source") == "stock_variation") & (F.col("status") == 200)
-                             & json_object(F.col("body")))
-    attrs = feeds.select(
-        "watch_id", "poll_ts", "seq",
-        F.posexplode(F.from_json("body", schemas.VARIATION_FEED)["product"]["variationAttributes"])
-        .alias("attr_pos", "a"))
-    values = attrs.where(F.col("a.attributeId") == attribute).select(
-        "watch_id", "poll_ts", "seq", "attr_pos",
-        F.posexplode("a.values").alias("val_pos", "o"))
-    return once(values.select(
-        "watch_id", "poll_ts", "seq", "attr_pos", "val_pos",
-        F.coalesce(F.col("o.displayValue"), F.lit("")).alias("size"),
-        F.coalesce(F.col("o.selectable"), F.lit(False)).alias("selectable")), "attr_pos", "val_pos")
+    return responses.select("watch_id", "poll_ts", "source", "seq", F.explode("variants").alias("v")).select(
+        "watch_id", "poll_ts", "source", "seq", "v.*", F.col("v.availability").isin(*in_stock_values).alias("in_stock"))
+
+
+def variation_options(responses: DataFrame) -> DataFrame:
+    """Size options of variation feeds with their ``selectable`` flag (false if missing)."""
+    return responses.where(F.col("source") == "stock_variation").select(
+        "watch_id", "poll_ts", "seq", F.explode("options").alias("o")).select("watch_id", "poll_ts", "seq", "o.*")
 
 
 def card_state_rows(card_saves: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from html.parser import HTMLParser
 from typing import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,27 +171,21 @@ def _label_page(label: str):
     return page if -(2 ** 31) <= page < 2 ** 31 else None
 
 
-_ROW_KEYS = ["watch_id", "poll_ts", "scope", "seq"]
+def with_cells(pages: DataFrame) -> DataFrame:
+    """``pages`` with ``cells`` in place of their body: the cell texts of each table row, in page order.
 
-
-def table_rows(pages: DataFrame) -> DataFrame:
-    """One row per ``<tr>`` with ``<td>`` cells: key columns, ``row_pos`` and ``cells``.
-
-    ``pages`` needs ``watch_id, poll_ts, scope, seq, body``.
+    Only status-200 pages after a poll's first are read; the others have null.
     """
-    out_schema = ("watch_id bigint, poll_ts timestamp_ntz, scope date, seq int, "
-                  "row_pos int, cells array<string>")
+    keep = [c for c in pages.columns if c not in ("body", "url")]
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pages.schema if f.name in keep)
+    body = F.when((F.col("status") == 200) & (F.col("seq") >= 1), F.col("body"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            recs = []
-            for w, ts, sc, sq, body in zip(b.watch_id, b.poll_ts, b.scope, b.seq, b.body):
-                for i, cells in enumerate(parse_table_rows(body)):
-                    recs.append((w, ts, sc, sq, i, cells))
-            yield pd.DataFrame.from_records(
-                recs, columns=["watch_id", "poll_ts", "scope", "seq", "row_pos", "cells"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells = [None if b is None else parse_table_rows(b) for b in batch.column(len(keep)).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(cells, pa.list_(pa.list_(pa.string())))], names=[*keep, "cells"])
 
-    return once(pages.select(*_ROW_KEYS, "body").mapInPandas(run, out_schema), "row_pos")
+    return pages.select(*keep, body.alias("body")).mapInArrow(run, f"{fields}, cells array<array<string>>")
 
 
 def pager_labels(pages: DataFrame) -> DataFrame:

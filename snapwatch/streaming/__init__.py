@@ -6,7 +6,7 @@ and restart from its checkpoint, and so the published results after the
 whole input equal the batch jobs over the same rows.
 """
 
-from snapwatch.streaming.alerts import STREAMS, emitted_alerts, start_alert_stream
+from snapwatch.streaming.alerts import STREAMS, alert_changes, emitted_alerts, start_alert_stream
 from snapwatch.streaming.cards import emitted_progress, start_progress_stream
 from snapwatch.streaming.commands import (
     emitted_replies, published_offsets, published_params, start_params_stream,
@@ -14,6 +14,6 @@ from snapwatch.streaming.commands import (
 from snapwatch.streaming.openings import start_openings_stream, standing_openings
 
 __all__ = [
-    "STREAMS", "emitted_alerts", "start_alert_stream", "emitted_progress", "start_progress_stream",
+    "STREAMS", "alert_changes", "emitted_alerts", "start_alert_stream", "emitted_progress", "start_progress_stream",
     "start_openings_stream", "standing_openings", "emitted_replies", "published_offsets", "published_params", "start_params_stream",
 ]

@@ -8,6 +8,7 @@ from snapwatch.operators import stock
 from snapwatch.plans import alerts, history
 from snapwatch.sources import feeds
 from snapwatch.sources.captures import classify_captures
+from snapwatch.sources.responses import responses
 
 POLL = dt.datetime(2026, 3, 2, 9, 0)
 TARGET = dt.date(2026, 3, 20)
@@ -59,7 +60,7 @@ def test_board_row_kept_and_rendered(spark):
     page = board_page(GOOD, ["1", "2026-03-09", "East", "07:10", "2", "open", "join us"],
                       ["1", "2026-03-06", "East", "10:10", "2", "open", "join us"],
                       ["1", "2026-03-06", "East", "07:10", "2", "open", "couples only"])
-    c = classify_captures(captures(spark, [(10, "board", 0, 200, "<ul></ul>"), (10, "board", 1, 200, page)]))
+    c = responses(captures(spark, [(10, "board", 0, 200, "<ul></ul>"), (10, "board", 1, 200, page)]))
     polls, items = history.board_history(c, watches(spark, board_watch()))
     assert [r["ok"] for r in polls.collect()] == [True]
     assert [r["item"] for r in items.collect()] == ["2026-03-06 금 East 07:10 2 open join us"]
@@ -67,12 +68,12 @@ def test_board_row_kept_and_rendered(spark):
 
 def test_board_cell_text_and_failures(spark):
     nested = ["1", "2026-03-06", "<b> a </b> b ", "07:10", "2", "open", "join us"]
-    ok = classify_captures(captures(spark, [(10, "board", 1, 200, board_page(nested))]))
+    ok = responses(captures(spark, [(10, "board", 1, 200, board_page(nested))]))
     rows = history.board_rows(ok).collect()
     assert rows[0]["cells"][2] == "ab" and rows[0]["weekday"] == 4
 
     for bad in (["only one cell"], ["1", "2026-13-40", "East", "07:10", "2", "open", "join us"]):
-        c = classify_captures(captures(spark, [(10, "board", 1, 200, board_page(GOOD, bad))]))
+        c = responses(captures(spark, [(10, "board", 1, 200, board_page(GOOD, bad))]))
         polls, _ = history.board_history(c, watches(spark, board_watch()))
         assert [(r["ok"], r["reason"]) for r in polls.collect()] == [(False, "bad_row")]
 
@@ -152,7 +153,7 @@ def test_stock_reading_rules(spark):
         ws.append(watch(100 + i, "stock", target_date=None, color="black", size="m"))
         caps.append((100 + i, "stock_proxy", 0, 200, body))
         caps.append((100 + i, "stock_direct", 1, 200, body))
-    verdicts = stock.stock_verdicts(classify_captures(captures(spark, caps)), watches(spark, *ws)).collect()
+    verdicts = stock.stock_verdicts(responses(captures(spark, caps)), watches(spark, *ws)).collect()
     got = {(r["watch_id"], r["source"]): (r["matched"], r["in_stock"]) for r in verdicts}
     for i, (_, matched, first, last_block) in enumerate(cases):
         assert got[(100 + i, "stock_proxy")] == (matched, first), i
@@ -176,7 +177,7 @@ def test_source_precedence(spark):
         (203, "stock_proxy", 0, 500, None), (203, "stock_variation", 1, 404, None),
         (203, "stock_variation", 2, 404, None), (203, "stock_direct", 3, 403, None),
     ]
-    best = stock.best_source(classify_captures(captures(spark, caps)), watches(spark, *ws)).collect()
+    best = stock.best_source(responses(captures(spark, caps)), watches(spark, *ws)).collect()
     got = {r["watch_id"]: (r["ok"], r["source"], r["in_stock"]) for r in best}
     assert got == {200: (True, "stock_proxy", False), 201: (True, "stock_variation", True),
                    202: (True, "stock_direct", True), 203: (False, None, None)}
@@ -193,7 +194,7 @@ def test_variation_options_default_not_selectable(spark):
     body = json.dumps({"product": {"variationAttributes": [
         {"attributeId": "color", "values": [{"displayValue": "Black"}]},
         {"attributeId": "size", "values": [{"displayValue": "M"}, {"displayValue": "L", "selectable": True}]}]}})
-    c = classify_captures(captures(spark, [(400, "stock_variation", 1, 200, body)]))
+    c = responses(captures(spark, [(400, "stock_variation", 1, 200, body)]))
     got = [(r["size"], r["selectable"]) for r in feeds.variation_options(c).orderBy("val_pos").collect()]
     assert got == [("M", False), ("L", True)]
 
@@ -239,20 +240,20 @@ def test_saved_documents_with_repeated_cards_and_text_after_the_end(spark):
 
 def test_text_nodes_are_stripped_whole(spark):
     row = ["1", "2026-03-06", " a < b ", "x &amp; y&lt; z", " p<!-- c --> q ", "<b> r </b> s", "&nbsp;t &"]
-    rows = history.board_rows(classify_captures(captures(spark, [(10, "board", 1, 200, board_page(row))])))
+    rows = history.board_rows(responses(captures(spark, [(10, "board", 1, 200, board_page(row))])))
     assert rows.first()["cells"] == ["1", "2026-03-06", "a < b", "x & y< z", "pq", "rs", "t &"]
 
 
 def test_failed_stock_polls_say_why(spark):
     feed = json.dumps({"product": {"variationAttributes": []}})
     caps = [(30, "stock_proxy", 0, 500, None), (30, "stock_variation", 1, 401, None), (31, "stock_variation", 1, 200, feed), (32, "stock_proxy", 0, 200, "<p></p>")]
-    polls, _ = history.stock_history(classify_captures(captures(spark, caps)), watches(spark, *[watch(w, "stock", color="red", size="M") for w in (30, 31, 32)]))
+    polls, _ = history.stock_history(responses(captures(spark, caps)), watches(spark, *[watch(w, "stock", color="red", size="M") for w in (30, 31, 32)]))
     assert sorted((r["watch_id"], r["ok"], r["reason"]) for r in polls.collect()) == [(30, False, "http_error"), (31, False, "no_source"), (32, True, None)]
 
 
 def test_a_last_match_without_title_is_a_match(spark):
     movies = [{"theabKindCd": "X", "playStartTime": "10:00", "movieNm": t} for t in ("Alpha", None)]
-    c = classify_captures(captures(spark, [(40, "feed_b", 1, 200, json.dumps({"megaMap": {"movieFormList": movies}})), (41, "feed_b", 1, 200, json.dumps({"megaMap": {"movieFormList": movies}}))]))
+    c = responses(captures(spark, [(40, "feed_b", 1, 200, json.dumps({"megaMap": {"movieFormList": movies}})), (41, "feed_b", 1, 200, json.dumps({"megaMap": {"movieFormList": movies}}))]))
     w = watches(spark, watch(40, "title", phrase=""), watch(41, "title", phrase="Beta"))
     polls, _ = history.title_history(c, w)
     got = history.resolved_titles(polls, history.title_matches(c, w), w).collect()

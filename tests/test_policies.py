@@ -180,11 +180,11 @@ def _final_state(kind_polls, kind_items, baselines, policy):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_final_baselines_equal_brute_force(spark, folder):
     from snapwatch.plans import alerts
-    from snapwatch.sources.captures import classify_captures
+    from snapwatch.sources.responses import responses
     from snapwatch.sources.tables import Lake
 
     lake = Lake(spark, str(data_dir() / folder))
-    c = classify_captures(lake.captures)
+    c = responses(lake.captures)
     sources = [(alerts.board_source(c, lake.watches), "replace"),
                (alerts.stock_source(c, lake.watches), "replace"),
                (alerts.screen_source(c, lake.watches), "sticky"),

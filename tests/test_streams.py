@@ -66,12 +66,10 @@ def test_alert_stream_equals_batch(spark, tmp_path, kind, batch_job):
     got = streaming.emitted_alerts(spark, kind, out)
     assert _rows(got, cols) == _rows(batch_job(spark, root), cols)
 
-    # No alert is emitted twice: per row, emissions minus retractions is 0 or 1.
-    outbox = spark.read.parquet(os.path.join(out, "outbox"))
-    net = Counter()
-    for r in outbox.collect():
-        net[tuple(r[c] for c in cols)] += -1 if r["retract"] else 1
-    assert set(net.values()) <= {0, 1}
+    # Each alert is sent once; what is withdrawn can only be restored.
+    said = [(r["change"], tuple(r[c] for c in cols)) for r in streaming.alert_changes(spark, kind, out).orderBy("batch_id").collect()]
+    assert set(Counter(x for change, x in said if change == "sent").values()) <= {1}
+    assert {x for change, x in said if change != "sent"} <= {x for change, x in said if change == "sent"}
 
 
 def test_params_stream_equals_replay(spark, tmp_path):
