@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapwatch import schemas
 from snapwatch.operators import changes, commands as cmd, filters, periods, spells, stock, targets
-from snapwatch.plans import alerts, command_runs, history
+from snapwatch.plans import alerts, command_runs, history, loads, state_log
 from snapwatch.sources import feeds, html, quality
 from snapwatch.sources.captures import active_polls as _active_polls
 from snapwatch.sources.captures import classified as _classified
@@ -316,6 +316,23 @@ def final_baselines_job(spark, root):
     return read_state(spark, path, version=version)
 
 
+def extraction_loads_job(spark, root):
+    """Load every landed response into a new store; returns what each load added."""
+    lake = _lake(spark, root)
+    store = work_dir(spark, "store")
+    loads.load_waiting(spark, lake.captures, store)
+    return loads.load_summary(spark, store, lake.courses)
+
+
+def baseline_changes_job(spark, root):
+    """Changes of the saved alert state by day, written to a new log and read back."""
+    lake = _lake(spark, root)
+    log = state_log.baseline_changes(stage(responses(lake.captures), "responses"), lake.watches, lake.courses, lake.baselines)
+    path = work_dir(spark, "state_log")
+    state_log.add_days(log, path)
+    return spark.read.schema(log.schema).parquet(path).select(*state_log.LOG)
+
+
 def alert_run(spark: SparkSession, captures: DataFrame, watches: DataFrame, courses: DataFrame,
               baselines: DataFrame, state_path: str, outbox_path: str, batch_id: int) -> DataFrame:
     """One incremental run of every watcher over newly landed ``captures``.

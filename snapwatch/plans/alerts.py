@@ -190,7 +190,12 @@ def _outbox_rows(board, slots, screens, titles, stock, watches) -> DataFrame:
 
 
 def run_watchers(captures, watches, courses, baselines):
-    """Every watcher kind over ``captures`` from the saved ``baselines``.
+    """Every watcher kind over ``captures``; see :func:`watch_responses`."""
+    return watch_responses(_read(captures), watches, courses, baselines)
+
+
+def watch_responses(c, watches, courses, baselines):
+    """Every watcher kind over the responses ``c`` from the saved ``baselines``.
 
     Returns ``(outbox, next_baselines)``: all alerts in outbox form, and the
     baseline each watch leaves for the next run under its kind's policy:
@@ -199,7 +204,6 @@ def run_watchers(captures, watches, courses, baselines):
     slots add every alerted item to what they had.  Watches without an ok (or
     firing) poll keep their rows unchanged, repeats included.
     """
-    c = _read(captures)
     board_src = board_source(c, watches)
     slot_src = slot_source(c, watches, courses, False)
     screen_src = screen_source(c, watches)
