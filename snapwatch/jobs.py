@@ -316,6 +316,15 @@ def final_baselines_job(spark, root):
     return read_state(spark, path, version=version)
 
 
+def silent_watches_job(spark, root):
+    """Watches that never alerted, with the reason."""
+    lake = _lake(spark, root)
+    found = stage(responses(lake.captures), "responses")
+    polls, items = history.all_history(found, lake.watches, lake.courses)
+    outbox, _ = alerts.watch_responses(found, lake.watches, lake.courses, lake.baselines)
+    return history.silent_watches(polls, items, lake.watches, outbox)
+
+
 def extraction_loads_job(spark, root):
     """Load every landed response into a new store; returns what each load added."""
     lake = _lake(spark, root)

@@ -242,3 +242,25 @@ def gate(polls: DataFrame, watches: DataFrame, dated: bool = True) -> DataFrame:
     if dated:
         keep = keep & filters.before_target(F.col("poll_ts"), F.col("target_date"))
     return polls.join(w, "watch_id").where(keep).select(*polls.columns)
+
+
+def silent_watches(polls: DataFrame, items: DataFrame, watches: DataFrame, alerted: DataFrame) -> DataFrame:
+    """Why a watch never alerted: (watch_id, owner_id, kind, reason, polls, ok_polls, last_ok) for each watch not in ``alerted``.
+
+    The reason is the first that holds: 'not_polled'; 'inactive', no poll that may alert
+    by its hour and the watch's date; 'failing', none of these is ok; 'no_match', none of
+    the ok ones has an item; 'nothing_new'.  ``ok_polls`` counts the ok ones that may
+    alert, ``last_ok`` is the latest of them.
+    """
+    silent = watches.join(alerted.select("watch_id").distinct(), "watch_id", "left_anti").select("watch_id", "owner_id", "kind", "target_date")
+    active = filters.active_hours(F.col("poll_ts")) & ((F.col("kind") == "stock") | filters.before_target(F.col("poll_ts"), F.col("target_date")))
+    p = polls.join(silent, "watch_id").withColumn("active", active).withColumn("counts", F.col("active") & F.col("ok"))
+    full = items.select(*POLL_KEY).distinct().withColumn("full", F.lit(True))
+    sums = _join_on_poll(p, full, "left").groupBy("watch_id").agg(
+        F.count("*").alias("polls"), F.count_if(F.col("counts")).alias("ok_polls"), F.max(F.when(F.col("counts"), F.col("poll_ts"))).alias("last_ok"),
+        F.count_if(F.col("active")).alias("active"), F.count_if(F.col("counts") & F.col("full")).alias("full"))
+    none = lambda c: F.coalesce(F.col(c), F.lit(0)) == 0
+    reason = (F.when(none("polls"), "not_polled").when(none("active"), "inactive").when(none("ok_polls"), "failing")
+              .when(none("full"), "no_match").otherwise("nothing_new"))
+    return silent.join(sums, "watch_id", "left").select(
+        "watch_id", "owner_id", "kind", reason.alias("reason"), F.coalesce("polls", F.lit(0)).alias("polls"), F.coalesce("ok_polls", F.lit(0)).alias("ok_polls"), "last_ok")
