@@ -47,9 +47,10 @@ def train(labelled: DataFrame, text: str = "text", label: str = "lang", key: str
     A language with no more than ``sample`` texts gives all of them, so every label is
     in the model however rare it is.  The others' texts are picked by a hash of their
     id.  Eight tasks add up their counts, so only eight arrays per language reach the
-    driver.
+    driver.  Texts without a label, or labelled as unknown, are left out; if all are, the
+    model is empty.
     """
-    known = labelled.where(F.col(label).isNotNull() & F.col(text).isNotNull()).select(
+    known = labelled.where((F.lower(label) != UNKNOWN) & F.col(text).isNotNull()).select(
         F.col(label).alias("lang"), F.col(text).alias("body"), F.pmod(F.xxhash64(key), F.lit(1 << 50)).alias("draw"))
     shares = known.groupBy("lang").agg((F.lit(float(sample)) / F.count("*")).alias("share"))
     picked = known.join(F.broadcast(shares), "lang").where(F.col("draw") < F.col("share") * float(1 << 50)).select("lang", "body")
@@ -83,7 +84,7 @@ def identify(texts: DataFrame, model: dict[str, np.ndarray], key: str, text: str
     level counts for.  ``accepted`` is false where no language reaches ``least``,
     and for null texts and those under three bytes without other evidence.  Equal
     chances go to the language that comes first by name.  Repeated rows are judged
-    once each; other columns are ignored.
+    once each; other columns are ignored.  An empty model names no language.
     """
     langs = [*model, UNKNOWN]
     table = np.stack([*model.values(), np.full(BINS, -math.log(BINS))], 1).astype(np.float32) * np.float32(WITNESS)
@@ -104,7 +105,9 @@ def identify(texts: DataFrame, model: dict[str, np.ndarray], key: str, text: str
     scored = stage(map_rows(texts.select(key, text, *[c.alias(n) for c, n in zip(extra, "dhs", strict=True)]), make,
                             f"{key} {kind}, logs array<double>, declared string, host string, suffix string"), "languages")
 
-    heard = F.array_position(F.array(*map(F.lit, langs)), F.element_at(F.split(F.lower("declared"), "[-_]"), 1))
+    # A region or script says nothing about the language: en, EN-us and en_GB are one.
+    main = lambda name: name.lower().replace("_", "-").split("-")[0]
+    heard = F.array_position(F.array(*[F.lit(main(x)) for x in langs[:-1]] or [F.lit(None).cast("string")]), F.element_at(F.split(F.lower("declared"), "[-_]"), 1))
     first_guess = F.when(F.array_min("logs") < 0, F.array_position("logs", F.array_max("logs")))
     scored = scored.withColumn("guess", first_guess).withColumn("heard", heard)
 
@@ -127,7 +130,7 @@ def identify(texts: DataFrame, model: dict[str, np.ndarray], key: str, text: str
     priors = counted(by_guess, ["suffix", "host"]).join(suffixes, F.col("suffix").eqNullSafe(F.col("s"))).select(
         F.col("suffix").alias("s"), F.col("host").alias("h"), F.transform(chances(F.col("level")), lambda p: F.log(p)).alias("prior"))
     joined = scored.join(priors, F.col("suffix").eqNullSafe(F.col("s")) & F.col("host").eqNullSafe(F.col("h")))
-    right, wrong = math.log(trust), math.log((1 - trust) / (len(langs) - 1))
+    right, wrong = math.log(trust), math.log((1 - trust) / max(1, len(langs) - 1))
     told = lambda i: F.when(F.col("heard") == i + 1, right).when(F.col("heard") > 0, wrong).otherwise(0.0)
     sums = joined.withColumn("sums", F.transform(F.arrays_zip("logs", "prior"), lambda x, i: x["logs"] + told(i) + x["prior"]))
     sums = sums.withColumn("top", F.array_max("sums"))

@@ -5,15 +5,14 @@ of summed shingle hashes, is looked up among those of the items of that length:
 cut into eight blocks, two fingerprints that differ in at most 23 bits differ in
 at most 2 bits of some block, so the items near each block value are tabled and
 none within the radius is missed.  Fingerprints within the radius are verified by
-the weighted Jaccard similarity of their shingles.  A shingle weighs less the more
-benchmark items hold it, so set phrases count for little; items of the same words
-count as one there, so repeating an item changes no match.  Windows that hold no
-shingle of any item have similarity 0 and are passed over at once.
+the weighted Jaccard similarity of their shingles, each weighing as often as it occurs.
+No item changes what another one matches, so an edited item is found however many
+variants of it the benchmark holds.  Windows that hold no shingle of any item have
+similarity 0 and are passed over at once.
 """
 
 from __future__ import annotations
 
-import hashlib
 from functools import reduce
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwatch.llm.arrow import map_rows
-from snapwatch.llm.hashing import as_bytes, distinct, mix, shingles, words
+from snapwatch.llm.hashing import as_bytes, mix, shingles, words
 from snapwatch.sources.state import stage
 
 WIDTH, RADIUS, BLOCKS = 5, 23, 8
@@ -34,10 +33,18 @@ PASS = 32_000_000
 REGION = 20_000
 
 
-def signs(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Weighted +1 or -1 for each of the 64 bits of each hash."""
+def signs(hashes: np.ndarray) -> np.ndarray:
+    """+1 or -1 for each of the 64 bits of each hash."""
     bits = np.unpackbits(mix(hashes).view(np.uint8).reshape(-1, 8), axis=1)
-    return (bits * 2.0 - 1) * weights[:, None]
+    return bits * 2.0 - 1
+
+
+def counted(hashes: np.ndarray) -> np.ndarray:
+    """Hashes where the second, third ... of equal ones differ, so that sets of them compare as weighted sets."""
+    hashes = np.sort(hashes)
+    place = np.arange(len(hashes))
+    first = np.maximum.accumulate(np.where(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)], place, 0))
+    return np.where(place > first, mix(hashes + (place - first).astype(np.uint64)), hashes)
 
 
 def fingerprints(sums: np.ndarray) -> np.ndarray:
@@ -48,8 +55,7 @@ def fingerprints(sums: np.ndarray) -> np.ndarray:
 class Items:
     """Benchmark items by length, with block tables for the search of fingerprints."""
 
-    def __init__(self, items: list[tuple[int, str]], held: tuple[np.ndarray, np.ndarray] | None = None):
-        """``held`` has the shingles in several items of a larger benchmark, ascending, and the number of those items."""
+    def __init__(self, items: list[tuple[int, str]]):
         same: dict[bytes, tuple[list[int], np.ndarray]] = {}
         for i, text in items:
             h = words(as_bytes(text))[0]
@@ -60,13 +66,11 @@ class Items:
         for ids, h in same.values():
             if len(h) < WIDTH:
                 self.short.setdefault(len(h), {})[int(shingles(h, WIDTH)[0])] = ids
-        sets = [distinct(shingles(h, WIDTH)) for _, h in found]
-        self.known, holders = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
-        self.common, holders = held or (self.known[holders > 1], holders[holders > 1])
-        self.shares = 1.0 / holders
+        runs = [shingles(h, WIDTH) for _, h in found]
+        self.known = np.unique(np.concatenate(runs or [np.zeros(0, np.uint64)]))
         self.ids = [i for i, _ in found]
-        self.sets = sets
-        prints = [fingerprints(signs(s, self.weights(s)).sum(0)[None])[0] for s in (shingles(h, WIDTH) for _, h in found)]
+        self.sets = [counted(r) for r in runs]
+        prints = [fingerprints(signs(r).sum(0)[None])[0] for r in runs]
         self.by_length = {}
         for length in sorted({len(h) for _, h in found}):
             own = [k for k, (_, h) in enumerate(found) if len(h) == length]
@@ -78,16 +82,9 @@ class Items:
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         return self.known[at] == hashes
 
-    def weights(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.common):
-            return np.ones(len(hashes))
-        at = np.minimum(np.searchsorted(self.common, hashes), len(self.common) - 1)
-        return np.where(self.common[at] == hashes, self.shares[at], 1.0)
-
     def similarity(self, item: int, window: np.ndarray) -> float:
-        window = distinct(window)
-        common = self.weights(np.intersect1d(self.sets[item], window, assume_unique=True)).sum()
-        return float(common / (self.weights(self.sets[item]).sum() + self.weights(window).sum() - common))
+        common = len(np.intersect1d(self.sets[item], counted(window), assume_unique=True))
+        return common / (len(self.sets[item]) + len(window) - common)
 
     def search_short(self, hashes: np.ndarray, inside: int):
         """Like :meth:`search` for items of fewer words than a shingle, which match word for word."""
@@ -118,7 +115,7 @@ class Items:
             hits = hits[len(part):]
             low, high = max(0, part[0] - longest), min(len(runs), part[-1] + longest)
             own = runs[low:high]
-            total = np.concatenate([np.zeros((1, 64)), np.cumsum(signs(own, self.weights(own)), 0)])
+            total = np.concatenate([np.zeros((1, 64)), np.cumsum(signs(own), 0)])
             held = np.concatenate([[0], np.cumsum(self.holds(own))])
             for length, (items, marks, tables) in self.by_length.items():
                 wide = min(max(1, length - WIDTH + 1), len(own))
@@ -145,24 +142,6 @@ class Items:
                     last = at
 
 
-def shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several items of different words hold, ascending, and how many hold each."""
-
-    def make():
-        def each(text):
-            hashes = words(as_bytes(text))[0]
-            mark = hashlib.sha256(hashes.tobytes()).digest()
-            for shingle in distinct(shingles(hashes, WIDTH)).view(np.int64).tolist():
-                yield mark, shingle
-
-        return each
-
-    held = map_rows(items.select("text"), make, "mark binary, shingle long").distinct().groupBy("shingle").count().where("count > 1").toArrow()
-    found = held["shingle"].to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(found)
-    return found[order], held["count"].to_numpy()[order]
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
                least: float = 0.8, inside: int = 1) -> DataFrame:
     """Passages like a benchmark item: (doc_id, item_id, start_word, end_word, similarity).
@@ -173,18 +152,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     for word; those of fewer than ``inside`` words, five at most, only as a whole document.  Null and empty texts and items
     match nothing; repeated items are found once each.  A benchmark of more than 32
     million characters is carried past the documents in several passes, one after the
-    other, with the same weights as in one.
+    other.
     """
     items = benchmark.where(F.length(text) > 0).select(F.col(item).cast("long").alias("item"), F.col(text).alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-size // PASS) or 1
-    held = shared_shingles(items) if passes > 1 else None
 
     def one(number: int) -> DataFrame:
         own = [tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number).collect()]
 
         def make():
-            index = Items(own, held)
+            index = Items(own)
             return lambda doc, body: ((doc, *leak) for leak in index.search(body, least, inside))
 
         return map_rows(docs.select(key, text), make, "doc_id long, item_id long, start_word long, end_word long, similarity double")

@@ -22,19 +22,24 @@ from snapwatch.llm.arrow import map_rows
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def encoder(path: str | None = None):
+#: The vocabulary's tokens that stand for themselves wherever a text holds them.
+SPECIAL = {"<|endoftext|>": 50256}
+
+
+def encoder(path: str | None = None, special: dict[str, int] = SPECIAL):
     """A function from text to ids, from a file of byte ranks.
 
     ``path`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR
-    names on the machine that runs the task.  Strings of special tokens in a text
-    are ordinary text.
+    names on the machine that runs the task.  A special token written out in a text is
+    that token, as in the vocabulary's own tokenizer.
     """
     import tiktoken
 
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={k: v for k, v in ranks.items() if v not in special.values()}, special_tokens=special)
+    return lambda text: encoding.encode(text, allowed_special="all") if any(t in text for t in special) else encoding.encode_ordinary(text)
 
 
 def binary_lengths(n: int, longest: int) -> list[int]:

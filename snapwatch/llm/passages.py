@@ -73,7 +73,12 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found.append((at + low, hashes[at], piece))
     at, hashes, pieces = (np.concatenate(c) for c in zip(*found, strict=True))
     at, first = np.unique(at, return_index=True)
-    return at, hashes[first], pieces[first]
+    hashes, pieces = hashes[first], pieces[first]
+    # In a short text several anchors have the whole text around them.  Of equal ones the first
+    # lies in every 100-byte string, so the others add nothing and must not pass for repeats.
+    whole = np.flatnonzero((at <= REACH) & (at + LENGTH >= len(data)))
+    again = np.setdiff1d(np.arange(len(whole)), np.unique(hashes[whole], return_index=True)[1])
+    return tuple(np.delete(x, whole[again]) for x in (at, hashes, pieces))
 
 
 class Suffixes:

@@ -213,11 +213,16 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return copies.union(found).union(more).distinct()
 
 
-def drop_lines(docs: DataFrame, repeated: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without the repeated lines.  A document that loses every line with words goes; others keep all columns."""
+def drop_lines(docs: DataFrame, repeated: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.0) -> DataFrame:
+    """``docs`` without the repeated lines; all columns stay.
+
+    A document that loses every line with words goes, and so does one that keeps less
+    than the share ``least`` of its words: it was a near copy, and what is left are scraps.
+    """
     gone = repeated.groupBy(F.col("doc_id").alias("gone_id")).agg(F.collect_set("line").alias("gone_lines"))
     joined = docs.join(gone, docs[key] == F.col("gone_id"), "left")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("gone_lines", i.cast("long"))), "\n")
-    kept = F.when(F.col("gone_id").isNull(), F.col(text)).otherwise(left)
-    return (joined.withColumn(text, kept).where(F.col("gone_id").isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]"))
-            .select(*docs.columns))
+    words = lambda c: F.regexp_count(c, F.lit(r"[^\x20\x09-\x0D]+"))
+    enough = (words(F.col("_left")) > 0) & (words(F.col("_left")) >= least * words(F.col(text)))
+    joined = joined.withColumn("_left", F.when(F.col("gone_id").isNotNull(), left)).where(F.col("gone_id").isNull() | enough)
+    return joined.withColumn(text, F.when(F.col("gone_id").isNull(), F.col(text)).otherwise(F.col("_left"))).select(*docs.columns)

@@ -1,5 +1,7 @@
 """Line removal and benchmark search against brute force, and the whole pipeline, on texts made up for the tests."""
 
+from collections import Counter
+
 import numpy as np
 
 import corpus_pipeline
@@ -63,12 +65,8 @@ def test_leaks_against_every_window(spark):
     docs = spark.createDataFrame([(i, x, 1) for i, x in texts.items()], "doc_id long, text string, item_id int")
     bench = spark.createDataFrame([(i, " ".join(x), 1) for i, x in items.items()] + [(40, None, 1), (41, "", 1)], "item_id long, text string, doc_id int")
     got = {(r.doc_id, r.item_id): r for r in leaks.find_leaks(docs, bench).collect()}
-    sets = {i: shingle_set(x) for i, x in items.items()}
-    share = {}
-    for s in {tuple(items[i]): s for i, s in sets.items()}.values():
-        for x in s:
-            share[x] = share.get(x, 0) + 1
-    weigh = lambda s: sum(1 / share.get(x, 1) for x in s)
+    runs = lambda x: Counter(tuple(x[k:k + 5]) for k in range(max(1, len(x) - 4)))
+    sets = {i: runs(x) for i, x in items.items()}
     want = set()
     for doc, text in texts.items():
         words = (text or "").lower().split()
@@ -76,8 +74,8 @@ def test_leaks_against_every_window(spark):
             words = words[-200:]
         for i, s in sets.items():
             for at in range(max(1, len(words) - len(items[i]) + 1)):
-                own = shingle_set(words[at:at + len(items[i])])
-                if own & s and weigh(own & s) / weigh(own | s) >= 0.8:
+                own = runs(words[at:at + len(items[i])])
+                if (own & s).total() / (own | s).total() >= 0.8:
                     want.add((doc, i))
     assert set(got) == want and {(104, 1), (103, 7)} <= want
     assert got[103, 7].start_word == 60_000 and got[103, 7].similarity == 1
@@ -95,8 +93,21 @@ def test_repeating_a_benchmark_item_loses_no_match(spark):
         assert {(r.start_word, r.end_word, round(r.similarity, 2)) for r in found} == {(2, 52, 0.8)}
 
 
+def test_edited_items_are_found_among_their_variants(spark):
+    """One word of each item is edited in a document; the benchmark holds 0, 1 or 9 variants with other words edited."""
+    rng = np.random.default_rng(12)
+    edit = lambda x: [*x[:(k := int(rng.integers(len(x))))], f"new{rng.integers(10**6)}", *x[k + 1:]]
+    for variants in (0, 1, 9):
+        items = [random_words(rng, 60) for _ in range(20)]
+        docs = spark.createDataFrame([(i, " ".join(random_words(rng, 30) + edit(x) + random_words(rng, 30))) for i, x in enumerate(items)], "doc_id long, text string")
+        bench = [(100 * i + k, " ".join(edit(x) if k else x)) for i, x in enumerate(items) for k in range(variants + 1)]
+        found = {(r.doc_id, r.item_id) for r in leaks.find_leaks(docs, spark.createDataFrame(bench, "item_id long, text string")).collect()}
+        assert sum((i, 100 * i) in found for i in range(20)) >= 18 and {i // 100 for _, i in found} <= set(range(20))
+        assert all(doc == i // 100 for doc, i in found)
+
+
 def test_passes_find_what_one_pass_finds(spark, monkeypatch):
-    """Items that share a long phrase, so that their weights depend on all of them."""
+    """Items that share a long phrase."""
     rng = np.random.default_rng(5)
     phrase = random_words(rng, 20)
     items = [phrase + random_words(rng, 20) for _ in range(12)]

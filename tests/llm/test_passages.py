@@ -29,6 +29,31 @@ def test_repeats_against_a_dictionary_of_strings(spark):
     assert passages.remove_repeats(docs.where("false")).count() == 0
 
 
+def test_short_texts_that_repeat_themselves(spark):
+    """Each text stands alone: a made-up sentence said over and over, of 100 to 330 bytes."""
+    rng = np.random.default_rng(8)
+    texts: list[str] = []
+    for _ in range(400):
+        said = f"{len(texts)}#" + "".join(rng.choice(list("abc. "), int(rng.integers(1, 170))))
+        texts.append((said * 400)[:int(rng.integers(100, 331))])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in passages.remove_repeats(docs).collect()}
+    for i, text in enumerate(texts):
+        seen, gone = set(), set()
+        for at in range(len(text) - 99):
+            if text[at:at + 100] in seen:
+                gone |= set(range(at, at + 100))
+            seen.add(text[at:at + 100])
+        assert got[i] == len(gone), text
+    assert sum(n == 0 for n in got.values()) > 100
+
+
+def test_one_letter_many_times(spark):
+    for n in (100, 101, 110, 168, 169, 400):
+        row = passages.remove_repeats(spark.createDataFrame([(1, "x" * n)], "doc_id long, text string")).first()
+        assert row.n_removed == (n - 1 if n > 100 else 0)
+
+
 def test_repeated_rows_count_once_and_texts_without_id_stay(spark):
     text = "".join(np.random.default_rng(4).choice(list("abcdefgh "), 500))
     other = text[:250] + "#" + text[250:]

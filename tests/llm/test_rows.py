@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from snapwatch.llm import language, licences, packing, personal, queries, urls
 
 #: Null, empty, blank, one word, non-ASCII, a special token's string and a very long text.
-TEXTS = [None, "", " \n ", "word", "Grüße, 세계 🎉 <|endoftext|>", "It's 12 o'clock.\n\n  Now", "lorem ipsum 12 " * 20_000]
+TEXTS = [None, "", " \n ", "word", "Grüße, 세계 🎉 <|endoftext|>", "a <|endoftext|> b<|endoftext|><|endoftext", "It's 12 o'clock.\n\n  Now", "lorem ipsum 12 " * 20_000]
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +24,6 @@ def test_packing_keeps_every_token_once(spark, docs):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     rows = packing.pack_by_powers(docs).collect()
     assert len({r.sequence_id for r in rows}) == len(rows)
     for i, text in enumerate(TEXTS):
