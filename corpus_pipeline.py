@@ -14,16 +14,25 @@ from snapwatch.sources.state import stage
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents in a language that the model knows; those it can't place go."""
+    """Documents in a language that the model knows; those it can't place go.
+
+    Where no document has a language label, there is nothing to judge by and all stay.
+    """
     model = language.train(spark.read.parquet(f"{root}/documents.parquet"))
+    if not model:
+        return docs
     found = language.identify(docs, model, "doc_id", declared="lang", host="source")
     rejected = found.groupBy("doc_id").agg(F.max("accepted").alias("any")).where("not any")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the lines that nearly repeat an earlier one."""
-    return similar_lines.drop_lines(docs, similar_lines.repeated_lines(docs)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without the lines that nearly repeat an earlier one.
+
+    One that keeps less than a fifth of its words goes: it nearly repeats earlier text,
+    and the next stage would no longer know its scraps for a copy.
+    """
+    return similar_lines.drop_lines(docs, similar_lines.repeated_lines(docs), least=0.2).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
