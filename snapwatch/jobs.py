@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapwatch import schemas
 from snapwatch.operators import changes, commands as cmd, filters, periods, spells, stock, targets
-from snapwatch.plans import alerts, command_runs, history, loads, state_log
+from snapwatch.plans import alerts, command_runs, history, loads, state_log, steering
 from snapwatch.sources import feeds, html, quality
 from snapwatch.sources.captures import active_polls as _active_polls
 from snapwatch.sources.captures import classified as _classified
@@ -316,6 +316,16 @@ def final_baselines_job(spark, root):
     return read_state(spark, path, version=version)
 
 
+def steered_alerts_job(spark, root, batch_id: int = 0):
+    """All alerts with watches steered by chat, landed as one outbox batch and read back."""
+    lake = _lake(spark, root)
+    found = stage(responses(lake.captures), "responses")
+    rows = steering.steered_alerts(found, lake.watches, lake.courses, lake.baselines, lake.commands, lake.offsets, lake.params)
+    path = work_dir(spark, "steered_outbox")
+    write_outbox(rows, path, batch_id)
+    return spark.read.schema(rows.schema).parquet(f"{path}/batch_id={batch_id}")
+
+
 def silent_watches_job(spark, root):
     """Watches that never alerted, with the reason."""
     lake = _lake(spark, root)
@@ -437,10 +447,16 @@ def replay_commands(spark: SparkSession, commands: DataFrame, offsets: DataFrame
                     state_path: str, outbox_path: str, batch_id: int) -> DataFrame:
     """Apply unread commands: land the replies, then publish parameters and offsets as one version.
 
+    ``offsets`` and ``params`` count only before the first version; later runs start from
+    the newest one.
+
     Replies go to outbox batch ``batch_id`` first; the new parameters and
     offsets are then published together, so a restart either sees both (and
     reads no message twice) or neither (and redoes the batch in place).
     """
+    if latest_version(spark, state_path) is not None:
+        params = read_version(spark, state_path, "params", schemas.PARAMS)
+        offsets = read_version(spark, state_path, "offsets", schemas.OFFSETS)
     unread = cmd.unread_commands(commands, offsets)
     judged = stage(cmd.judge_writes(cmd.command_assignments(unread), params), "judged_writes")
     replies = cmd.command_replies(unread, judged, params)

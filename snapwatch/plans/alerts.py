@@ -97,20 +97,27 @@ def screen_alerts_from(fired: DataFrame, watches) -> DataFrame:
 
 
 def title_alerts_from(fired: DataFrame, polls, responses, watches) -> DataFrame:
-    titles = history.resolved_titles(polls, history.title_matches(responses, watches), watches)
+    return title_messages(fired, history.resolved_titles(polls, history.title_matches(responses, watches), watches), watches)
+
+
+def title_messages(fired: DataFrame, titles: DataFrame, watches: DataFrame) -> DataFrame:
+    """Alerts of fired title polls that name each poll's full title."""
     return (fired.join(titles, ["watch_id", "poll_ts"]).join(_owner(watches), "watch_id")
             .select("watch_id", "owner_id", "poll_ts", "full_title", _digest().alias("digest"),
                     F.concat_ws(" ", "name", "full_title", F.lit("opened in"),
                                 F.date_format("target_date", "yyyyMMdd"), _digest()).alias("message")))
 
 
-def restock_alerts_from(source, responses, watches, baselines) -> DataFrame:
+def stock_alerts_from(source, watches, baselines) -> DataFrame:
     polls, items = source
-    new = changes.appearances(polls, items, baselines)
+    return (changes.appearances(polls, items, baselines).join(_owner(watches), "watch_id")
+            .select("watch_id", "owner_id", "poll_ts", "item", F.col("item").alias("message")))
+
+
+def restock_alerts_from(source, responses, watches, baselines) -> DataFrame:
     best = history.best_source(responses, watches).select("watch_id", "poll_ts", "source")
-    return (new.join(best, ["watch_id", "poll_ts"]).join(_owner(watches), "watch_id")
-            .select("watch_id", "owner_id", "poll_ts", "source", "item",
-                    F.col("item").alias("message")))
+    return (stock_alerts_from(source, watches, baselines).join(best, ["watch_id", "poll_ts"])
+            .select("watch_id", "owner_id", "poll_ts", "source", "item", "message"))
 
 
 def board_alerts(captures: DataFrame, watches: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -201,7 +208,7 @@ def watch_responses(c, watches, courses, baselines):
     baseline each watch leaves for the next run under its kind's policy:
     replace kinds (board, stock) keep the items of their last ok poll, sticky
     kinds (screens, title) the snapshot of their last firing poll, first-seen
-    slots add every alerted item to what they had.  Watches without an ok (or
+    slots add every alerted item to what they had, each once.  Watches without an ok (or
     firing) poll keep their rows unchanged, repeats included.
     """
     board_src = board_source(c, watches)
@@ -235,6 +242,8 @@ def watch_responses(c, watches, courses, baselines):
              .unionByName(screen_fired.select("watch_id"))
              .unionByName(title_fired.select("watch_id")).distinct())
     kept = baselines.select("watch_id", "scope", "item").join(moved, "watch_id", "left_anti")
+    polled = slot_src[0].where("ok").select("watch_id").distinct()
+    kept = kept.join(polled, "watch_id", "left_anti").unionByName(kept.join(polled, "watch_id", "left_semi").distinct())
     added = slots.select("watch_id", "scope", "item")
     state = merge_alerts(kept, added, *replaced)
     return outbox, state

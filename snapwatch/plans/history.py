@@ -154,7 +154,8 @@ def _feed_polls(responses: DataFrame, sources) -> DataFrame:
     return _outcome(summary, F.col("first_fail").isNull(), F.col("first_fail.reason"))
 
 
-def _start_items(kept: DataFrame) -> DataFrame:
+def start_items(kept: DataFrame) -> DataFrame:
+    """Start times of kept showtimes as the items of their polls."""
     rows = kept.select("watch_id", "poll_ts", F.lit(None).cast("date").alias("scope"),
                        F.col("pos").alias("feed_pos"), F.col("start").alias("item"))
     return _renumber(rows, ["feed_pos"]).select(*ITEM_COLS)
@@ -164,23 +165,27 @@ def screen_history(responses: DataFrame, watches: DataFrame):
     """Screens polls fail on any failing feed response; items are kept start times."""
     polls = _feed_polls(responses, ["feed_a", "feed_b"])
     polls = polls.join(of_kind(watches, "screens_a", "screens_b").select("watch_id"), "watch_id", "left_semi")
-    return polls, _start_items(premium_showtimes(responses, watches))
+    return polls, start_items(premium_showtimes(responses, watches))
 
 
 def title_history(responses: DataFrame, watches: DataFrame):
     polls = _feed_polls(responses, ["feed_b"])
     polls = polls.join(of_kind(watches, "title").select("watch_id"), "watch_id", "left_semi")
-    return polls, _start_items(title_matches(responses, watches))
+    return polls, start_items(title_matches(responses, watches))
 
 
-def resolved_titles(polls: DataFrame, matches: DataFrame, watches: DataFrame) -> DataFrame:
-    """Full title per ok title poll: the last match in feed order, else the watch's phrase."""
+def last_titles(polls: DataFrame, matches: DataFrame) -> DataFrame:
+    """Full title per poll (watch_id, poll_ts, phrase): the last match in feed order, else the phrase."""
     last = matches.groupBy("watch_id", "poll_ts").agg(F.max_by(F.struct("title"), "pos").alias("last"))
-    okp = polls.where(F.col("ok")).select("watch_id", "poll_ts")
-    w = of_kind(watches, "title").select("watch_id", "phrase")
-    return (okp.join(w, "watch_id").join(last, ["watch_id", "poll_ts"], "left")
-            .select("watch_id", "poll_ts", F.col("last").isNotNull().alias("matched"),
-                    F.when(F.col("last").isNotNull(), F.col("last.title")).otherwise(F.col("phrase")).alias("full_title")))
+    return polls.join(last, ["watch_id", "poll_ts"], "left").select(
+        "watch_id", "poll_ts", F.col("last").isNotNull().alias("matched"),
+        F.when(F.col("last").isNotNull(), F.col("last.title")).otherwise(F.col("phrase")).alias("full_title"))
+
+
+def resolved_titles(polls: DataFrame, matches: DataFrame, watches: DataFrame) -> DataFrame:
+    """Full title per ok title poll under each watch's own phrase."""
+    phrases = of_kind(watches, "title").select("watch_id", "phrase")
+    return last_titles(polls.where(F.col("ok")).select("watch_id", "poll_ts").join(phrases, "watch_id"), matches)
 
 
 # ---------------------------------------------------------------- stock

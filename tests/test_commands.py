@@ -77,3 +77,19 @@ def test_watch_dates(spark):
                                    "owner_id bigint, key string, value string")
     got = sorted((r["owner_id"], r["watch_date"]) for r in cmd.watch_dates(params, dt.date(2026, 3, 6)).collect())
     assert got == [(1, dt.date(2026, 3, 7)), (1, dt.date(2026, 3, 9))]
+
+
+def test_a_restart_applies_no_message_twice(spark, tmp_path):
+    from snapwatch import jobs
+    commands, offsets, params = _tables(spark)
+    state, outbox = str(tmp_path / "state"), str(tmp_path / "outbox")
+    run = lambda log, batch: {(r["key"], r["value"], r["changed"]) for r in jobs.replay_commands(spark, log, offsets, params, state, outbox, batch).collect()}
+    early = commands.where("update_id <= 103")
+    first = run(early, 0)
+    assert ("mxdt", "20260311", True) in first
+    again = run(early, 0)
+    assert {x[:2] for x in again} == {x[:2] for x in first} and not any(changed for *_, changed in again)
+    replies = lambda: sorted((r["batch_id"], r["update_id"]) for r in spark.read.parquet(outbox).collect())
+    assert replies() == [(0, 102), (0, 103)]
+    assert ("ememdt", "20260306,20260307", True) in run(commands, 1)
+    assert replies() == [(0, 102), (0, 103), (1, 104), (1, 107)]

@@ -171,6 +171,8 @@ def _final_state(kind_polls, kind_items, baselines, policy):
                     for _, x in snaps.get((w, sc, ts), []):
                         if x not in seen and (x not in first or (ts, sc) < first[x]):
                             first[x] = (ts, sc)
+            if any(ww == w for ww, _ in ok):
+                rows = sorted(set(rows), key=str)
             rows = rows + [(sc, x) for x, (_, sc) in first.items()]
         for sc, x in rows:
             out[(w, sc, x)] += 1
