@@ -14,6 +14,7 @@ import contextlib
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -188,6 +189,18 @@ def passing_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def settle(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``make`` returns and read it back, without the folders that it staged on the way.
+
+    For steps whose result is much smaller than what they put aside to get there.
+    """
+    path = passing_dir(spark, name)
+    with scratch(spark):
+        df = make()
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint folder and read it back.
 
