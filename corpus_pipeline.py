@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwatch.llm import language, leaks, packing, similar_documents, similar_lines
-from snapwatch.sources.state import stage
+from snapwatch.sources.state import settle
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -21,8 +21,12 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     model = language.train(spark.read.parquet(f"{root}/documents.parquet"))
     if not model:
         return docs
-    found = language.identify(docs, model, "doc_id", declared="lang", host="source")
-    rejected = found.groupBy("doc_id").agg(F.max("accepted").alias("any")).where("not any")
+
+    def judge() -> DataFrame:
+        found = language.identify(docs, model, "doc_id", declared="lang", host="source")
+        return found.groupBy("doc_id").agg(F.max("accepted").alias("any")).where("not any")
+
+    rejected = settle(spark, "rejected_languages", judge)
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -32,13 +36,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
     One that keeps less than a fifth of its words goes: it nearly repeats earlier text,
     and the next stage would no longer know its scraps for a copy.
     """
-    return similar_lines.drop_lines(docs, similar_lines.repeated_lines(docs), least=0.2).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    repeated = settle(spark, "lines_to_drop", lambda: similar_lines.repeated_lines(docs))
+    return similar_lines.drop_lines(docs, repeated, least=0.2).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near-equal ones, that with the smallest id."""
-    linked = similar_documents.link_documents(docs)
-    return docs.join(linked.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    copies = settle(spark, "similar_copies", lambda: similar_documents.link_documents(docs).where("component_id != doc_id").select("doc_id"))
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -69,5 +74,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the table ``documents``; what each returns is written before the next reads it."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, root), name.replace(" ", "_"))
+        docs = settle(spark, name.replace(" ", "_"), lambda kept=docs, apply=apply: apply(spark, kept, root))
     return docs
