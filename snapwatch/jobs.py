@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapwatch import schemas
 from snapwatch.operators import changes, commands as cmd, filters, periods, spells, stock, targets
-from snapwatch.plans import alerts, command_runs, history, loads, state_log, steering
+from snapwatch.plans import alerts, command_runs, history, loads, sharing, state_log, steering
 from snapwatch.sources import feeds, html, quality
 from snapwatch.sources.captures import active_polls as _active_polls
 from snapwatch.sources.captures import classified as _classified
@@ -326,6 +326,12 @@ def steered_alerts_job(spark, root, batch_id: int = 0):
     return spark.read.schema(rows.schema).parquet(f"{path}/batch_id={batch_id}")
 
 
+def shared_openings_job(spark, root):
+    """Tee times for every interested watch, as soon as any watch of the same page sees them."""
+    lake = _lake(spark, root)
+    return sharing.shared_openings(stage(responses(lake.captures, "slots"), "responses"), lake.watches, lake.courses, lake.baselines)
+
+
 def silent_watches_job(spark, root):
     """Watches that never alerted, with the reason."""
     lake = _lake(spark, root)

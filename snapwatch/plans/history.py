@@ -102,12 +102,16 @@ def board_history(responses: DataFrame, watches: DataFrame):
 
 # ---------------------------------------------------------------- slots
 
+def slot_text(rtime: Column, course_name: Column, scope: Column) -> Column:
+    """Item text of a tee time: '{rtime}: {course_name} {yyyy-MM-dd}'."""
+    return F.concat(rtime, F.lit(": "), course_name, F.lit(" "), F.date_format(scope, "yyyy-MM-dd"))
+
+
 def slot_items(rows: DataFrame, watches: DataFrame) -> DataFrame:
     """Slot rows kept by the watch's hours as '{rtime}: {course_name} {yyyy-MM-dd}'."""
     w = of_kind(watches, "slots").select("watch_id", "hours")
     kept = rows.join(w, "watch_id").where(filters.in_hours(F.col("rtime"), F.col("hours")))
-    item = F.concat(F.col("rtime"), F.lit(": "), F.col("course_name"), F.lit(" "),
-                    F.date_format("scope", "yyyy-MM-dd"))
+    item = slot_text(F.col("rtime"), F.col("course_name"), F.col("scope"))
     return _renumber(kept.withColumn("item", item).withColumnRenamed("pos", "feed_pos"),
                      ["seq", "feed_pos"]).select(*ITEM_COLS)
 
