@@ -193,5 +193,32 @@ def test_page_text_drops_markup(spark):
     assert row.t.split() == ["One", "two"]
 
 
-def test_digest_of_no_spans_is_that_of_an_empty_string():
-    assert hashlib.sha256(b"").hexdigest().startswith("e3b0c442") and binascii.crc32(b"\1\0\0\0")
+def test_digests_of_whole_tables(spark, tmp_path):
+    """Digest columns worked out by hand for three made-up texts."""
+    texts = {1: None, 2: "mail a.b@c.de or 10.0.0.1, call +49 30 1234567", 3: "é x@y.zz"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in queries.personal_data(spark, str(tmp_path)).collect()}
+    base = {1: "", 2: "email:5:13,ip:17:25,phone:32:46", 3: "email:2:8"}
+    assert {i: r.base_sha256 for i, r in got.items()} == {i: hashlib.sha256(x.encode()).hexdigest() for i, x in base.items()}
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for _, r in sorted(got.items())] == [(0, 0, 0, 0), (1, 1, 0, 1), (1, 0, 0, 0)]
+    packed = [r for r in queries.packed_sequences(spark, str(tmp_path)).collect() if r.doc_id == 1]
+    assert [(r.start, r.length, r.ids_crc32, r.doc_tokens) for r in packed] == [(0, 1, binascii.crc32(b"\1\0\0\0"), 1)]
+
+
+def test_best_spans_against_all_segmentations():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        n = int(rng.integers(1, 7))
+        spans = [(i, j) for i in range(n) for j in range(i + 1, n + 1) if rng.random() < 0.7]
+        if not spans:
+            continue
+        scores = rng.normal(0, 2, (len(spans), 3))
+
+        def top(at):
+            """The highest score of any segmentation of what follows ``at``."""
+            choices = [max(scores[k]) + top(j) for k, (i, j) in enumerate(spans) if i == at]
+            return 0.0 if at == n else max([top(at + 1), *choices])
+
+        found = personal.best_spans(n, spans, scores)
+        assert all(a[1] <= b[0] for a, b in zip(found, found[1:]))
+        assert abs(sum(scores[spans.index((i, j)), kind] for i, j, kind in found) - top(0)) < 1e-9
