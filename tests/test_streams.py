@@ -82,6 +82,9 @@ def test_params_stream_equals_replay(spark, tmp_path):
     assert _rows(streaming.published_params(spark, out), cols) == _rows(jobs.replay_commands_job(spark, root), cols)
     assert (_rows(streaming.published_offsets(spark, out), ["owner_id", "last_id"])
             == _rows(jobs.next_offsets_job(spark, root), ["owner_id", "last_id"]))
+    # The repeated messages of the last file are not answered again.
+    answers = streaming.emitted_replies(spark, out).where("kind != 'summary'")
+    assert set(_rows(answers, ["owner_id", "update_id", "kind"]).values()) == {1}
 
 
 def test_card_stream_equals_replay(spark, tmp_path):
