@@ -40,3 +40,11 @@ def test_rows_do_not_depend_on_how_a_page_is_read():
     for _ in range(20_000):
         page = "<tr><td>" * rng.randint(0, 1) + "".join(rng.choices(parts, k=rng.randint(1, 9)))
         assert html.parse_table_rows(page) == by_parser(page), page
+
+
+def test_a_tag_that_repeats_is_judged_once():
+    """Pages share their few tags, so reading them costs little more than splitting them."""
+    page = '<!doctype html><table class="t">' + "<tr><td>1</td><td>a</td></tr>" * 50 + "</table>"
+    html._tag_name.cache_clear()
+    assert [len(html.parse_table_rows(page)) for _ in range(20)] == [50] * 20
+    assert html._tag_name.cache_info().misses == 7
