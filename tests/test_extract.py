@@ -66,6 +66,14 @@ def test_board_row_kept_and_rendered(spark):
     assert [r["item"] for r in items.collect()] == ["2026-03-06 금 East 07:10 2 open join us"]
 
 
+def test_board_rows_are_never_broadcast(spark):
+    c = responses(captures(spark, [(10, "board", 1, 200, board_page(GOOD))]))
+    found = history.board_matches(history.board_rows(c), watches(spark, board_watch()))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "BroadcastExchange" not in plan
+    assert found.count() == 1
+
+
 def test_board_cell_text_and_failures(spark):
     nested = ["1", "2026-03-06", "<b> a </b> b ", "07:10", "2", "open", "join us"]
     ok = responses(captures(spark, [(10, "board", 1, 200, board_page(nested))]))
